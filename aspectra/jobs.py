@@ -18,7 +18,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aspectra.functions.parsing import review_day
+from aspectra.operators import analytics as an
+from aspectra.operators import lexicon_audit as la
 from aspectra.operators import reviews as rv
 from aspectra.operators.matching import (
     LexiconIndex,
@@ -26,9 +30,14 @@ from aspectra.operators.matching import (
     match_terms as _match_terms,
     parent_aspect_scores as _parent_scores,
     review_aspect_vector as _vector,
+    score_reviews,
 )
+from aspectra.operators.totals import band_aspect_totals as _band_totals
+from aspectra.operators.totals import rollup_all_bands
 from aspectra.plans import focus as fp
-from aspectra.plans.report import report_lines
+from aspectra.plans.ingest import ingest_lines, quarantine_records
+from aspectra.plans.report import append_report as _append_report
+from aspectra.plans.report import report_lines as _report_lines
 from aspectra.session import cut_lineage, fresh_dir
 from aspectra.sources.dictionaries import load_lexicon as _load_lexicon
 from aspectra.sources.dictionaries import read_dictionary_table, read_manifest
@@ -90,8 +99,6 @@ class Warehouse:
 
 def ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
     """Valid reviews with their band, written as a typed table partitioned by landing day."""
-    from aspectra.plans.ingest import ingest_lines
-
     return ingest_lines(Warehouse(spark, root).lines(), fresh_dir(spark, "ingest"))
 
 
@@ -108,14 +115,14 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
 def split_fields(spark: SparkSession, root: str) -> DataFrame:
     """Each line with its fields after trailing-comma stripping."""
     return rv.split_fields(Warehouse(spark, root).lines()).select(
-        "file_name", "line_no", "fields", "n_fields"
+    "file_name", "line_no", "fields", "n_fields"
     )
 
 
 def filter_valid_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The lines that are valid reviews."""
     return rv.filter_valid_reviews(Warehouse(spark, root).lines()).select(
-        "file_name", "line_no", "value"
+    "file_name", "line_no", "value"
     )
 
 
@@ -126,17 +133,17 @@ def project_score_comment(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_high_band(spark: SparkSession, root: str) -> DataFrame:
     return rv.filter_high_band(Warehouse(spark, root).reviews()).select(
-        "file_name", "line_no", "score", "comment")
+    "file_name", "line_no", "score", "comment")
 
 
 def filter_middle_band(spark: SparkSession, root: str) -> DataFrame:
     return rv.filter_middle_band(Warehouse(spark, root).reviews()).select(
-        "file_name", "line_no", "score", "comment")
+    "file_name", "line_no", "score", "comment")
 
 
 def filter_low_band(spark: SparkSession, root: str) -> DataFrame:
     return rv.filter_low_band(Warehouse(spark, root).reviews()).select(
-        "file_name", "line_no", "score", "comment")
+    "file_name", "line_no", "score", "comment")
 
 
 def band_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -146,8 +153,6 @@ def band_comments(spark: SparkSession, root: str) -> DataFrame:
 
 def records_validation(spark: SparkSession, root: str) -> DataFrame:
     """Typed-feed rows that cannot be scored, written to a quarantine table."""
-    from aspectra.plans.ingest import quarantine_records
-
     out = fresh_dir(spark, "records-quarantine")
     return quarantine_records(Warehouse(spark, root).records(), out)
 
@@ -230,12 +235,10 @@ def focus_by_band_normalized(spark: SparkSession, root: str) -> DataFrame:
 
 def focus_report(spark: SparkSession, root: str) -> DataFrame:
     """The 75-line report of the band totals, appended to a fresh report folder."""
-    from aspectra.plans.report import append_report
-
     wh = Warehouse(spark, root)
     totals = cut_lineage(fp.focus_by_band(wh.lines(), wh.index(), wh.taxonomy))
-    report = report_lines(totals, wh.taxonomy)
-    append_report(report, fresh_dir(spark, "focus-report"))
+    report = _report_lines(totals, wh.taxonomy)
+    _append_report(report, fresh_dir(spark, "focus-report"))
     return report
 
 
@@ -243,4 +246,175 @@ def focus_report_console(spark: SparkSession, root: str) -> DataFrame:
     """The band totals in the console layout."""
     wh = Warehouse(spark, root)
     totals = fp.focus_by_band(wh.lines(), wh.index(), wh.taxonomy)
-    return report_lines(totals, wh.taxonomy, layout="console")
+    return _report_lines(totals, wh.taxonomy, layout="console")
+
+
+# -- analytics ------------------------------------------------------------------------------
+
+def _scored(wh: Warehouse, keep=("band", "score"), normalize: bool = False) -> DataFrame:
+    return score_reviews(wh.reviews(), wh.index(), wh.taxonomy, keep=keep, normalize=normalize)
+
+
+def aspect_rollup_all_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Band totals plus an all-bands total per aspect, with each aspect's parent."""
+    wh = Warehouse(spark, root)
+    return rollup_all_bands(_scored(wh, keep=("band",)), wh.taxonomy)
+
+
+def score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return an.score_histogram(Warehouse(spark, root).reviews())
+
+
+def comment_length_by_band(spark: SparkSession, root: str) -> DataFrame:
+    return an.comment_length_by_band(Warehouse(spark, root).reviews())
+
+
+def reviewer_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    return an.reviewer_band_counts(Warehouse(spark, root).reviews())
+
+
+def approx_reviewers_per_band(spark: SparkSession, root: str) -> DataFrame:
+    return an.approx_reviewers_per_band(Warehouse(spark, root).reviews())
+
+
+def approx_comment_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return an.approx_comment_length_quantiles(Warehouse(spark, root).reviews())
+
+
+def aspect_mention_rate(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.aspect_mention_rate(_scored(wh, keep=("band",)), wh.taxonomy)
+
+
+def aspect_band_lift(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.aspect_band_lift(an.aspect_mention_rate(_scored(wh, keep=("band",)), wh.taxonomy))
+
+
+def aspect_mean_score(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.aspect_mean_score(_scored(wh, keep=("score",)), wh.taxonomy)
+
+
+def aspect_rank_by_band(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.aspect_rank_by_band(fp.focus_by_band(wh.lines(), wh.index(), wh.taxonomy), wh.taxonomy)
+
+
+def reviews_without_aspect(spark: SparkSession, root: str) -> DataFrame:
+    return an.reviews_without_aspect(_scored(Warehouse(spark, root), keep=("band",)))
+
+
+def aspect_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.aspect_cooccurrence(_scored(wh, keep=("band",)), wh.taxonomy)
+
+
+def focus_by_score(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.focus_by_score(_scored(wh, keep=("score",)), wh.taxonomy)
+
+
+def daily_focus_by_band(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    reviews = wh.reviews().withColumn("review_day", review_day("time"))
+    scored = score_reviews(reviews, wh.index(), wh.taxonomy, keep=("review_day", "band"))
+    return an.daily_focus_by_band(scored, wh.taxonomy)
+
+
+def term_hits_by_band(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.term_hits_by_band(wh.reviews(), wh.index(), wh.taxonomy).drop("aspect_idx")
+
+
+def top_terms_by_band(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.top_terms_by_band(an.term_hits_by_band(wh.reviews(), wh.index(), wh.taxonomy))
+
+
+def dead_lexicon_terms(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.dead_lexicon_terms(wh.reviews(), wh.index(), wh.taxonomy)
+
+
+def frequent_bigrams_by_band(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return an.frequent_bigrams_by_band(wh.reviews(), wh.index())
+
+
+def late_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    return rv.late_review_lines(Warehouse(spark, root).lines())
+
+
+def landing_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return an.landing_lag_histogram(Warehouse(spark, root).reviews())
+
+
+def file_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    return an.file_ingest_summary(Warehouse(spark, root).lines())
+
+
+def duplicate_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    return an.duplicate_review_lines(Warehouse(spark, root).lines())
+
+
+def sampled_focus_by_band(spark: SparkSession, root: str, rate: float = 0.1, seed: int = 7) -> DataFrame:
+    """An estimate of the band totals from a Bernoulli sample of valid reviews."""
+    wh = Warehouse(spark, root)
+    sample = wh.reviews().select("band", "comment").sample(withReplacement=False, fraction=rate, seed=seed)
+    scored = score_reviews(sample, wh.index(), wh.taxonomy, keep=("band",))
+    totals = _band_totals(scored, wh.taxonomy)
+    return totals.select("band", "aspect_idx", "aspect", (F.col("hits") / F.lit(rate)).alias("hits_est"))
+
+
+# -- lexicon audits -------------------------------------------------------------------------
+
+def lexicon_check(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return la.lexicon_check(wh.dictionary_lines(), wh.manifest(), wh.taxonomy)
+
+
+def lexicon_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return la.lexicon_overlaps(Warehouse(spark, root).lexicon("current"))
+
+
+# -- sources, reports and incremental totals -------------------------------------------------
+
+def scan_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw review lines, exactly as landed: file_name, landed_at, line_no, value."""
+    return Warehouse(spark, root).lines()
+
+
+def report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The band totals rendered as the numbered lines of the file report."""
+    wh = Warehouse(spark, root)
+    return _report_lines(fp.focus_by_band(wh.lines(), wh.index(), wh.taxonomy), wh.taxonomy)
+
+
+def append_report(spark: SparkSession, root: str) -> DataFrame:
+    """Append the report twice to a fresh folder and read back what the folder holds.
+
+    Each run adds one part file; the result has two files of 75 lines each.
+    """
+    wh = Warehouse(spark, root)
+    folder = fresh_dir(spark, "report")
+    totals = cut_lineage(fp.focus_by_band(wh.lines(), wh.index(), wh.taxonomy))
+    report = _report_lines(totals, wh.taxonomy)
+    _append_report(report, folder)
+    _append_report(report, folder)
+    return spark.read.text(folder).select(
+        F.col("_metadata.file_name").alias("part_file"), F.col("value").alias("line")
+    )
+
+
+def incremental_focus_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the review files into a persistent totals table, one landing day per batch.
+
+    The second pass finds nothing new and leaves the totals unchanged.
+    """
+    from aspectra.plans.incremental import merge_new_files
+
+    wh = Warehouse(spark, root)
+    state = fresh_dir(spark, "incremental")
+    merge_new_files(wh.lines(), wh.index(), wh.taxonomy, state, days_per_batch=30)
+    return merge_new_files(wh.lines(), wh.index(), wh.taxonomy, state, days_per_batch=30)

@@ -77,6 +77,20 @@ def split_file_lines(text, line_break: str):
     )
 
 
+def lines_of_whole_files(raw: DataFrame, root: str, line_break: str) -> DataFrame:
+    """Line frame from a whole-file text read (batch or stream) of ``root``."""
+    files = raw.select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        split_file_lines(F.col("value"), line_break).alias("lines"),
+    )
+    return files.select(
+        "file_name", "landed_at", F.posexplode("lines").alias("pos", "value")
+    ).select(
+        "file_name", "landed_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
+    )
+
+
 def read_text_files(
     spark: SparkSession, root: str, *, line_break: str, glob: str = "*.txt"
 ) -> DataFrame:
@@ -91,19 +105,8 @@ def read_text_files(
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .text(root, wholetext=True)
-        .select(
-            relative_path(F.col("_metadata.file_path"), root).alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            split_file_lines(F.col("value"), line_break).alias("lines"),
-        )
-    )
-    return raw.select(
-        "file_name",
-        "landed_at",
-        F.posexplode("lines").alias("pos", "value"),
-    ).select(
-        "file_name", "landed_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
     )
+    return lines_of_whole_files(raw, root, line_break)
 
 
 def read_landed_files(spark: SparkSession, root: str, *, glob: str = "*.txt") -> DataFrame:
