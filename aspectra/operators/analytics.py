@@ -291,17 +291,21 @@ def dead_lexicon_terms(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxono
     return pairs.join(live, "pair_id", "left_anti").select("aspect", "term", "entries", "first_line")
 
 
+def cjk_bigrams(text) -> Column:
+    """Distinct pairs of adjacent CJK ideographs in ``text``.
+
+    One regular-expression pass: a capturing look-ahead matches at every
+    position, so overlapping pairs are all found without splitting the text.
+    """
+    pattern = f"(?=([{CJK_FIRST}-{CJK_LAST}]{{2}}))"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+
+
 def frequent_bigrams_by_band(reviews: DataFrame, index: LexiconIndex, k: int = 50) -> DataFrame:
     """Per band, the ``k`` CJK character bigrams in most reviews that no dictionary lists."""
     spark = reviews.sparkSession
-    chars = F.split(F.col("comment"), "")
-    n = F.size(chars)
-    cjk = f"^[{CJK_FIRST}-{CJK_LAST}]{{2}}$"
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                        lambda i: F.concat(F.get(chars, i - 1), F.get(chars, i)))
-    bigrams = F.array_distinct(F.filter(grams, lambda g: g.rlike(cjk)))
     counted = (
-        reviews.select("band", F.explode(bigrams).alias("bigram"))
+        reviews.select("band", F.explode(cjk_bigrams(F.col("comment"))).alias("bigram"))
         .groupBy("band", "bigram")
         .agg(F.count(F.lit(1)).alias("reviews"))
     )

@@ -379,6 +379,19 @@ SELECT aspect, term, CAST(entries AS BIGINT) AS entries, CAST(first_line AS INTE
 FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE contains(r.comment, p.term))"""
 
 
+FREQUENT_BIGRAMS_BY_BAND_SQL = _with(CLASSIFIED_CTE, lexicon_cte()) + r""",
+positions AS (SELECT file_name, line_no, band, comment, unnest(range(1, length(comment))) AS i
+              FROM reviews),
+grams AS (SELECT DISTINCT file_name, line_no, band, substr(comment, i, 2) AS bigram FROM positions
+          WHERE regexp_full_match(substr(comment, i, 2), '[\x{4e00}-\x{9fff}]{2}')),
+counted AS (SELECT band, bigram, count(*) AS n FROM grams
+            WHERE bigram NOT IN (SELECT term FROM lexicon) GROUP BY band, bigram),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY band ORDER BY n DESC, bigram) AS pos
+           FROM counted)
+SELECT band, CAST(pos AS INTEGER) AS pos, bigram, CAST(n AS BIGINT) AS reviews
+FROM ranked WHERE pos <= 50"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {
@@ -420,6 +433,7 @@ def oracle_queries() -> dict[str, str]:
         "term_hits_by_band": TERM_HITS_BY_BAND_SQL,
         "top_terms_by_band": TOP_TERMS_BY_BAND_SQL,
         "dead_lexicon_terms": DEAD_LEXICON_TERMS_SQL,
+        "frequent_bigrams_by_band": FREQUENT_BIGRAMS_BY_BAND_SQL,
         "incremental_focus_totals": FOCUS_BY_BAND_SQL,
         "streaming_focus_by_band": FOCUS_BY_BAND_SQL,
         "streaming_ingest_reviews": INGEST_REVIEW_LINES_SQL,

@@ -52,15 +52,18 @@ def read_dictionary_table(spark: SparkSession, path: str) -> DataFrame:
 def read_dictionary_files(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.txt`` dictionary under ``root`` as (file_path, line_no, value).
 
-    ``file_path`` is relative to ``root``.  Lines are split at LF only, so a
+    ``file_path`` is relative to ``root``; ``valid_utf8`` flags files that
+    are not valid UTF-8 (their lines are repaired by the split, so the flag
+    is the only trace).  Lines are split at LF only, so a
     CRLF file keeps its carriage returns for :func:`load_lexicon` to remove
     (and for :func:`aspectra.operators.lexicon_audit.lexicon_check` to report).
     """
-    lines = read_text_files(spark, root, line_break="\n")
+    lines = read_text_files(spark, root, line_break="\n", utf8_flag=True)
     return lines.select(
         F.col("file_name").alias("file_path"),
         F.col("line_no").cast("int").alias("line_no"),
         "value",
+        "valid_utf8",
     )
 
 
@@ -134,12 +137,14 @@ def load_lexicon(
         [(a, taxonomy[a].idx, p) for a, p in bindings],
         "aspect string, aspect_idx int, file_path string",
     )
-    lines = dictionary_lines.select(*DICTIONARY_COLUMNS).dropDuplicates(["file_path", "line_no"])
+    utf8 = (F.col("valid_utf8") if "valid_utf8" in dictionary_lines.columns
+            else F.is_valid_utf8("value")).alias("valid_utf8")
+    lines = dictionary_lines.select(*DICTIONARY_COLUMNS, utf8).dropDuplicates(["file_path", "line_no"])
     bound = lines.join(F.broadcast(binding_df.select("file_path").distinct()), "file_path")
 
     health = (
         bound.groupBy("file_path")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.is_valid_utf8("value").cast("int")).alias("ok"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.col("valid_utf8").cast("int")).alias("ok"))
         .collect()
     )
     seen = {r.file_path: r for r in health}

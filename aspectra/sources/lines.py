@@ -77,22 +77,31 @@ def split_file_lines(text, line_break: str):
     )
 
 
-def lines_of_whole_files(raw: DataFrame, root: str, line_break: str) -> DataFrame:
-    """Line frame from a whole-file text read (batch or stream) of ``root``."""
+def lines_of_whole_files(raw: DataFrame, root: str, line_break: str,
+                         *, utf8_flag: bool = False) -> DataFrame:
+    """Line frame from a whole-file text read (batch or stream) of ``root``.
+
+    With ``utf8_flag`` a ``valid_utf8`` column tells whether the whole file
+    was valid UTF-8 (splitting repairs invalid bytes, so it is checked first).
+    """
+    extra = [F.is_valid_utf8("value").alias("valid_utf8")] if utf8_flag else []
     files = raw.select(
         relative_path(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         split_file_lines(F.col("value"), line_break).alias("lines"),
+        *extra,
     )
+    keep = ["valid_utf8"] if utf8_flag else []
     return files.select(
-        "file_name", "landed_at", F.posexplode("lines").alias("pos", "value")
+        "file_name", "landed_at", F.posexplode("lines").alias("pos", "value"), *keep
     ).select(
-        "file_name", "landed_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
+        "file_name", "landed_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value", *keep
     )
 
 
 def read_text_files(
-    spark: SparkSession, root: str, *, line_break: str, glob: str = "*.txt"
+    spark: SparkSession, root: str, *, line_break: str, glob: str = "*.txt",
+    utf8_flag: bool = False,
 ) -> DataFrame:
     """Lines of every text file under ``root`` with their 1-based line numbers.
 
@@ -106,7 +115,7 @@ def read_text_files(
         .option("pathGlobFilter", glob)
         .text(root, wholetext=True)
     )
-    return lines_of_whole_files(raw, root, line_break)
+    return lines_of_whole_files(raw, root, line_break, utf8_flag=utf8_flag)
 
 
 def read_landed_files(spark: SparkSession, root: str, *, glob: str = "*.txt") -> DataFrame:
