@@ -418,3 +418,29 @@ def incremental_focus_totals(spark: SparkSession, root: str) -> DataFrame:
     state = fresh_dir(spark, "incremental")
     merge_new_files(wh.lines(), wh.index(), wh.taxonomy, state, days_per_batch=30)
     return merge_new_files(wh.lines(), wh.index(), wh.taxonomy, state, days_per_batch=30)
+
+
+# -- models ------------------------------------------------------------------------------------
+
+def aspect_score_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares weights of score on the 19 leaf hits (minimum-norm when collinear)."""
+    from aspectra.operators.models import aspect_score_regression as fit
+
+    wh = Warehouse(spark, root)
+    return fit(_scored(wh, keep=("score",)), wh.taxonomy)
+
+
+def band_classifier_from_aspects(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out reviews with the band a logistic regression on aspect hits predicts."""
+    from aspectra.operators.models import band_classifier
+
+    wh = Warehouse(spark, root)
+    return band_classifier(_scored(wh, keep=("file_name", "line_no", "band")))
+
+
+def review_aspect_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Typical review profiles: k-means clusters of the aspect vectors, as mean hits per aspect."""
+    from aspectra.operators.models import review_clusters
+
+    wh = Warehouse(spark, root)
+    return review_clusters(_scored(wh, keep=("band",)), wh.taxonomy)
