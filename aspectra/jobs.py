@@ -444,3 +444,11 @@ def review_aspect_clusters(spark: SparkSession, root: str) -> DataFrame:
 
     wh = Warehouse(spark, root)
     return review_clusters(_scored(wh, keep=("band",)), wh.taxonomy)
+
+
+def lexicon_expansion(spark: SparkSession, root: str) -> DataFrame:
+    """The leaf dictionaries grown, round by round, by words that co-occur with their terms."""
+    from aspectra.operators.expansion import expand_lexicon
+
+    wh = Warehouse(spark, root)
+    return expand_lexicon(wh.reviews(), wh.index(), wh.taxonomy)
