@@ -452,3 +452,10 @@ def lexicon_expansion(spark: SparkSession, root: str) -> DataFrame:
 
     wh = Warehouse(spark, root)
     return expand_lexicon(wh.reviews(), wh.index(), wh.taxonomy)
+
+
+def near_duplicate_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of valid reviews with nearly identical comments (MinHash estimate >= 0.8)."""
+    from aspectra.operators.near_duplicates import near_duplicate_groups
+
+    return near_duplicate_groups(Warehouse(spark, root).reviews())
