@@ -38,8 +38,14 @@ def classified_for_storage(lines: DataFrame, **thresholds) -> DataFrame:
 
 
 def write_classified(classified: DataFrame, table: str) -> None:
+    """Write with rows grouped by partition value (few files per landing day).
+
+    ``rebalance`` lets adaptive execution split a hot landing day across
+    several tasks and merge quiet days, instead of one task per day.
+    """
     (
-        classified.write.mode("overwrite")
+        classified.hint("rebalance", "status", "landing_day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("status", "landing_day")
         .parquet(table)

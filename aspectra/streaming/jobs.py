@@ -76,8 +76,9 @@ def _start(writer, opts: StreamOptions, query_name: str) -> StreamingQuery:
 
 def _overwrite_batch(df: DataFrame, table: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
     """Write one micro-batch so that a replay of the same batch replaces it."""
+    grouped = df.hint("rebalance", *partitions) if partitions else df
     (
-        df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        grouped.withColumn("batch", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions, "batch")
