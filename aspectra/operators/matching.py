@@ -154,14 +154,19 @@ class LexiconIndex:
 
 # -- the two matchers ----------------------------------------------------------
 
-def _automaton_scorer(terms, entry_slot, rollup, width, text_col, keep, want_vector,
-                      want_entries, normalize):
-    """The mapInPandas function: build the automaton once per task, stream batches."""
+def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_entries,
+                      normalize):
+    """The mapInPandas function: build the automaton once per task, stream batches.
+
+    ``shipped`` is a broadcast variable holding (terms, leaf slot per entry),
+    so the lexicon travels to each executor once, not with every task.
+    """
 
     def run(batches):
         import ahocorasick
         import numpy as np
 
+        terms, entry_slot = shipped.value
         blanks = [i for i, t in enumerate(terms) if t == ""]
         groups: dict[str, list[int]] = {}
         for i, t in enumerate(terms):
@@ -286,9 +291,10 @@ def score_reviews(
         schema = schema.add("hits", T.ArrayType(T.LongType()))
     if entries:
         schema = schema.add("entry_ids", T.ArrayType(T.IntegerType()))
+    shipped = reviews.sparkSession.sparkContext.broadcast(
+        (idx.terms, [e.aspect_idx for e in idx.entries]))
     fn = _automaton_scorer(
-        idx.terms,
-        [e.aspect_idx for e in idx.entries],
+        shipped,
         taxonomy.rollup_matrix(),
         taxonomy.width,
         text,
