@@ -459,3 +459,14 @@ def near_duplicate_comments(spark: SparkSession, root: str) -> DataFrame:
     from aspectra.operators.near_duplicates import near_duplicate_groups
 
     return near_duplicate_groups(Warehouse(spark, root).reviews())
+
+
+def top_reviewers_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 reviewer accounts with most valid reviews in each band, with their share."""
+    return an.top_reviewers_by_band(Warehouse(spark, root).reviews())
+
+
+def reviewer_weighted_focus_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Band totals with every reviewer account weighted equally (de-biases prolific accounts)."""
+    wh = Warehouse(spark, root)
+    return an.reviewer_weighted_focus(_scored(wh, keep=("band", "id", "file_name", "line_no")), wh.taxonomy)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aspectra.functions.parsing import BANDS, band_order, code_points, landing_day, review_day, score_band
+from aspectra.functions.parsing import BANDS, code_points, landing_day, review_day, score_band
 from aspectra.operators.matching import LexiconIndex, score_reviews
 from aspectra.operators.reviews import classify_lines
 from aspectra.operators.totals import bands_frame, grouped_aspect_totals, slot_sums, unpivot_slots
@@ -382,7 +382,6 @@ __all__ = [
     "aspect_mean_score",
     "aspect_mention_rate",
     "aspect_rank_by_band",
-    "band_order",
     "comment_length_by_band",
     "daily_focus_by_band",
     "dead_lexicon_terms",
@@ -399,3 +398,44 @@ __all__ = [
     "top_k",
     "top_terms_by_band",
 ]
+
+
+# -- reviewer influence ------------------------------------------------------------------------
+
+def top_reviewers_by_band(reviews: DataFrame, k: int = 20) -> DataFrame:
+    """Per band, the ``k`` non-empty reviewer ids with most valid reviews and their share.
+
+    Shows how strongly single accounts drive a band's totals.  Ties are
+    broken by id; the band size counts every valid review, empty ids too.
+    """
+    per_id = (
+        reviews.where(F.col("id") != F.lit(""))
+        .groupBy("band", "id").agg(F.count(F.lit(1)).alias("reviews"))
+    )
+    sizes = reviews.groupBy("band").agg(F.count(F.lit(1)).alias("band_reviews"))
+    ranked = top_k(per_id, ["band"], [F.col("reviews").desc(), F.col("id").asc()], k, tiebreak=["id"])
+    return ranked.join(F.broadcast(sizes), "band").select(
+        "band", "pos", "id", "reviews", (F.col("reviews") / F.col("band_reviews")).alias("share"))
+
+
+def reviewer_weighted_focus(scored: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Band totals in which every reviewer account weighs the same.
+
+    A review counts 1 / (the account's valid reviews in the band); a review
+    with an empty id is its own account.  Computed as two aggregates - per
+    (band, account) sums, then per band sums of the account means - so a hot
+    account is one partial row per task and never meets a join.
+    """
+    account = F.when(F.col("id") != F.lit(""), F.col("id")).otherwise(
+        F.concat(F.lit("\u0000"), F.col("file_name"), F.lit("#"), F.col("line_no").cast("string")))
+    per_account = slot_sums(scored.withColumn("account", account), ["band", "account"], taxonomy)
+    means = [F.sum(F.col(f"h{a.idx}") / F.col("reviews")).alias(f"h{a.idx}") for a in taxonomy.aspects]
+    per_band = per_account.groupBy("band").agg(F.count(F.lit(1)).alias("accounts"), *means)
+    filled = per_band.join(F.broadcast(bands_frame(scored.sparkSession)), "band", "right")
+    structs = [
+        F.struct(F.lit(a.idx).alias("aspect_idx"), F.lit(a.key).alias("aspect"),
+                 F.coalesce(F.col(f"h{a.idx}"), F.lit(0.0)).alias("weighted_hits"))
+        for a in taxonomy.aspects
+    ]
+    return filled.select("band", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
+                         F.inline(F.array(*structs)))

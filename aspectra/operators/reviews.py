@@ -21,7 +21,6 @@ from aspectra.functions.parsing import (
     BANDS,
     HIGH_FROM,
     LOW_UPTO,
-    band_order,
     is_score_text,
     landing_day,
     line_fields,
@@ -202,7 +201,6 @@ def records_validation(records: DataFrame) -> DataFrame:
 __all__ = [
     "OUTCOMES",
     "band_comments",
-    "band_order",
     "classify_lines",
     "filter_band",
     "filter_high_band",

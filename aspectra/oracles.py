@@ -392,6 +392,28 @@ SELECT band, CAST(pos AS INTEGER) AS pos, bigram, CAST(n AS BIGINT) AS reviews
 FROM ranked WHERE pos <= 50"""
 
 
+TOP_REVIEWERS_BY_BAND_SQL = _with(CLASSIFIED_CTE) + """,
+sizes AS (SELECT band, count(*) AS n FROM reviews GROUP BY band),
+per_id AS (SELECT band, id, count(*) AS c FROM reviews WHERE id <> '' GROUP BY band, id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY band ORDER BY c DESC, id) AS pos FROM per_id)
+SELECT r.band, CAST(r.pos AS INTEGER) AS pos, r.id, CAST(r.c AS BIGINT) AS reviews, r.c / s.n AS share
+FROM ranked r JOIN sizes s USING (band) WHERE r.pos <= 20"""
+
+REVIEWER_WEIGHTED_FOCUS_BY_BAND_SQL = _SLOTS + """,
+accounts AS (SELECT file_name, line_no,
+               CASE WHEN id <> '' THEN id ELSE chr(0) || file_name || '#' || CAST(line_no AS VARCHAR) END
+                 AS account FROM reviews),
+per_account AS (SELECT s.band, a.account, s.aspect_idx, s.aspect, sum(s.hits) AS h, count(*) AS n
+                FROM slots s JOIN accounts a USING (file_name, line_no)
+                GROUP BY s.band, a.account, s.aspect_idx, s.aspect),
+per_band AS (SELECT band, aspect_idx, sum(h / n) AS w, count(*) AS accounts FROM per_account
+             GROUP BY band, aspect_idx)
+SELECT b.band, CAST(coalesce(p.accounts, 0) AS BIGINT) AS accounts, t.aspect_idx, t.aspect,
+       coalesce(p.w, 0.0) AS weighted_hits
+FROM bands b CROSS JOIN aspect_taxonomy t
+LEFT JOIN per_band p ON p.band = b.band AND p.aspect_idx = t.aspect_idx"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {
@@ -434,6 +456,8 @@ def oracle_queries() -> dict[str, str]:
         "top_terms_by_band": TOP_TERMS_BY_BAND_SQL,
         "dead_lexicon_terms": DEAD_LEXICON_TERMS_SQL,
         "frequent_bigrams_by_band": FREQUENT_BIGRAMS_BY_BAND_SQL,
+        "top_reviewers_by_band": TOP_REVIEWERS_BY_BAND_SQL,
+        "reviewer_weighted_focus_by_band": REVIEWER_WEIGHTED_FOCUS_BY_BAND_SQL,
         "incremental_focus_totals": FOCUS_BY_BAND_SQL,
         "streaming_focus_by_band": FOCUS_BY_BAND_SQL,
         "streaming_ingest_reviews": INGEST_REVIEW_LINES_SQL,

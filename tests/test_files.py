@@ -13,7 +13,7 @@ from aspectra.plans.report import report_lines
 from aspectra.sources.dictionaries import LexiconError, current_manifest, load_lexicon, read_dictionary_files
 from aspectra.sources.lines import read_landed_files
 from aspectra.sources.taxonomy import Taxonomy
-from tests.fixtures import LEXICON, LINES, TOTALS, write_dictionaries, write_landed
+from tests.fixtures import LINES, TOTALS, write_dictionaries, write_landed
 
 TAXONOMY = Taxonomy.default()
 
