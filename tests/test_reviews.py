@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from aspectra.functions.parsing import review_day
 from aspectra.operators import reviews as rv
@@ -85,3 +89,27 @@ def test_records_validation_and_validity(spark):
                        "e": "null_comment", "f": "empty_comment"}
     valid = {r.id: r.band for r in rv.valid_records(df).collect()}
     assert valid == {"a": "high", "g": "middle", "h": "low"}
+
+
+def _model_outcome(value: str) -> str:
+    """The validity and band rules written in plain Python."""
+    fields = value.rstrip(",").split(",")
+    if len(fields) != 4:
+        return "bad_arity"
+    if re.fullmatch(r"[0-9]{1,2}", fields[1], flags=re.ASCII) is None:
+        return "bad_score"
+    score = int(fields[1])
+    return "high" if score >= 8 else "low" if score <= 3 else "middle"
+
+
+# Characters that stress the rules: commas, digits, full-width digits, spaces,
+# a line separator and a full-width comma.
+_alphabet = st.sampled_from(list(",,,0123456789 a:") + ["\uff18", "\u2028", "\uff0c"])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=_alphabet, max_size=14), min_size=1, max_size=30))
+def test_outcomes_match_plain_model(spark, values):
+    lines = line_frame(spark, values)
+    got = {r.line_no: r.outcome for r in rv.classify_lines(lines).collect()}
+    assert [got[i + 1] for i in range(len(values))] == [_model_outcome(v) for v in values]
