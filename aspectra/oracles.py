@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse queries of :mod:`aspectra.jobs`.
+"""Specification SQL (DuckDB dialect) for the warehouse queries of :mod:`aspectra.jobs`.
 
 Each constant states, in plain SQL over the warehouse tables registered as
 views under their names, what one query returns.  The test-suite runs them
@@ -415,7 +415,7 @@ LEFT JOIN per_band p ON p.band = b.band AND p.aspect_idx = t.aspect_idx"""
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> reference SQL, for every query that has one."""
+    """Query name -> specification SQL, for every query that has one."""
     return {
         "ingest_review_lines": INGEST_REVIEW_LINES_SQL,
         "rejected_review_lines": REJECTED_REVIEW_LINES_SQL,
