@@ -154,19 +154,28 @@ def focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
 
 
 def landing_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
-                             taxonomy: Taxonomy, table: str) -> StreamingQuery:
+                             taxonomy: Taxonomy, table: str,
+                             close_after: str = "2 days") -> StreamingQuery:
     """Band totals per one-day landing window, updating only the windows a batch touches.
 
     The window state is checkpointed; each batch's updated (day, band)
-    cells replace their own partitions of ``table``.
+    cells replace their own partitions of ``table``.  Files land in order, so
+    a day's window is closed (its state dropped) once files ``close_after``
+    newer than it have landed; the state stays a few days deep however long
+    the stream runs.
     """
-    reviews = rv.valid_reviews(landed_lines_stream(spark, opts)).select(
-        landing_day("file_name").alias("landing_day"), "band", "comment")
-    scored = score_reviews(reviews, index, taxonomy, keep=("landing_day", "band"))
-    sums = slot_sums(scored, ["landing_day", "band"], taxonomy)
+    lines = landed_lines_stream(spark, opts).withColumn(
+        "landed_ts", F.col("landed_at").cast("timestamp"))
+    reviews = rv.valid_reviews(lines, extra=("landed_ts",)).select(
+        landing_day("file_name").alias("landing_day"), "band", "comment", "landed_ts")
+    scored = score_reviews(reviews, index, taxonomy, keep=("landed_ts", "landing_day", "band"))
+    timed = scored.withWatermark("landed_ts", close_after).withColumn(
+        "landing_window", F.window("landed_ts", "1 day"))
+    sums = slot_sums(timed, ["landing_window", "landing_day", "band"], taxonomy)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = unpivot_slots(batch, ["landing_day", "band"], taxonomy, extra=["reviews"])
+        rows = unpivot_slots(batch.drop("landing_window"), ["landing_day", "band"], taxonomy,
+                             extra=["reviews"])
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
