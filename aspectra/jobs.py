@@ -39,6 +39,7 @@ from aspectra.plans.ingest import ingest_lines, quarantine_records
 from aspectra.plans.report import append_report as _append_report
 from aspectra.plans.report import report_lines as _report_lines
 from aspectra.session import cut_lineage, fresh_dir
+from aspectra.sources.dictionaries import collect_lexicon
 from aspectra.sources.dictionaries import load_lexicon as _load_lexicon
 from aspectra.sources.dictionaries import read_dictionary_table, read_manifest
 from aspectra.sources.lines import read_line_table
@@ -78,7 +79,8 @@ class Warehouse:
 
     def index(self, manifest: str = "current") -> LexiconIndex:
         if manifest not in self._indexes:
-            self._indexes[manifest] = LexiconIndex.from_frame(self.lexicon(manifest))
+            self._indexes[manifest] = LexiconIndex.from_rows(collect_lexicon(
+                self.dictionary_lines(), self.manifest(), self.taxonomy, manifest))
         return self._indexes[manifest]
 
     def reviews(self) -> DataFrame:

@@ -107,6 +107,16 @@ class LexiconIndex:
             raise ValueError(f"the lexicon's terms exceed {MAX_LEXICON_BYTES} bytes")
         return cls(tuple(r) for r in rows)
 
+    @classmethod
+    def from_rows(cls, rows) -> "LexiconIndex":
+        """An index of (aspect, aspect_idx, file_path, line_no, term) rows, size-checked."""
+        rows = list(rows)
+        if len(rows) > MAX_LEXICON_ENTRIES:
+            raise ValueError(f"the lexicon has more than {MAX_LEXICON_ENTRIES} entries")
+        if sum(len(r[4].encode("utf-8")) for r in rows) > MAX_LEXICON_BYTES:
+            raise ValueError(f"the lexicon's terms exceed {MAX_LEXICON_BYTES} bytes")
+        return cls(rows)
+
     @classmethod
     def from_terms(cls, terms_by_aspect: dict[str, list[str]], taxonomy: Taxonomy,
                    source: str = "inline") -> "LexiconIndex":

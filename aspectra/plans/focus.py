@@ -23,6 +23,7 @@ from aspectra.operators.totals import band_aspect_totals
 from aspectra.plans.report import append_report, report_lines
 from aspectra.session import cut_lineage
 from aspectra.sources.dictionaries import (
+    collect_lexicon,
     current_manifest,
     load_lexicon,
     read_dictionary_files,
@@ -117,8 +118,8 @@ class FocusInputs:
     taxonomy: str | None = None
 
 
-def read_inputs(spark: SparkSession, inputs: FocusInputs, manifest_name: str = "current"):
-    """(line frame, lexicon frame, taxonomy) for the job's inputs."""
+def _read_sources(spark: SparkSession, inputs: FocusInputs, manifest_name: str):
+    """(line frame, dictionary lines, manifest, taxonomy) for the job's inputs."""
     taxonomy = (
         Taxonomy.from_frame(spark.read.parquet(inputs.taxonomy))
         if inputs.taxonomy else Taxonomy.default()
@@ -139,8 +140,13 @@ def read_inputs(spark: SparkSession, inputs: FocusInputs, manifest_name: str = "
         read_manifest(spark, inputs.manifest) if inputs.manifest
         else current_manifest(spark, taxonomy, name=manifest_name)
     )
-    lexicon = load_lexicon(dictionary_lines, manifest, taxonomy, manifest_name)
-    return lines, lexicon, taxonomy
+    return lines, dictionary_lines, manifest, taxonomy
+
+
+def read_inputs(spark: SparkSession, inputs: FocusInputs, manifest_name: str = "current"):
+    """(line frame, lexicon frame, taxonomy) for the job's inputs."""
+    lines, dictionary_lines, manifest, taxonomy = _read_sources(spark, inputs, manifest_name)
+    return lines, load_lexicon(dictionary_lines, manifest, taxonomy, manifest_name), taxonomy
 
 
 def run_focus_analysis(
@@ -158,8 +164,9 @@ def run_focus_analysis(
     broken.  The 72 totals are checkpointed to the shared folder once, the
     report is rendered from them, and the checkpointed totals are returned.
     """
-    lines, lexicon, taxonomy = read_inputs(spark, inputs, manifest_name)
-    index = LexiconIndex.from_frame(lexicon)
+    lines, dictionary_lines, manifest, taxonomy = _read_sources(spark, inputs, manifest_name)
+    index = LexiconIndex.from_rows(
+        collect_lexicon(dictionary_lines, manifest, taxonomy, manifest_name))
     totals = cut_lineage(focus_by_band(lines, index, taxonomy, thresholds=thresholds, method=method))
     if report_dir is not None:
         append_report(report_lines(totals, taxonomy), report_dir)

@@ -119,6 +119,37 @@ def bound_files(manifest: DataFrame, taxonomy: Taxonomy, manifest_name: str) ->
     return sorted((r.aspect, r.file_path) for r in rows)
 
 
+def _bound_lines(dictionary_lines: DataFrame, taxonomy: Taxonomy,
+                 bindings: list[tuple[str, str]]) -> DataFrame:
+    """Lines of the bound files with aspect, aspect_idx, term and a UTF-8 flag."""
+    spark = dictionary_lines.sparkSession
+    binding_df = spark.createDataFrame(
+        [(a, taxonomy[a].idx, p) for a, p in bindings],
+        "aspect string, aspect_idx int, file_path string",
+    )
+    utf8 = (F.col("valid_utf8") if "valid_utf8" in dictionary_lines.columns
+            else F.is_valid_utf8("value")).alias("valid_utf8")
+    lines = dictionary_lines.select(*DICTIONARY_COLUMNS, utf8).dropDuplicates(["file_path", "line_no"])
+    return lines.join(F.broadcast(binding_df), "file_path").select(
+        "aspect",
+        "aspect_idx",
+        "file_path",
+        F.col("line_no").cast("int").alias("line_no"),
+        term_of(F.col("value"), F.col("line_no")).alias("term"),
+        "valid_utf8",
+    )
+
+
+def _check_files(bindings: list[tuple[str, str]], seen: dict[str, bool]) -> None:
+    """Fail naming bound files that have no lines or are not valid UTF-8."""
+    missing = sorted({p for _, p in bindings if p not in seen})
+    if missing:
+        raise LexiconError(f"bound dictionary files are missing or empty: {missing}")
+    broken = sorted(p for p, ok in seen.items() if not ok)
+    if broken:
+        raise LexiconError(f"dictionary files are not valid UTF-8: {broken}")
+
+
 def load_lexicon(
     dictionary_lines: DataFrame,
     manifest: DataFrame,
@@ -131,37 +162,35 @@ def load_lexicon(
     lines or is not valid UTF-8, and when the manifest binds a parent or an
     unknown aspect.  Files bound to nothing are ignored.
     """
-    spark = dictionary_lines.sparkSession
     bindings = bound_files(manifest, taxonomy, manifest_name)
-    binding_df = spark.createDataFrame(
-        [(a, taxonomy[a].idx, p) for a, p in bindings],
-        "aspect string, aspect_idx int, file_path string",
-    )
-    utf8 = (F.col("valid_utf8") if "valid_utf8" in dictionary_lines.columns
-            else F.is_valid_utf8("value")).alias("valid_utf8")
-    lines = dictionary_lines.select(*DICTIONARY_COLUMNS, utf8).dropDuplicates(["file_path", "line_no"])
-    bound = lines.join(F.broadcast(binding_df.select("file_path").distinct()), "file_path")
-
+    bound = _bound_lines(dictionary_lines, taxonomy, bindings)
     health = (
         bound.groupBy("file_path")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.col("valid_utf8").cast("int")).alias("ok"))
+        .agg(F.min(F.col("valid_utf8").cast("int")).alias("ok"))
         .collect()
     )
-    seen = {r.file_path: r for r in health}
-    missing = sorted({p for _, p in bindings if p not in seen})
-    if missing:
-        raise LexiconError(f"bound dictionary files are missing or empty: {missing}")
-    broken = sorted(p for p, r in seen.items() if not r.ok)
-    if broken:
-        raise LexiconError(f"dictionary files are not valid UTF-8: {broken}")
+    _check_files(bindings, {r.file_path: bool(r.ok) for r in health})
+    return bound.drop("valid_utf8")
 
-    return (
-        bound.join(F.broadcast(binding_df), "file_path")
-        .select(
-            "aspect",
-            "aspect_idx",
-            "file_path",
-            F.col("line_no").cast("int").alias("line_no"),
-            term_of(F.col("value"), F.col("line_no")).alias("term"),
-        )
-    )
+
+def collect_lexicon(
+    dictionary_lines: DataFrame,
+    manifest: DataFrame,
+    taxonomy: Taxonomy,
+    manifest_name: str = "current",
+    max_entries: int = 200_000,
+) -> list[tuple]:
+    """The validated lexicon as driver-side rows, in one Spark job.
+
+    Same checks as :func:`load_lexicon`; fails when the lexicon has more
+    than ``max_entries`` lines, so only a bounded lexicon reaches the driver.
+    """
+    bindings = bound_files(manifest, taxonomy, manifest_name)
+    rows = _bound_lines(dictionary_lines, taxonomy, bindings).limit(max_entries + 1).collect()
+    if len(rows) > max_entries:
+        raise LexiconError(f"the lexicon has more than {max_entries} entries")
+    seen: dict[str, bool] = {}
+    for r in rows:
+        seen[r.file_path] = seen.get(r.file_path, True) and bool(r.valid_utf8)
+    _check_files(bindings, seen)
+    return [(r.aspect, r.aspect_idx, r.file_path, r.line_no, r.term) for r in rows]
