@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from aspectra.functions.parsing import review_day
 from aspectra.operators import analytics as an
 from aspectra.operators import lexicon_audit as la
+from aspectra.operators import models
 from aspectra.operators import reviews as rv
+from aspectra.operators.expansion import expand_lexicon
 from aspectra.operators.matching import (
     LexiconIndex,
     leaf_aspect_scores as _leaf_scores,
@@ -32,9 +34,11 @@ from aspectra.operators.matching import (
     review_aspect_vector as _vector,
     score_reviews,
 )
+from aspectra.operators.near_duplicates import near_duplicate_groups
 from aspectra.operators.totals import band_aspect_totals as _band_totals
 from aspectra.operators.totals import rollup_all_bands
 from aspectra.plans import focus as fp
+from aspectra.plans.incremental import merge_new_files
 from aspectra.plans.ingest import ingest_lines, quarantine_records
 from aspectra.plans.report import append_report as _append_report
 from aspectra.plans.report import report_lines as _report_lines
@@ -134,16 +138,19 @@ def project_score_comment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_high_band(spark: SparkSession, root: str) -> DataFrame:
+    """Valid reviews with a score of 8 or more."""
     return rv.filter_high_band(Warehouse(spark, root).reviews()).select(
     "file_name", "line_no", "score", "comment")
 
 
 def filter_middle_band(spark: SparkSession, root: str) -> DataFrame:
+    """Valid reviews with a score of 4 to 7."""
     return rv.filter_middle_band(Warehouse(spark, root).reviews()).select(
     "file_name", "line_no", "score", "comment")
 
 
 def filter_low_band(spark: SparkSession, root: str) -> DataFrame:
+    """Valid reviews with a score of 3 or less."""
     return rv.filter_low_band(Warehouse(spark, root).reviews()).select(
     "file_name", "line_no", "score", "comment")
 
@@ -174,21 +181,25 @@ def aspect_taxonomy(spark: SparkSession, root: str) -> DataFrame:
 # -- matching and per-review scores -------------------------------------------------------
 
 def match_terms(spark: SparkSession, root: str) -> DataFrame:
+    """One row per valid review and lexicon entry its comment contains."""
     wh = Warehouse(spark, root)
     return _match_terms(wh.reviews(), wh.index(), wh.taxonomy)
 
 
 def leaf_aspect_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid review and leaf with matches: how many entries of the leaf match."""
     wh = Warehouse(spark, root)
     return _leaf_scores(wh.reviews(), wh.index(), wh.taxonomy)
 
 
 def parent_aspect_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid review and parent with matches: the sum of its leaves' hits."""
     wh = Warehouse(spark, root)
     return _parent_scores(wh.reviews(), wh.index(), wh.taxonomy)
 
 
 def review_aspect_vector(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid review with its 24-slot hit vector (zeros when nothing matches)."""
     wh = Warehouse(spark, root)
     return _vector(wh.reviews(), wh.index(), wh.taxonomy)
 
@@ -214,21 +225,25 @@ def focus_by_band_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def focus_by_band_records(spark: SparkSession, root: str) -> DataFrame:
+    """Band totals from the typed review feed."""
     wh = Warehouse(spark, root)
     return fp.focus_by_band_records(wh.records(), wh.index(), wh.taxonomy)
 
 
 def focus_by_band_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Band totals over review lines and the typed feed together."""
     wh = Warehouse(spark, root)
     return fp.focus_by_band_all_sources(wh.lines(), wh.records(), wh.index(), wh.taxonomy)
 
 
 def focus_by_band_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Band totals counting each distinct line value once."""
     wh = Warehouse(spark, root)
     return fp.focus_by_band_dedup(wh.lines(), wh.index(), wh.taxonomy)
 
 
 def focus_by_band_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Band totals with NFKC + lower-case matching of comments and terms."""
     wh = Warehouse(spark, root)
     return fp.focus_by_band(wh.lines(), wh.index(), wh.taxonomy, normalize=True)
 
@@ -264,60 +279,73 @@ def aspect_rollup_all_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Valid reviews per score value, with the score's band."""
     return an.score_histogram(Warehouse(spark, root).reviews())
 
 
 def comment_length_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Per band: reviews and min, max and mean comment length."""
     return an.comment_length_by_band(Warehouse(spark, root).reviews())
 
 
 def reviewer_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per non-empty reviewer id: reviews per band and mean score."""
     return an.reviewer_band_counts(Warehouse(spark, root).reviews())
 
 
 def approx_reviewers_per_band(spark: SparkSession, root: str) -> DataFrame:
+    """Per band: exact reviews and approximate distinct reviewer ids."""
     return an.approx_reviewers_per_band(Warehouse(spark, root).reviews())
 
 
 def approx_comment_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per band: approximate p50, p90 and p99 comment length."""
     return an.approx_comment_length_quantiles(Warehouse(spark, root).reviews())
 
 
 def aspect_mention_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per band and aspect: share of the band's reviews mentioning the aspect."""
     wh = Warehouse(spark, root)
     return an.aspect_mention_rate(_scored(wh, keep=("band",)), wh.taxonomy)
 
 
 def aspect_band_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Per aspect: mention rate per band and the high-over-low lift."""
     wh = Warehouse(spark, root)
     return an.aspect_band_lift(an.aspect_mention_rate(_scored(wh, keep=("band",)), wh.taxonomy))
 
 
 def aspect_mean_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per aspect: mean score of reviews mentioning it against the rest."""
     wh = Warehouse(spark, root)
     return an.aspect_mean_score(_scored(wh, keep=("score",)), wh.taxonomy)
 
 
 def aspect_rank_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """The 19 leaves ranked by hits within each band, with their share."""
     wh = Warehouse(spark, root)
     return an.aspect_rank_by_band(fp.focus_by_band(wh.lines(), wh.index(), wh.taxonomy), wh.taxonomy)
 
 
 def reviews_without_aspect(spark: SparkSession, root: str) -> DataFrame:
+    """Per band: valid reviews that match no dictionary entry."""
     return an.reviews_without_aspect(_scored(Warehouse(spark, root), keep=("band",)))
 
 
 def aspect_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Per band: pairs of leaves mentioned together, and in how many reviews."""
     wh = Warehouse(spark, root)
     return an.aspect_cooccurrence(_scored(wh, keep=("band",)), wh.taxonomy)
 
 
 def focus_by_score(spark: SparkSession, root: str) -> DataFrame:
+    """Aspect hits per individual score value."""
     wh = Warehouse(spark, root)
     return an.focus_by_score(_scored(wh, keep=("score",)), wh.taxonomy)
 
 
 def daily_focus_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Aspect hits per band for each review day."""
     wh = Warehouse(spark, root)
     reviews = wh.reviews().withColumn("review_day", review_day("time"))
     scored = score_reviews(reviews, wh.index(), wh.taxonomy, keep=("review_day", "band"))
@@ -325,38 +353,46 @@ def daily_focus_by_band(spark: SparkSession, root: str) -> DataFrame:
 
 
 def term_hits_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Per dictionary term and band: entries and reviews containing it."""
     wh = Warehouse(spark, root)
     return an.term_hits_by_band(wh.reviews(), wh.index(), wh.taxonomy).drop("aspect_idx")
 
 
 def top_terms_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 dictionary terms found in most reviews of each band."""
     wh = Warehouse(spark, root)
     return an.top_terms_by_band(an.term_hits_by_band(wh.reviews(), wh.index(), wh.taxonomy))
 
 
 def dead_lexicon_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary terms that no valid review contains."""
     wh = Warehouse(spark, root)
     return an.dead_lexicon_terms(wh.reviews(), wh.index(), wh.taxonomy)
 
 
 def frequent_bigrams_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 most frequent undictionaried CJK bigrams per band."""
     wh = Warehouse(spark, root)
     return an.frequent_bigrams_by_band(wh.reviews(), wh.index())
 
 
 def late_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid reviews that landed two or more days after they were written."""
     return rv.late_review_lines(Warehouse(spark, root).lines())
 
 
 def landing_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Valid reviews per landing lag in days, with the cumulative share."""
     return an.landing_lag_histogram(Warehouse(spark, root).reviews())
 
 
 def file_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: lines, valid, rejected, late and undated reviews."""
     return an.file_ingest_summary(Warehouse(spark, root).lines())
 
 
 def duplicate_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line values held by two or more lines, with where they first occur."""
     return an.duplicate_review_lines(Warehouse(spark, root).lines())
 
 
@@ -372,11 +408,13 @@ def sampled_focus_by_band(spark: SparkSession, root: str, rate: float = 0.1, see
 # -- lexicon audits -------------------------------------------------------------------------
 
 def lexicon_check(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of the dictionary folder: status and surprises of every file."""
     wh = Warehouse(spark, root)
     return la.lexicon_check(wh.dictionary_lines(), wh.manifest(), wh.taxonomy)
 
 
 def lexicon_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary entries nested in, or repeated by, another entry."""
     return la.lexicon_overlaps(Warehouse(spark, root).lexicon("current"))
 
 
@@ -414,8 +452,6 @@ def incremental_focus_totals(spark: SparkSession, root: str) -> DataFrame:
 
     The second pass finds nothing new and leaves the totals unchanged.
     """
-    from aspectra.plans.incremental import merge_new_files
-
     wh = Warehouse(spark, root)
     state = fresh_dir(spark, "incremental")
     merge_new_files(wh.lines(), wh.index(), wh.taxonomy, state, days_per_batch=30)
@@ -426,40 +462,30 @@ def incremental_focus_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def aspect_score_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares weights of score on the 19 leaf hits (minimum-norm when collinear)."""
-    from aspectra.operators.models import aspect_score_regression as fit
-
     wh = Warehouse(spark, root)
-    return fit(_scored(wh, keep=("score",)), wh.taxonomy)
+    return models.aspect_score_regression(_scored(wh, keep=("score",)), wh.taxonomy)
 
 
 def band_classifier_from_aspects(spark: SparkSession, root: str) -> DataFrame:
     """Held-out reviews with the band a logistic regression on aspect hits predicts."""
-    from aspectra.operators.models import band_classifier
-
     wh = Warehouse(spark, root)
-    return band_classifier(_scored(wh, keep=("file_name", "line_no", "band")))
+    return models.band_classifier(_scored(wh, keep=("file_name", "line_no", "band")))
 
 
 def review_aspect_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Typical review profiles: k-means clusters of the aspect vectors, as mean hits per aspect."""
-    from aspectra.operators.models import review_clusters
-
     wh = Warehouse(spark, root)
-    return review_clusters(_scored(wh, keep=("band",)), wh.taxonomy)
+    return models.review_clusters(_scored(wh, keep=("band",)), wh.taxonomy)
 
 
 def lexicon_expansion(spark: SparkSession, root: str) -> DataFrame:
     """The leaf dictionaries grown, round by round, by words that co-occur with their terms."""
-    from aspectra.operators.expansion import expand_lexicon
-
     wh = Warehouse(spark, root)
     return expand_lexicon(wh.reviews(), wh.index(), wh.taxonomy)
 
 
 def near_duplicate_comments(spark: SparkSession, root: str) -> DataFrame:
     """Groups of valid reviews with nearly identical comments (MinHash estimate >= 0.8)."""
-    from aspectra.operators.near_duplicates import near_duplicate_groups
-
     return near_duplicate_groups(Warehouse(spark, root).reviews())
 
 
