@@ -414,9 +414,35 @@ FROM bands b CROSS JOIN aspect_taxonomy t
 LEFT JOIN per_band p ON p.band = b.band AND p.aspect_idx = t.aspect_idx"""
 
 
+SCAN_REVIEW_LINES_SQL = "SELECT file_name, landed_at, line_no, value FROM review_lines"
+
+ASPECT_TAXONOMY_SQL = "SELECT aspect_idx, aspect, label, parent FROM aspect_taxonomy"
+
+SPLIT_FIELDS_SQL = _with(CLASSIFIED_CTE) + """
+SELECT file_name, line_no, f AS fields, n_fields FROM classified"""
+
+FILTER_VALID_REVIEWS_SQL = _with(CLASSIFIED_CTE) + """
+SELECT file_name, line_no, value FROM reviews"""
+
+PROJECT_SCORE_COMMENT_SQL = _with(CLASSIFIED_CTE) + """
+SELECT file_name, line_no, score, comment FROM reviews"""
+
+FILTER_HIGH_BAND_SQL = PROJECT_SCORE_COMMENT_SQL + " WHERE score >= 8"
+FILTER_MIDDLE_BAND_SQL = PROJECT_SCORE_COMMENT_SQL + " WHERE score BETWEEN 4 AND 7"
+FILTER_LOW_BAND_SQL = PROJECT_SCORE_COMMENT_SQL + " WHERE score <= 3"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> specification SQL, for every query that has one."""
     return {
+        "scan_review_lines": SCAN_REVIEW_LINES_SQL,
+        "aspect_taxonomy": ASPECT_TAXONOMY_SQL,
+        "split_fields": SPLIT_FIELDS_SQL,
+        "filter_valid_reviews": FILTER_VALID_REVIEWS_SQL,
+        "project_score_comment": PROJECT_SCORE_COMMENT_SQL,
+        "filter_high_band": FILTER_HIGH_BAND_SQL,
+        "filter_middle_band": FILTER_MIDDLE_BAND_SQL,
+        "filter_low_band": FILTER_LOW_BAND_SQL,
         "ingest_review_lines": INGEST_REVIEW_LINES_SQL,
         "rejected_review_lines": REJECTED_REVIEW_LINES_SQL,
         "band_comments": BAND_COMMENTS_SQL,
