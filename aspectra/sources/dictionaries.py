@@ -96,14 +96,14 @@ def term_of(value, line_no):
 
 def bound_files(manifest: DataFrame, taxonomy: Taxonomy, manifest_name: str) -> list[tuple[str, str]]:
     """(aspect, file_path) bindings of one manifest, validated against the taxonomy."""
-    rows = (
+    collected = (
         manifest.where(F.col("manifest") == manifest_name)
         .select("aspect", "file_path")
-        .dropDuplicates()
         .limit(MAX_MANIFEST_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_MANIFEST_ROWS:
+    rows = [T.Row(aspect=a, file_path=p) for a, p in sorted({tuple(r) for r in collected})]
+    if len(collected) > MAX_MANIFEST_ROWS:
         raise LexiconError(f"manifest {manifest_name!r} has more than {MAX_MANIFEST_ROWS} rows")
     if not rows:
         raise LexiconError(f"manifest {manifest_name!r} binds no dictionary file")

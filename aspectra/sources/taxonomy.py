@@ -165,15 +165,11 @@ class Taxonomy:
     @classmethod
     def from_frame(cls, df: DataFrame) -> "Taxonomy":
         """Collect a taxonomy table (aspect_idx, aspect, label, parent)."""
-        rows = (
-            df.select("aspect_idx", "aspect", "label", "parent")
-            .dropDuplicates()
-            .limit(MAX_ASPECTS + 1)
-            .collect()
-        )
-        if len(rows) > MAX_ASPECTS:
+        rows = df.select("aspect_idx", "aspect", "label", "parent").limit(4 * MAX_ASPECTS + 1).collect()
+        unique = sorted(set(tuple(r) for r in rows), key=lambda r: (r[0], r[1]))
+        if len(rows) > 4 * MAX_ASPECTS or len(unique) > MAX_ASPECTS:
             raise ValueError(f"a taxonomy may hold at most {MAX_ASPECTS} aspects")
-        return cls((r.aspect_idx, r.aspect, r.label, r.parent) for r in rows)
+        return cls(unique)
 
     def __repr__(self) -> str:
         return f"Taxonomy({self.width} aspects, {len(self.leaves)} leaves)"
