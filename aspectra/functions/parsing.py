@@ -18,6 +18,11 @@ LOW_UPTO = 3
 
 # Whole-string patterns (\A and \z so a trailing line separator never passes).
 SCORE_PATTERN = r"\A[0-9]{1,2}\z"
+# A whole valid review line: three fields without commas around a one- or
+# two-digit score, a non-empty comment without commas, then any trailing
+# commas.  Equivalent to "four fields after stripping trailing commas, score
+# of one or two ASCII digits", checked with one regular expression.
+VALID_LINE_PATTERN = r"\A[^,]*,[0-9]{1,2},[^,]*,[^,]+,*\z"
 # Review-day forms: T<yy>-<m>-<d>, <yy>/<m>/<d> and <yyyy>-<mm>-<dd>.
 T_DAY_PATTERN = r"\AT([0-9]{2})-([0-9]{1,2})-([0-9]{1,2})\z"
 SLASH_DAY_PATTERN = r"\A([0-9]{2})/([0-9]{1,2})/([0-9]{1,2})\z"
@@ -39,6 +44,11 @@ def line_fields(value: Column | str) -> Column:
     return F.split(F.rtrim(_col(value), F.lit(",")), ",", -1)
 
 
+def is_valid_line(value: Column | str) -> Column:
+    """True when the raw line is a valid review (see :data:`VALID_LINE_PATTERN`)."""
+    return F.coalesce(_col(value).rlike(VALID_LINE_PATTERN), F.lit(False))
+
+
 def is_score_text(field: Column | str) -> Column:
     """True when the text is one or two ASCII digits and nothing else."""
     return F.coalesce(_col(field).rlike(SCORE_PATTERN), F.lit(False))

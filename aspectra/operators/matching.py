@@ -39,6 +39,9 @@ from aspectra.functions.text import normalize_text, normalize_udf
 from aspectra.sources.taxonomy import Taxonomy
 
 MAX_LEXICON_ENTRIES = 200_000
+# Up to this many distinct terms, one C-level substring search per term beats
+# walking every automaton match (long texts hit short terms very often).
+FEW_TERMS = 64
 MAX_LEXICON_BYTES = 32 << 20
 
 LEXICON_INDEX_SCHEMA = T.StructType(
@@ -166,7 +169,10 @@ class LexiconIndex:
 
 def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_entries,
                       normalize):
-    """The mapInPandas function: build the automaton once per task, stream batches.
+    """The mapInPandas function: build the matcher once per task, stream batches.
+
+    A small lexicon is searched term by term; a large one with an
+    Aho-Corasick automaton, which reads each text once whatever its size.
 
     ``shipped`` is a broadcast variable holding (terms, leaf slot per entry),
     so the lexicon travels to each executor once, not with every task.
@@ -183,7 +189,8 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
             if t:
                 groups.setdefault(t, []).append(i)
         auto = None
-        if groups:
+        few = list(groups.items()) if len(groups) <= FEW_TERMS else None
+        if groups and few is None:
             auto = ahocorasick.Automaton()
             for t, ids in groups.items():
                 auto.add_word(t, tuple(ids))
@@ -200,7 +207,11 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
                 if normalize:
                     text = normalize_text(text)
                 ids = list(blanks)
-                if auto is not None:
+                if few is not None:
+                    for t, group in few:
+                        if t in text:
+                            ids.extend(group)
+                elif auto is not None:
                     for group in {g for _, g in auto.iter(text)}:
                         ids.extend(group)
                 ids.sort()

@@ -21,7 +21,7 @@ from aspectra.functions.parsing import (
     BANDS,
     HIGH_FROM,
     LOW_UPTO,
-    is_score_text,
+    is_valid_line,
     landing_day,
     line_fields,
     review_day,
@@ -41,16 +41,6 @@ def split_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def _outcome(fields: Column, high_from: int, low_upto: int) -> Column:
-    score_text = F.get(fields, 1)
-    score = score_text.try_cast("int")
-    return (
-        F.when(F.size(fields) != 4, F.lit("bad_arity"))
-        .when(~is_score_text(score_text), F.lit("bad_score"))
-        .otherwise(score_band(score, high_from, low_upto))
-    )
-
-
 def classify_lines(
     lines: DataFrame, *, high_from: int = HIGH_FROM, low_upto: int = LOW_UPTO
 ) -> DataFrame:
@@ -58,30 +48,51 @@ def classify_lines(
 
     ``outcome`` is a band for valid reviews and the rejection reason
     otherwise; ``id``, ``score``, ``time`` and ``comment`` are null for
-    rejected lines.
+    rejected lines.  Validity is one regular expression; the field count
+    only decides between the two rejection reasons.
     """
     fields = line_fields("value")
-    outcome = _outcome(fields, high_from, low_upto)
-    valid = outcome.isin(*BANDS)
+    valid = is_valid_line("value")
+    n_fields = F.size(fields).cast("int")
+    score = F.get(fields, 1).try_cast("int")
+    outcome = (
+        F.when(valid, score_band(score, high_from, low_upto))
+        .when(n_fields != 4, F.lit("bad_arity"))
+        .otherwise(F.lit("bad_score"))
+    )
 
     def when_valid(c: Column) -> Column:
         return F.when(valid, c)
 
     return lines.select(
         "*",
-        F.size(fields).cast("int").alias("n_fields"),
+        n_fields.alias("n_fields"),
         when_valid(F.get(fields, 0)).alias("id"),
-        when_valid(F.get(fields, 1).try_cast("int")).alias("score"),
+        when_valid(score).alias("score"),
         when_valid(F.get(fields, 2)).alias("time"),
         when_valid(F.get(fields, 3)).alias("comment"),
         outcome.alias("outcome"),
     )
 
 
-def filter_valid_reviews(lines: DataFrame, **thresholds) -> DataFrame:
-    """Lines that are valid reviews, with all line columns kept and ``band`` added."""
-    classified = classify_lines(lines, **thresholds)
-    return classified.where(F.col("outcome").isin(*BANDS)).withColumnRenamed("outcome", "band")
+def filter_valid_reviews(lines: DataFrame, *, high_from: int = HIGH_FROM,
+                         low_upto: int = LOW_UPTO) -> DataFrame:
+    """Lines that are valid reviews, with all line columns kept and parsed fields added.
+
+    Validity is one regular expression on the raw line, so the filter stays
+    cheap wherever the optimizer places it; only kept lines are split.
+    """
+    fields = line_fields("value")
+    score = F.get(fields, 1).try_cast("int")
+    return lines.where(is_valid_line("value")).select(
+        "*",
+        F.lit(4).alias("n_fields"),
+        F.get(fields, 0).alias("id"),
+        score.alias("score"),
+        F.get(fields, 2).alias("time"),
+        F.get(fields, 3).alias("comment"),
+        score_band(score, high_from, low_upto).alias("band"),
+    )
 
 
 def valid_reviews(lines: DataFrame, *, extra: tuple[str, ...] = (), **thresholds) -> DataFrame:

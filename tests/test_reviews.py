@@ -112,4 +112,7 @@ _alphabet = st.sampled_from(list(",,,0123456789 a:") + ["\uff18", "\u2028", "\uf
 def test_outcomes_match_plain_model(spark, values):
     lines = line_frame(spark, values)
     got = {r.line_no: r.outcome for r in rv.classify_lines(lines).collect()}
-    assert [got[i + 1] for i in range(len(values))] == [_model_outcome(v) for v in values]
+    want = [_model_outcome(v) for v in values]
+    assert [got[i + 1] for i in range(len(values))] == want
+    valid = {r.line_no: r.band for r in rv.valid_reviews(lines).collect()}
+    assert valid == {i + 1: w for i, w in enumerate(want) if w in ("high", "middle", "low")}
