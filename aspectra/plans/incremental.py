@@ -2,15 +2,17 @@
 
 State lives in one folder:
 
-``totals/version=<n>/``  the full band totals after batch n
-``merged/version=<n>/``  the files merged by batch n (written last: the commit)
+``totals/version=<n>/``   the full band totals after batch n
+``merged/version=<n>/``   the files merged by batch n
+``commits/version=<n>/``  a one-row marker, written last: batch n is committed
 
 A batch is every not-yet-merged file that landed on a run of consecutive
-landing days.  Its totals are added to version n's totals and written as
-version n + 1, then its file list is written as the commit.  A batch that
-stopped before its commit is simply redone, and a file that was already
-merged is skipped, so reruns are idempotent and a stopped job resumes from
-the last committed batch.  Totals are additive, so the result equals the
+landing days.  Its totals are added to the last committed totals and
+written as the next version, then its file list, then the commit marker.
+Only versions with a marker count: a batch that stopped before its marker
+is redone (its totals and file list are overwritten), and a file that a
+committed batch merged is skipped, so reruns are idempotent and a stopped
+job resumes from the last committed batch.  Totals are additive, so the result equals the
 totals over all merged files however they were grouped into batches.
 """
 
@@ -38,18 +40,20 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def committed_versions(spark: SparkSession, state: str) -> list[int]:
-    """Versions whose merge log was written (one row per batch, so a short list)."""
-    merged = _read(spark, f"{state}/merged")
-    if merged is None:
+    """Versions whose commit marker was written (one row per batch, so a short list)."""
+    commits = _read(spark, f"{state}/commits")
+    if commits is None:
         return []
-    return sorted(r.version for r in merged.select("version").distinct().collect())
+    return sorted(r.version for r in commits.select("version").distinct().collect())
 
 
 def merged_files(spark: SparkSession, state: str) -> DataFrame:
-    merged = _read(spark, f"{state}/merged")
+    """File names merged by committed batches."""
+    versions = committed_versions(spark, state)
+    merged = _read(spark, f"{state}/merged") if versions else None
     if merged is None:
         return spark.createDataFrame([], "file_name string")
-    return merged.select("file_name")
+    return merged.where(F.col("version").isin(versions)).select("file_name")
 
 
 def current_totals(spark: SparkSession, state: str) -> DataFrame | None:
@@ -115,11 +119,9 @@ def merge_new_files(
         totals = add_totals(current_totals(spark, state),
                             focus_by_band(batch_lines, index, taxonomy, method=method))
         totals.write.mode("overwrite").parquet(f"{state}/totals/version={version}")
-        (
-            batch_files
-            .withColumn("version", F.lit(version))
-            .write.mode("append").partitionBy("version").parquet(f"{state}/merged")
-        )
+        batch_files.write.mode("overwrite").parquet(f"{state}/merged/version={version}")
+        spark.createDataFrame([(version,)], "committed int").write.mode("overwrite").parquet(
+            f"{state}/commits/version={version}")
     result = current_totals(spark, state)
     if result is None:
         result = focus_by_band(lines.limit(0), index, taxonomy, method=method)

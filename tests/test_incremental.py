@@ -35,8 +35,11 @@ def test_uncommitted_batch_is_redone(spark, sf001, scratch):
     lines, index, taxonomy = wh.lines(), wh.index(), wh.taxonomy
     state = os.path.join(scratch, "state")
     merge_new_files(lines, index, taxonomy, state, days_per_batch=100, max_batches=1)
-    # A batch that wrote its totals but stopped before its merge log.
+    # A batch that wrote its totals and part of its file list, then stopped
+    # before its commit marker.
     bogus = focus_by_band(lines, index, taxonomy).withColumn("hits", F.col("hits") * 1000)
     bogus.write.mode("overwrite").parquet(f"{state}/totals/version=2")
+    lines.select("file_name").distinct().limit(5).write.mode("overwrite").parquet(
+        f"{state}/merged/version=2")
     got = _totals(merge_new_files(lines, index, taxonomy, state, days_per_batch=100))
     assert got == _totals(focus_by_band(lines, index, taxonomy))
