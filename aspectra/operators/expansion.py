@@ -31,6 +31,8 @@ from aspectra.session import cut_lineage
 from aspectra.sources.taxonomy import Taxonomy
 
 KEYS = ["file_name", "line_no"]
+# Largest list of newly added words shipped to every task instead of shuffled.
+BROADCAST_WORDS = 200_000
 
 
 def expand_lexicon(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxonomy, *,
@@ -74,7 +76,12 @@ def expand_lexicon(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxonomy,
         if fresh.isEmpty():
             break
         added = cut_lineage(added.unionByName(fresh))
-        new_members = words.join(fresh.select("word", "aspect_idx"), "word").select(*KEYS, "aspect_idx")
+        # A common word is a hot join key on the (review, word) side; the new
+        # words are few, so they are broadcast when their count allows.
+        new_words = fresh.select("word", "aspect_idx")
+        if fresh.count() <= BROADCAST_WORDS:
+            new_words = F.broadcast(new_words)
+        new_members = words.join(new_words, "word").select(*KEYS, "aspect_idx")
         members = cut_lineage(members.unionByName(new_members).distinct())
 
     keys = F.create_map(*[x for a in taxonomy.aspects for x in (F.lit(a.idx), F.lit(a.key))])
