@@ -179,7 +179,6 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
     """
 
     def run(batches):
-        import ahocorasick
         import numpy as np
 
         terms, entry_slot = shipped.value
@@ -191,6 +190,8 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
         auto = None
         few = list(groups.items()) if len(groups) <= FEW_TERMS else None
         if groups and few is None:
+            import ahocorasick
+
             auto = ahocorasick.Automaton()
             for t, ids in groups.items():
                 auto.add_word(t, tuple(ids))
