@@ -504,3 +504,11 @@ def reviewer_weighted_focus_by_band(spark: SparkSession, root: str) -> DataFrame
     """Band totals with every reviewer account weighted equally (de-biases prolific accounts)."""
     wh = Warehouse(spark, root)
     return an.reviewer_weighted_focus(_scored(wh, keep=("band", "id", "file_name", "line_no")), wh.taxonomy)
+
+
+def monthly_mention_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per review month, band and parent aspect: mention share and its month-on-month change."""
+    wh = Warehouse(spark, root)
+    reviews = wh.reviews().withColumn("review_day", review_day("time"))
+    scored = score_reviews(reviews, wh.index(), wh.taxonomy, keep=("review_day", "band"))
+    return an.monthly_mention_trend(scored, wh.taxonomy)

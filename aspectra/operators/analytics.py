@@ -439,3 +439,27 @@ def reviewer_weighted_focus(scored: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     ]
     return filled.select("band", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
                          F.inline(F.array(*structs)))
+
+
+def monthly_mention_trend(scored: DataFrame, taxonomy: Taxonomy, parents_only: bool = True) -> DataFrame:
+    """Per review month, band and aspect: share of reviews mentioning it, and the change.
+
+    ``scored`` needs ``review_day``, ``band`` and ``hits``; reviews without a
+    review day are left out.  ``change`` is the share minus the share of the
+    previous month that has reviews in the band (null for the first).  The
+    window runs over months within one (band, aspect): a few hundred rows.
+    """
+    chosen = taxonomy.parents if parents_only else taxonomy.aspects
+    monthly = scored.where(F.col("review_day").isNotNull()).withColumn(
+        "month", F.trunc("review_day", "month"))
+    summed = slot_sums(monthly, ["month", "band"], taxonomy,
+                       value=lambda c: F.when(c > 0, 1).otherwise(0))
+    structs = [F.struct(F.lit(a.idx).alias("aspect_idx"), F.lit(a.key).alias("aspect"),
+                        F.col(f"h{a.idx}").alias("mentions")) for a in chosen]
+    rows = summed.select("month", "band", "reviews", F.inline(F.array(*structs)))
+    share = F.col("mentions") / F.col("reviews")
+    by_month = Window.partitionBy("band", "aspect_idx").orderBy("month")
+    return rows.select(
+        "month", "band", "aspect_idx", "aspect", "reviews",
+        F.col("mentions").cast("bigint").alias("mentions"), share.alias("share"),
+    ).withColumn("change", F.col("share") - F.lag("share").over(by_month))

@@ -432,6 +432,24 @@ FILTER_MIDDLE_BAND_SQL = PROJECT_SCORE_COMMENT_SQL + " WHERE score BETWEEN 4 AND
 FILTER_LOW_BAND_SQL = PROJECT_SCORE_COMMENT_SQL + " WHERE score <= 3"
 
 
+MONTHLY_MENTION_TREND_SQL = _with(CLASSIFIED_CTE, lexicon_cte(), MATCH_CTE, ROLLUP_CTE,
+                                  REVIEW_SLOTS_CTE) + f""",
+dated AS (SELECT file_name, line_no, date_trunc('month', {REVIEW_DAY_SQL}) AS month FROM reviews),
+parents AS (SELECT DISTINCT p.aspect_idx, p.aspect FROM aspect_taxonomy p
+            JOIN aspect_taxonomy c ON c.parent = p.aspect),
+counted AS (
+  SELECT d.month, s.band, s.aspect_idx, s.aspect, count(*) AS reviews,
+         count(*) FILTER (WHERE s.hits > 0) AS mentions
+  FROM slots s JOIN dated d USING (file_name, line_no)
+  WHERE d.month IS NOT NULL AND s.aspect_idx IN (SELECT aspect_idx FROM parents)
+  GROUP BY d.month, s.band, s.aspect_idx, s.aspect)
+SELECT CAST(month AS DATE) AS month, band, aspect_idx, aspect, CAST(reviews AS BIGINT) AS reviews,
+       CAST(mentions AS BIGINT) AS mentions, mentions / reviews AS share,
+       mentions / reviews - lag(mentions / reviews) OVER (PARTITION BY band, aspect_idx ORDER BY month)
+         AS change
+FROM counted"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> specification SQL, for every query that has one."""
     return {
@@ -483,6 +501,7 @@ def oracle_queries() -> dict[str, str]:
         "dead_lexicon_terms": DEAD_LEXICON_TERMS_SQL,
         "frequent_bigrams_by_band": FREQUENT_BIGRAMS_BY_BAND_SQL,
         "top_reviewers_by_band": TOP_REVIEWERS_BY_BAND_SQL,
+        "monthly_mention_trend": MONTHLY_MENTION_TREND_SQL,
         "reviewer_weighted_focus_by_band": REVIEWER_WEIGHTED_FOCUS_BY_BAND_SQL,
         "incremental_focus_totals": FOCUS_BY_BAND_SQL,
         "streaming_focus_by_band": FOCUS_BY_BAND_SQL,
