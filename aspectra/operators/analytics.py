@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aspectra.functions.parsing import BANDS, code_points, landing_day, review_day, score_band
 from aspectra.operators.matching import LexiconIndex, score_reviews
 from aspectra.operators.reviews import classify_lines
-from aspectra.operators.totals import bands_frame, grouped_aspect_totals, slot_sums, unpivot_slots
+from aspectra.operators.totals import MENTIONED, bands_frame, grouped_aspect_totals, slot_sums, unpivot_slots
 from aspectra.sources.taxonomy import Taxonomy
 
 # CJK Unified Ideographs: the code point range of a Chinese "word" character.
@@ -115,7 +115,7 @@ def approx_comment_length_quantiles(reviews: DataFrame, accuracy: int = 10_000)
 
 def aspect_mention_rate(scored: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Per band and aspect: reviews mentioning it at least once, of the band's reviews."""
-    summed = slot_sums(scored, ["band"], taxonomy, value=lambda c: F.when(c > 0, 1).otherwise(0))
+    summed = slot_sums(scored, ["band"], taxonomy, value=MENTIONED)
     filled = summed.withColumnRenamed("reviews", "band_reviews").join(
         F.broadcast(bands_frame(scored.sparkSession)), "band", "right"
     ).withColumn("band_reviews", F.coalesce("band_reviews", F.lit(0)).cast("bigint"))
@@ -453,7 +453,7 @@ def monthly_mention_trend(scored: DataFrame, taxonomy: Taxonomy, parents_only: b
     monthly = scored.where(F.col("review_day").isNotNull()).withColumn(
         "month", F.trunc("review_day", "month"))
     summed = slot_sums(monthly, ["month", "band"], taxonomy,
-                       value=lambda c: F.when(c > 0, 1).otherwise(0))
+                       value=MENTIONED)
     structs = [F.struct(F.lit(a.idx).alias("aspect_idx"), F.lit(a.key).alias("aspect"),
                         F.col(f"h{a.idx}").alias("mentions")) for a in chosen]
     rows = summed.select("month", "band", "reviews", F.inline(F.array(*structs)))

@@ -10,26 +10,35 @@ into one row per aspect; slots that were never hit are 0, not missing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectra.functions.parsing import BANDS
 from aspectra.sources.taxonomy import Taxonomy
 
 
+# SQL for "the slot counts when it is hit at least once" (mention counts).
+MENTIONED = "CASE WHEN {x} > 0 THEN 1 ELSE 0 END"
+
+
 def slot_sums(
     scored: DataFrame,
     by: Sequence[str],
     taxonomy: Taxonomy,
-    value: Callable[[Column], Column] | None = None,
+    value: str | None = None,
 ) -> DataFrame:
-    """``reviews`` and ``h<i>`` = sum over rows of value(hits[i]) per group of ``by``."""
-    value = value or (lambda c: c)
+    """``reviews`` and ``h<i>`` = sum over rows of value(hits[i]) per group of ``by``.
+
+    ``value`` is a SQL template over ``{x}`` (one slot), such as
+    :data:`MENTIONED`; by default the slot itself is summed.  The sums are
+    built as SQL expressions so a wide taxonomy costs one expression each.
+    """
+    template = value or "{x}"
     aggs = [F.count(F.lit(1)).alias("reviews")]
     aggs += [
-        F.sum(value(F.get("hits", a.idx))).cast("bigint").alias(f"h{a.idx}")
+        F.expr(f"CAST(sum({template.format(x=f'hits[{a.idx}]')}) AS BIGINT) AS h{a.idx}")
         for a in taxonomy.aspects
     ]
     return scored.groupBy(*by).agg(*aggs)
@@ -37,16 +46,20 @@ def slot_sums(
 
 def unpivot_slots(summed: DataFrame, by: Sequence[str], taxonomy: Taxonomy,
                   extra: Sequence[str] = (), name: str = "hits") -> DataFrame:
-    """One row per group and aspect from the ``h<i>`` columns; missing sums become 0."""
-    structs = [
-        F.struct(
-            F.lit(a.idx).alias("aspect_idx"),
-            F.lit(a.key).alias("aspect"),
-            F.coalesce(F.col(f"h{a.idx}"), F.lit(0)).cast("bigint").alias(name),
-        )
-        for a in taxonomy.aspects
-    ]
-    return summed.select(*by, *extra, F.inline(F.array(*structs)))
+    """One row per group and aspect from the ``h<i>`` columns; missing sums become 0.
+
+    One ``stack`` generator; aspect keys come from a literal array by index.
+    """
+    pairs = ", ".join(f"{a.idx}, coalesce(h{a.idx}, 0L)" for a in taxonomy.aspects)
+    stacked = summed.select(
+        *by, *extra, F.expr(f"stack({taxonomy.width}, {pairs}) AS (aspect_idx, {name})"))
+    keys = F.lit(list(taxonomy.keys))
+    return stacked.select(
+        *by, *extra,
+        F.col("aspect_idx").cast("int").alias("aspect_idx"),
+        F.get(keys, F.col("aspect_idx")).alias("aspect"),
+        F.col(name).cast("bigint").alias(name),
+    )
 
 
 def bands_frame(spark, bands: Sequence[str] = BANDS) -> DataFrame:
@@ -54,7 +67,7 @@ def bands_frame(spark, bands: Sequence[str] = BANDS) -> DataFrame:
 
 
 def band_aspect_totals(scored: DataFrame, taxonomy: Taxonomy, bands: Sequence[str] = BANDS,
-                       value: Callable[[Column], Column] | None = None) -> DataFrame:
+                       value: str | None = None) -> DataFrame:
     """Totals per band and aspect: always len(bands) x taxonomy width rows.
 
     An empty band yields zeros.  Columns: band, aspect_idx, aspect, hits.
