@@ -118,7 +118,7 @@ class FocusInputs:
     taxonomy: str | None = None
 
 
-def _read_sources(spark: SparkSession, inputs: FocusInputs, manifest_name: str):
+def read_sources(spark: SparkSession, inputs: FocusInputs, manifest_name: str):
     """(line frame, dictionary lines, manifest, taxonomy) for the job's inputs."""
     taxonomy = (
         Taxonomy.from_frame(spark.read.parquet(inputs.taxonomy))
@@ -145,7 +145,7 @@ def _read_sources(spark: SparkSession, inputs: FocusInputs, manifest_name: str):
 
 def read_inputs(spark: SparkSession, inputs: FocusInputs, manifest_name: str = "current"):
     """(line frame, lexicon frame, taxonomy) for the job's inputs."""
-    lines, dictionary_lines, manifest, taxonomy = _read_sources(spark, inputs, manifest_name)
+    lines, dictionary_lines, manifest, taxonomy = read_sources(spark, inputs, manifest_name)
     return lines, load_lexicon(dictionary_lines, manifest, taxonomy, manifest_name), taxonomy
 
 
@@ -164,7 +164,7 @@ def run_focus_analysis(
     broken.  The 72 totals are checkpointed to the shared folder once, the
     report is rendered from them, and the checkpointed totals are returned.
     """
-    lines, dictionary_lines, manifest, taxonomy = _read_sources(spark, inputs, manifest_name)
+    lines, dictionary_lines, manifest, taxonomy = read_sources(spark, inputs, manifest_name)
     index = LexiconIndex.from_rows(
         collect_lexicon(dictionary_lines, manifest, taxonomy, manifest_name))
     totals = cut_lineage(focus_by_band(lines, index, taxonomy, thresholds=thresholds, method=method))

@@ -26,3 +26,15 @@ def test_query_command(spark, scratch, sf001):
     assert main(["query", "validation_summary", "--warehouse", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 5
     assert main(["query", "no_such_query", "--warehouse", sf001, "--out", out]) == 2
+
+
+def test_stream_command_processes_landed_files(spark, scratch):
+    reviews = os.path.join(scratch, "landing")
+    write_landed(reviews, [v for v, _ in LINES])
+    dictionaries = os.path.join(scratch, "dictionaries")
+    write_dictionaries(dictionaries)
+    table = os.path.join(scratch, "totals")
+    assert main(["stream", "focus", "--landing", reviews, "--dictionaries", dictionaries,
+                 "--checkpoint", os.path.join(scratch, "ck"), "--table", table, "--once"]) == 0
+    rows = {(r.band, r.aspect): r.hits for r in spark.read.parquet(table).collect()}
+    assert len(rows) == 72 and rows["high", "male_lead"] == 3
