@@ -32,11 +32,12 @@ from aspectra.operators.matching import (
     match_terms as _match_terms,
     parent_aspect_scores as _parent_scores,
     review_aspect_vector as _vector,
+    score_and_sum,
     score_reviews,
 )
 from aspectra.operators.near_duplicates import near_duplicate_groups
 from aspectra.operators.totals import band_aspect_totals as _band_totals
-from aspectra.operators.totals import rollup_all_bands
+from aspectra.operators.totals import rollup_all_bands, unpivot_slots
 from aspectra.plans import focus as fp
 from aspectra.plans.incremental import merge_new_files
 from aspectra.plans.ingest import ingest_lines, quarantine_records, read_quarantine
@@ -347,15 +348,18 @@ def aspect_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 def focus_by_score(spark: SparkSession, root: str) -> DataFrame:
     """Aspect hits per individual score value."""
     wh = Warehouse(spark, root)
-    return an.focus_by_score(_scored(wh, keep=("score",)), wh.taxonomy)
+    sums = score_and_sum(wh.reviews(), wh.index(), wh.taxonomy, ("score",))
+    return unpivot_slots(sums, ["score"], wh.taxonomy, extra=["reviews"]).select(
+        "score", "aspect_idx", "aspect", "reviews", "hits")
 
 
 def daily_focus_by_band(spark: SparkSession, root: str) -> DataFrame:
     """Aspect hits per band for each review day."""
     wh = Warehouse(spark, root)
     reviews = wh.reviews().withColumn("review_day", review_day("time"))
-    scored = score_reviews(reviews, wh.index(), wh.taxonomy, keep=("review_day", "band"))
-    return an.daily_focus_by_band(scored, wh.taxonomy)
+    sums = score_and_sum(reviews, wh.index(), wh.taxonomy, ("review_day", "band"))
+    return unpivot_slots(sums, ["review_day", "band"], wh.taxonomy, extra=["reviews"]).select(
+        "review_day", "band", "aspect_idx", "aspect", "reviews", "hits")
 
 
 def term_hits_by_band(spark: SparkSession, root: str) -> DataFrame:

@@ -168,7 +168,7 @@ class LexiconIndex:
 # -- the two matchers ----------------------------------------------------------
 
 def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_entries,
-                      normalize):
+                      normalize, presum=False):
     """The mapInPandas function: build the matcher once per task, stream batches.
 
     A small lexicon is searched term by term; a large one with an
@@ -226,6 +226,9 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
                 if flat:
                     np.add.at(counts, (np.asarray(rows), slot_of[np.asarray(flat)]), 1)
                 vectors = counts @ roll
+                if presum:
+                    yield _batch_sums(pdf[list(keep)], vectors, width)
+                    continue
                 out["hits"] = [
                     None if ids is None else vectors[r] for r, ids in enumerate(found_ids)
                 ]
@@ -236,6 +239,16 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
     return run
 
 
+def _batch_sums(keys, vectors, width: int):
+    """Per distinct key row of one batch: the review count and the summed slots."""
+    import pandas as pd
+
+    sums = pd.DataFrame(vectors, columns=[f"h{i}" for i in range(width)], index=keys.index)
+    sums.insert(0, "reviews", 1)
+    table = pd.concat([keys, sums], axis=1)
+    return table.groupby(list(keys.columns), dropna=False, sort=False, as_index=False).sum()
+
+
 def _native_entry_ids(text: Column, terms: tuple[str, ...]) -> Column:
     if not terms:
         return F.array().cast("array<int>")
@@ -328,6 +341,49 @@ def score_reviews(
     return reviews.select(*keep, text).mapInPandas(fn, schema)
 
 
+def score_and_sum(
+    reviews: DataFrame,
+    index: LexiconIndex,
+    taxonomy: Taxonomy,
+    by: tuple[str, ...] | list[str],
+    *,
+    text: str = "comment",
+    normalize: bool = False,
+    method: str = "auto",
+) -> DataFrame:
+    """Partial slot sums per group of ``by``: ``by``, ``reviews``, ``h0`` .. ``h<n>``.
+
+    With the automaton matcher each Arrow batch is scored and summed inside
+    the Python task, so a task returns a few rows per batch instead of one
+    vector per review; Spark then adds the partial rows up per group.  The
+    built-in matcher scores per review and lets Spark's partial aggregation
+    do the same.  Either way the result is the slot sums of
+    :func:`aspectra.operators.totals.slot_sums`.
+    """
+    from aspectra.operators.totals import slot_sums
+
+    by = list(by)
+    if method == "auto":
+        method = "automaton" if automaton_available() else "native"
+    if method == "native":
+        scored = score_reviews(reviews, index, taxonomy, text=text, keep=by,
+                               normalize=normalize, method="native")
+        return slot_sums(scored, by, taxonomy)
+    idx = index.normalized() if normalize else index
+    shipped = reviews.sparkSession.sparkContext.broadcast(
+        (idx.terms, [e.aspect_idx for e in idx.entries]))
+    schema = T.StructType([reviews.schema[c] for c in by])
+    schema = schema.add("reviews", T.LongType())
+    for i in range(taxonomy.width):
+        schema = schema.add(f"h{i}", T.LongType())
+    fn = _automaton_scorer(shipped, taxonomy.rollup_matrix(), taxonomy.width, text, by,
+                           True, False, normalize, presum=True)
+    partials = reviews.select(*by, text).mapInPandas(fn, schema)
+    sums = [F.sum("reviews").alias("reviews")]
+    sums += [F.sum(f"h{i}").alias(f"h{i}") for i in range(taxonomy.width)]
+    return partials.groupBy(*by).agg(*sums)
+
+
 # -- per-review results ----------------------------------------------------------
 
 REVIEW_KEYS = ("file_name", "line_no", "band")

@@ -72,8 +72,13 @@ def band_aspect_totals(scored: DataFrame, taxonomy: Taxonomy, bands: Sequence[st
 
     An empty band yields zeros.  Columns: band, aspect_idx, aspect, hits.
     """
-    summed = slot_sums(scored, ["band"], taxonomy, value)
-    filled = summed.join(F.broadcast(bands_frame(scored.sparkSession, bands)), "band", "right")
+    return band_totals_from_sums(slot_sums(scored, ["band"], taxonomy, value), taxonomy, bands)
+
+
+def band_totals_from_sums(summed: DataFrame, taxonomy: Taxonomy,
+                          bands: Sequence[str] = BANDS) -> DataFrame:
+    """Zero-filled band totals from per-band slot sums (band, h0 .. h<n>)."""
+    filled = summed.join(F.broadcast(bands_frame(summed.sparkSession, bands)), "band", "right")
     return unpivot_slots(filled, ["band"], taxonomy)
 
 

@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from aspectra.functions.parsing import HIGH_FROM, LOW_UPTO
-from aspectra.operators.matching import LexiconIndex, score_reviews
+from aspectra.operators.matching import LexiconIndex, score_and_sum
 from aspectra.operators.reviews import valid_records, valid_reviews
-from aspectra.operators.totals import band_aspect_totals
+from aspectra.operators.totals import band_totals_from_sums
 from aspectra.plans.report import append_report, report_lines
 from aspectra.session import cut_lineage
 from aspectra.sources.dictionaries import (
@@ -47,10 +47,13 @@ class Thresholds:
 
 def focus_from_reviews(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxonomy, *,
                        normalize: bool = False, method: str = "auto") -> DataFrame:
-    """Band totals of any frame with ``band`` and ``comment`` columns."""
-    scored = score_reviews(reviews, index, taxonomy, keep=("band",), normalize=normalize,
-                           method=method)
-    return band_aspect_totals(scored, taxonomy)
+    """Band totals of any frame with ``band`` and ``comment`` columns.
+
+    Hit vectors are summed per band inside the scoring tasks, so only a few
+    partial rows per task leave Python and cross the network.
+    """
+    sums = score_and_sum(reviews, index, taxonomy, ("band",), normalize=normalize, method=method)
+    return band_totals_from_sums(sums, taxonomy)
 
 
 def focus_by_band(lines: DataFrame, index: LexiconIndex, taxonomy: Taxonomy, *,
