@@ -168,7 +168,7 @@ class LexiconIndex:
 # -- the two matchers ----------------------------------------------------------
 
 def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_entries,
-                      normalize, presum=False):
+                      normalize, presum=False, few_terms=FEW_TERMS):
     """The mapInPandas function: build the matcher once per task, stream batches.
 
     A small lexicon is searched term by term; a large one with an
@@ -188,7 +188,7 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
             if t:
                 groups.setdefault(t, []).append(i)
         auto = None
-        few = list(groups.items()) if len(groups) <= FEW_TERMS else None
+        few = list(groups.items()) if len(groups) <= few_terms else None
         if groups and few is None:
             import ahocorasick
 
@@ -291,6 +291,7 @@ def score_reviews(
     entries: bool = False,
     normalize: bool = False,
     method: str = "auto",
+    few_terms: int = FEW_TERMS,
 ) -> DataFrame:
     """Add ``hits`` (ARRAY<BIGINT>, taxonomy order) and/or ``entry_ids`` (ARRAY<INT>).
 
@@ -337,6 +338,7 @@ def score_reviews(
         vector,
         entries,
         normalize,
+        few_terms=few_terms,
     )
     return reviews.select(*keep, text).mapInPandas(fn, schema)
 

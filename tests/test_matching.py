@@ -42,6 +42,16 @@ def test_golden_band_totals(spark, method):
     assert totals_of(got) == expected_totals()
 
 
+def test_automaton_path_on_golden_lines(spark):
+    if not automaton_available():
+        pytest.skip("automaton package not installed")
+    lines = line_frame(spark, [v for v, _ in LINES])
+    index = LexiconIndex.from_terms(LEXICON, TAXONOMY)
+    scored = score_reviews(valid_reviews(lines), index, TAXONOMY, keep=("band",),
+                           method="automaton", few_terms=0)
+    assert totals_of(band_aspect_totals(scored, TAXONOMY)) == expected_totals()
+
+
 @pytest.mark.parametrize("method", METHODS)
 def test_no_reviews_gives_72_zeros(spark, method):
     index = LexiconIndex.from_terms(LEXICON, TAXONOMY)
@@ -118,8 +128,11 @@ def test_matchers_agree_with_brute_force(spark, comments, terms):
     df = spark.createDataFrame([(i, "high", c) for i, c in enumerate(comments)],
                                "k int, band string, comment string")
     want = _brute_force(comments, lexicon)
-    for method in METHODS:
-        rows = {r.k: r.hits for r in score_reviews(df, index, TAXONOMY, method=method).collect()}
+    # few_terms=0 forces the automaton even for these small lexicons.
+    variants = [{"method": m} for m in METHODS] + (
+        [{"method": "automaton", "few_terms": 0}] if automaton_available() else [])
+    for kwargs in variants:
+        rows = {r.k: r.hits for r in score_reviews(df, index, TAXONOMY, **kwargs).collect()}
         for i, w in enumerate(want):
             hits = rows[i]
             assert hits[TAXONOMY["male_lead"].idx] == w["male_lead"]
