@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectra.functions.parsing import BANDS, code_points, landing_day, review_day, score_band
-from aspectra.operators.matching import LexiconIndex, score_reviews
+from aspectra.operators.matching import LexiconIndex, count_terms
 from aspectra.operators.reviews import classify_lines
 from aspectra.operators.totals import MENTIONED, bands_frame, grouped_aspect_totals, slot_sums, unpivot_slots
 from aspectra.sources.taxonomy import Taxonomy
@@ -242,15 +242,7 @@ def daily_focus_by_band(scored: DataFrame, taxonomy: Taxonomy, day: str = "revie
 def term_review_counts(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxonomy,
                        *, method: str = "auto") -> DataFrame:
     """(band, pair_id, reviews): reviews of the band containing each lexicon pair's term."""
-    scored = score_reviews(reviews, index, taxonomy, keep=("band",), vector=False,
-                           entries=True, method=method)
-    pair_of = F.lit(list(index.pair_of_entry)) if len(index) else F.array().cast("array<int>")
-    pair_ids = F.array_distinct(F.transform("entry_ids", lambda e: F.get(pair_of, e)))
-    return (
-        scored.select("band", F.explode(pair_ids).alias("pair_id"))
-        .groupBy("band", "pair_id")
-        .agg(F.count(F.lit(1)).alias("reviews"))
-    )
+    return count_terms(reviews, index, taxonomy, ("band",), method=method)
 
 
 def term_hits_by_band(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxonomy,

@@ -167,12 +167,51 @@ class LexiconIndex:
 
 # -- the two matchers ----------------------------------------------------------
 
-def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_entries,
-                      normalize, presum=False, few_terms=FEW_TERMS):
-    """The mapInPandas function: build the matcher once per task, stream batches.
+def _build_matcher(terms, few_terms):
+    """A function text -> sorted entry ids whose term occurs in the text.
 
     A small lexicon is searched term by term; a large one with an
     Aho-Corasick automaton, which reads each text once whatever its size.
+    The empty term occurs in every text.
+    """
+    blanks = [i for i, t in enumerate(terms) if t == ""]
+    groups: dict[str, list[int]] = {}
+    for i, t in enumerate(terms):
+        if t:
+            groups.setdefault(t, []).append(i)
+    if len(groups) <= few_terms:
+        few = list(groups.items())
+
+        def find(text):
+            ids = list(blanks)
+            for t, group in few:
+                if t in text:
+                    ids.extend(group)
+            ids.sort()
+            return ids
+
+        return find
+
+    import ahocorasick
+
+    auto = ahocorasick.Automaton()
+    for t, ids in groups.items():
+        auto.add_word(t, tuple(ids))
+    auto.make_automaton()
+
+    def find(text):
+        ids = list(blanks)
+        for group in {g for _, g in auto.iter(text)}:
+            ids.extend(group)
+        ids.sort()
+        return ids
+
+    return find
+
+
+def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_entries,
+                      normalize, presum=False, few_terms=FEW_TERMS):
+    """The mapInPandas function: build the matcher once per task, stream batches.
 
     ``shipped`` is a broadcast variable holding (terms, leaf slot per entry),
     so the lexicon travels to each executor once, not with every task.
@@ -182,20 +221,7 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
         import numpy as np
 
         terms, entry_slot = shipped.value
-        blanks = [i for i, t in enumerate(terms) if t == ""]
-        groups: dict[str, list[int]] = {}
-        for i, t in enumerate(terms):
-            if t:
-                groups.setdefault(t, []).append(i)
-        auto = None
-        few = list(groups.items()) if len(groups) <= few_terms else None
-        if groups and few is None:
-            import ahocorasick
-
-            auto = ahocorasick.Automaton()
-            for t, ids in groups.items():
-                auto.add_word(t, tuple(ids))
-            auto.make_automaton()
+        find = _build_matcher(terms, few_terms)
         slot_of = np.asarray(entry_slot, dtype=np.int64)
         roll = np.asarray(rollup, dtype=np.int64)
 
@@ -205,18 +231,7 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
                 if text is None:
                     found_ids.append(None)
                     continue
-                if normalize:
-                    text = normalize_text(text)
-                ids = list(blanks)
-                if few is not None:
-                    for t, group in few:
-                        if t in text:
-                            ids.extend(group)
-                elif auto is not None:
-                    for group in {g for _, g in auto.iter(text)}:
-                        ids.extend(group)
-                ids.sort()
-                found_ids.append(ids)
+                found_ids.append(find(normalize_text(text) if normalize else text))
             out = pdf[list(keep)].copy()
             if want_vector:
                 n = len(pdf)
@@ -239,6 +254,30 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
     return run
 
 
+def _pair_counter(shipped, text_col, by, few_terms=FEW_TERMS):
+    """mapInPandas function: per batch, reviews per (group, distinct lexicon pair)."""
+
+    def run(batches):
+        from collections import Counter
+
+        import pandas as pd
+
+        terms, pair_of = shipped.value
+        find = _build_matcher(terms, few_terms)
+        for pdf in batches:
+            counts: Counter = Counter()
+            keys = pdf[list(by)].itertuples(index=False, name=None)
+            for key, text in zip(keys, pdf[text_col]):
+                if text is None:
+                    continue
+                for pair in {pair_of[i] for i in find(text)}:
+                    counts[(*key, pair)] += 1
+            rows = [(*k, n) for k, n in counts.items()]
+            yield pd.DataFrame(rows, columns=[*by, "pair_id", "reviews"])
+
+    return run
+
+
 def _batch_sums(keys, vectors, width: int):
     """Per distinct key row of one batch: the review count and the summed slots."""
     import pandas as pd
@@ -386,6 +425,39 @@ def score_and_sum(
     return partials.groupBy(*by).agg(*sums)
 
 
+def count_terms(
+    reviews: DataFrame,
+    index: LexiconIndex,
+    taxonomy: Taxonomy,
+    by: tuple[str, ...] | list[str] = ("band",),
+    *,
+    text: str = "comment",
+    method: str = "auto",
+) -> DataFrame:
+    """Reviews per group of ``by`` and distinct (aspect, term) pair of the lexicon.
+
+    Columns: ``by``, ``pair_id`` (see :meth:`LexiconIndex.pairs_frame`),
+    ``reviews``.  A review counts once per pair however many entries or
+    occurrences match.  With the automaton matcher the counting is done per
+    Arrow batch inside the task, so only (group, pair) counts leave Python.
+    """
+    by = list(by)
+    if method == "auto":
+        method = "automaton" if automaton_available() else "native"
+    if method == "native":
+        scored = score_reviews(reviews, index, taxonomy, text=text, keep=by,
+                               vector=False, entries=True, method="native")
+        pair_of = F.lit(list(index.pair_of_entry)) if len(index) else F.array().cast("array<int>")
+        pair_ids = F.array_distinct(F.transform("entry_ids", lambda e: F.get(pair_of, e)))
+        return (scored.select(*by, F.explode(pair_ids).alias("pair_id"))
+                .groupBy(*by, "pair_id").agg(F.count(F.lit(1)).alias("reviews")))
+    shipped = reviews.sparkSession.sparkContext.broadcast((index.terms, list(index.pair_of_entry)))
+    schema = T.StructType([reviews.schema[c] for c in by])
+    schema = schema.add("pair_id", T.IntegerType()).add("reviews", T.LongType())
+    partials = reviews.select(*by, text).mapInPandas(_pair_counter(shipped, text, by), schema)
+    return partials.groupBy(*by, "pair_id").agg(F.sum("reviews").alias("reviews"))
+
+
 # -- per-review results ----------------------------------------------------------
 
 REVIEW_KEYS = ("file_name", "line_no", "band")

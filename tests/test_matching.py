@@ -164,3 +164,19 @@ def test_parent_slots_equal_sum_of_leaves(spark):
 def test_lexicon_entries_must_be_leaves():
     with pytest.raises(ValueError):
         LexiconIndex.from_terms({"plot": ["剧情"]}, TAXONOMY)
+
+
+def test_term_counts_agree_across_matchers(spark):
+    from aspectra.operators.matching import count_terms
+
+    lines = line_frame(spark, [v for v, _ in LINES])
+    index = LexiconIndex.from_terms(dict(LEXICON, music=["配乐", ""]), TAXONOMY)
+    results = []
+    for method in METHODS:
+        rows = count_terms(valid_reviews(lines), index, TAXONOMY, ("band",), method=method).collect()
+        results.append({(r.band, index.pairs[r.pair_id]): r.reviews for r in rows})
+    assert all(r == results[0] for r in results)
+    got = results[0]
+    assert got["high", ("visuals", "特效")] == 1  # a repeated entry counts the review once
+    assert got["middle", ("music", "")] == 4  # the blank term is in every comment
+    assert got["high", ("development", "悬念")] == 1 and got["high", ("style", "悬念")] == 1
