@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aspectra.functions.parsing import landing_day, review_day
 from aspectra.operators import reviews as rv
 from aspectra.operators.analytics import file_ingest_summary
-from aspectra.operators.matching import LexiconIndex, score_reviews
+from aspectra.operators.matching import LexiconIndex, score_and_sum, score_reviews
 from aspectra.operators.totals import bands_frame, slot_sums, unpivot_slots
 from aspectra.plans.ingest import classified_for_storage
 from aspectra.sources.lines import REVIEW_LINE_BREAK, lines_of_whole_files
@@ -139,12 +139,12 @@ def focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
                  taxonomy: Taxonomy, table: str) -> StreamingQuery:
     """Keep the band totals in ``table`` current as files land.
 
-    The per-band sums are streaming state (a few rows); after each batch the
-    full, zero-filled totals overwrite ``table``.
+    Hit vectors are summed per band inside the scoring tasks; the per-band
+    sums are streaming state (a few rows); after each batch the full,
+    zero-filled totals overwrite ``table``.
     """
     reviews = rv.valid_reviews(landed_lines_stream(spark, opts)).select("band", "comment")
-    scored = score_reviews(reviews, index, taxonomy, keep=("band",))
-    sums = slot_sums(scored, ["band"], taxonomy)
+    sums = score_and_sum(reviews, index, taxonomy, ("band",))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         filled = batch.join(F.broadcast(bands_frame(batch.sparkSession)), "band", "right")
