@@ -93,14 +93,28 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE,
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .where(F.length("text") <= SAMPLE_CHARS)
         .join(F.broadcast(chosen[0].union(chosen[1])), "id")  # at most 2 * sample short rows
-        .orderBy(F.xxhash64("id"), "id").toPandas()
+        .repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "text")
     )
-    return fit(rows["text"].tolist(), rows["label"].to_numpy(float))
 
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, marks = [], []
+        for batch in batches:
+            texts += batch["text"].tolist()
+            marks += batch["label"].tolist()
+        model = fit(texts, np.array(marks, float))
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": model.bias,
+                            "slope": model.slope, "shift": model.shift})
 
-def fit(texts: list[str], labels: np.ndarray, *, rounds: int = 6, epochs: int = 10, rate: float = 0.05,
+    # The sample is bounded, so one task can train on it; the driver gets the weights only.
+    found = rows.mapInPandas(train, "weights binary, bias double, slope double, shift double").first()
+    if found is None:
+        return fit([], np.empty(0))
+    return ToxicityModel(np.frombuffer(found["weights"], np.float32), found["bias"], found["slope"], found["shift"])
+
+
+def fit(texts: list[str], labels: np.ndarray, *, rounds: int = 12, epochs: int = 10, rate: float = 0.05,
         seed: int = 7) -> ToxicityModel:
-    """Train on texts with labels 0 and 1; every fourth text only calibrates.
+    """Train on texts with labels 0 and 1; a quarter of each class only calibrates.
 
     At first all passages of a toxic text count as toxic.  After each round
     only those do that the model finds toxic itself, and the text's most toxic
@@ -113,8 +127,12 @@ def fit(texts: list[str], labels: np.ndarray, *, rounds: int = 6, epochs: int =
     number: dict[str, int] = {}
     docs = [np.array([number.setdefault(w, len(number)) for w in WORD.findall((t or "").lower())], np.int64)
             for t in texts]
-    grams = [np.array(subwords(w), np.int64) for w in number]
-    train = [k for k in range(len(docs)) if k % 4 and len(docs[k])]
+    grams = [np.array(subwords(w), np.int32) for w in number]
+    rng = np.random.default_rng(seed)
+    held = np.zeros(len(docs), bool)
+    for label in (0, 1):
+        held[rng.permutation(np.flatnonzero(labels == label))[::4]] = True
+    train = [k for k in range(len(docs)) if not held[k] and len(docs[k])]
     if not train:
         model.shift = float(np.log((labels.mean() + 1e-9) / (1 - labels.mean() + 1e-9)))
         return model
@@ -130,18 +148,19 @@ def fit(texts: list[str], labels: np.ndarray, *, rounds: int = 6, epochs: int =
     word_of, gram = np.repeat(np.arange(len(grams)), sizes), place[np.concatenate(grams)]
     word_of, gram = word_of[gram >= 0], gram[gram >= 0]
 
-    passages = [(k, docs[k][i:i + PASSAGE]) for k in train for i in range(0, len(docs[k]), PASSAGE)]
-    doc = np.array([k for k, _ in passages])
+    lengths = np.array([len(docs[k]) for k in train])
+    n_passages = -(-lengths // PASSAGE)
+    doc = np.repeat(train, n_passages)
     toxic = labels[doc] == 1
-    words = np.concatenate([w for _, w in passages])
-    owner = np.repeat(np.arange(len(passages)), [len(w) for _, w in passages])
+    words = np.concatenate([docs[k] for k in train])
+    within = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    owner = np.repeat(np.cumsum(n_passages) - n_passages, lengths) + within // PASSAGE
 
-    rng = np.random.default_rng(seed)
     shapes = ((len(useful), DIMENSIONS), (DIMENSIONS, 2), (2,))
     weights = [rng.normal(0, 0.1, shapes[0]), rng.normal(0, 0.5, shapes[1]), np.zeros(2)]
     moments = [(np.zeros(shape), np.zeros(shape)) for shape in shapes]
     sign = np.array([-1.0, 1.0])
-    counts = np.ones(len(passages), bool)
+    counts = np.ones(len(doc), bool)
     step = 0
     for _ in range(rounds):
         balance = np.where(toxic, 1 / max(1, (counts & toxic).sum()), 1 / max(1, (counts & ~toxic).sum())) * counts
@@ -149,7 +168,7 @@ def fit(texts: list[str], labels: np.ndarray, *, rounds: int = 6, epochs: int =
             vectors, softmax, bias = weights
             direction = softmax @ sign
             by_word = np.bincount(word_of, (vectors @ direction)[gram], len(grams)) / sizes
-            logit = SCALE * np.bincount(owner, by_word[words], len(passages)) / PASSAGE + bias @ sign
+            logit = SCALE * np.bincount(owner, by_word[words], len(doc)) / PASSAGE + bias @ sign
             error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) * balance
             share = SCALE * np.bincount(words, error[owner], len(grams)) / PASSAGE / sizes
             by_gram = np.bincount(gram, share[word_of], len(useful))
@@ -166,8 +185,7 @@ def fit(texts: list[str], labels: np.ndarray, *, rounds: int = 6, epochs: int =
     model.bias = float(weights[2] @ sign)
 
     by_word = np.bincount(word_of, model.weights[useful][gram], len(grams)) / sizes
-    held = [k for k in range(len(docs)) if k % 4 == 0]
-    peaks = np.array([model.peak(by_word[docs[k]].tolist()) for k in held])
+    peaks = np.array([model.peak(by_word[docs[k]].tolist()) for k in np.flatnonzero(held)])
     model.slope, model.shift = calibrate(peaks, labels[held])
     return model
 
