@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from aspectra.llm.decontamination import benchmark_hits
 from aspectra.llm.exact_dedup import exact_duplicates
+from aspectra.llm.html_text import page_texts
 from aspectra.llm.near_dedup import near_duplicates
 from aspectra.llm.packing import pack_sequences
+from aspectra.llm.quality import quality_scores
 from aspectra.llm.token_counts import count_tokens
 from aspectra.llm.token_store import read_token_store, write_token_store
 from aspectra.llm.tokens import read_tokenizer
@@ -52,6 +54,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity_scores(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of four fifths of the ids."""
+    labels = table(spark, folder, "labels").where(~held_out())
+    return quality_scores(table(spark, folder, "documents"), labels).withColumn("held_out", held_out())
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_texts(table(spark, folder, "pages"))
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_duplicates(table(spark, folder, "documents"))
