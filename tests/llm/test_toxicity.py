@@ -24,8 +24,8 @@ def text(rng: random.Random, toxic: bool, words: int = 60) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(2)
-    docs = spark.createDataFrame([(i, text(rng, i % 4 == 0)) for i in range(480)], "doc_id long, text string")
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(480)] + [(None, 1), (5000, 0), (7, None)],
+    docs = spark.createDataFrame([(i, text(rng, i % 4 == 0)) for i in range(960)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(960)] + [(None, 1), (5000, 0), (7, None)],
                                    "doc_id long, toxic int")
     return train_toxicity(docs, labels)
 
