@@ -42,7 +42,7 @@ TREE_TOKENS = 4
 BRANCHES, STEPS = 8, 6
 #: After so many levels, the sets of a node agree on so many tokens that what
 #: is left is compared whatever its size.
-LEVELS = 6
+LEVELS = 3
 #: Bits of the filter that picks listed documents before their text is moved:
 #: 512 rows of 4 KB, whatever the size of the corpus.
 FILTER_BITS = 512 * 32768
@@ -122,7 +122,7 @@ def _links(docs: DataFrame, sets: DataFrame, trees: int, tokens: int, percent: i
 
 def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """The nodes whose sets are not yet all in one group, with each set's ``component``."""
-    nodes = cut_lineage(nodes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    nodes = nodes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = nodes.groupBy("node").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     return nodes.join(split.select("node"), "node")
