@@ -115,11 +115,13 @@ def read_text_files(
         .option("pathGlobFilter", glob)
         .text(root, wholetext=True)
     )
+    if not raw.inputFiles():
+        raise FileNotFoundError(f"no file named {glob} under {root}")
     return lines_of_whole_files(raw, root, line_break, utf8_flag=utf8_flag)
 
 
-def read_landed_files(spark: SparkSession, root: str, *, glob: str = "*.txt") -> DataFrame:
-    """Review files landed under ``root`` (``reviews/dt=YYYY-MM-DD/part-*.txt``).
+def read_landed_files(spark: SparkSession, root: str, *, glob: str = "*") -> DataFrame:
+    """Review files of any name landed under ``root`` (usually ``reviews/dt=YYYY-MM-DD/part-*.txt``).
 
     ``file_name`` is the path below ``root`` and ``landed_at`` the file's
     modification time as wall-clock time.

@@ -42,14 +42,14 @@ class StreamOptions:
     landing: str
     checkpoint: str
     max_files_per_trigger: int | None = None
-    # Files older than this, relative to the newest file seen, are skipped by
-    # the file source; a backfill of old files needs a long enough horizon.
-    max_file_age: str | None = None
+    # The file source skips files older than this, relative to the newest one
+    # it has seen.  The default is a century, so that backfills are read.
+    max_file_age: str = "36500d"
     available_now: bool = True
     processing_time: str | None = None
 
 
-def landed_lines_stream(spark: SparkSession, opts: StreamOptions, glob: str = "*.txt") -> DataFrame:
+def landed_lines_stream(spark: SparkSession, opts: StreamOptions, glob: str = "*") -> DataFrame:
     """A streaming line frame of the review files landing under ``opts.landing``."""
     reader = (
         spark.readStream.format("text")
@@ -60,8 +60,7 @@ def landed_lines_stream(spark: SparkSession, opts: StreamOptions, glob: str = "*
     )
     if opts.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", opts.max_files_per_trigger)
-    if opts.max_file_age:
-        reader = reader.option("maxFileAge", opts.max_file_age)
+    reader = reader.option("maxFileAge", opts.max_file_age)
     return lines_of_whole_files(reader.load(opts.landing), opts.landing, REVIEW_LINE_BREAK)
 
 

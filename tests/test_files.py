@@ -154,3 +154,16 @@ def test_report_layouts(spark, scratch):
     assert len(console) == 75
     assert console[1].startswith("highScore movies' fouce: ")
     assert console[2] == "制作  :   0"
+
+
+def test_review_files_of_any_name_are_read(spark, tmp_path):
+    # Made-up review lines.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "bigdata.csv").write_text("1,9,T16-2-8,好看\n2,3,T16-2-8,难看\n", encoding="utf-8")
+    from aspectra.sources.lines import read_landed_files
+
+    for path in (tmp_path / "in", tmp_path / "in" / "bigdata.csv"):
+        assert read_landed_files(spark, str(path)).count() == 2
+    (tmp_path / "none").mkdir()
+    with pytest.raises(FileNotFoundError, match="none"):
+        read_landed_files(spark, str(tmp_path / "none"))
