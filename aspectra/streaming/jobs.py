@@ -44,7 +44,7 @@ class StreamOptions:
     max_files_per_trigger: int | None = None
     # The file source skips files older than this, relative to the newest one
     # it has seen.  The default is a century, so that backfills are read.
-    max_file_age: str = "36500d"
+    max_file_age: str | None = None
     available_now: bool = True
     processing_time: str | None = None
 
@@ -60,7 +60,7 @@ def landed_lines_stream(spark: SparkSession, opts: StreamOptions, glob: str = "*
     )
     if opts.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", opts.max_files_per_trigger)
-    reader = reader.option("maxFileAge", opts.max_file_age)
+    reader = reader.option("maxFileAge", opts.max_file_age or "36500d")
     return lines_of_whole_files(reader.load(opts.landing), opts.landing, REVIEW_LINE_BREAK)
 
 

@@ -22,7 +22,7 @@ def test_line_ends_empty_files_and_blank_lines(spark, scratch):
     _write(os.path.join(day, "part-c.txt"), b"")
     _write(os.path.join(day, "notes.md"), b"not a review file\n")
     rows = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.value)
-                  for r in read_landed_files(spark, root).collect())
+                  for r in read_landed_files(spark, root, glob="*.txt").collect())
     assert rows == [
         ("part-a.txt", 1, "1,9,t,好"), ("part-a.txt", 2, "2,3,t,差"),
         ("part-b.txt", 1, "3,9,t,好"), ("part-b.txt", 2, ""), ("part-b.txt", 3, "4,9,t,末行"),
