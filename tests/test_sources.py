@@ -27,7 +27,7 @@ def test_line_ends_empty_files_and_blank_lines(spark, scratch):
         ("part-a.txt", 1, "1,9,t,好"), ("part-a.txt", 2, "2,3,t,差"),
         ("part-b.txt", 1, "3,9,t,好"), ("part-b.txt", 2, ""), ("part-b.txt", 3, "4,9,t,末行"),
     ]
-    names = {r.file_name for r in read_landed_files(spark, root).collect()}
+    names = {r.file_name for r in read_landed_files(spark, root, glob="*.txt").collect()}
     assert names == {"reviews/dt=2016-02-11/part-a.txt", "reviews/dt=2016-02-11/part-b.txt"}
 
 
