@@ -11,14 +11,15 @@ form one group.  The join finds the links like this:
    share a node.  Independent trees are repeated until a pair just at the
    threshold shares a first node with the wanted recall.
 3. In every node, all sets are compared with one leader, and links found so
-   far are followed to groups.  That ties copies together with few comparisons
+   far are followed to groups.  That ties copies together with one comparison
    each, however many there are.  Nodes within one group are done.
-4. In the other small nodes, every set is compared with all sets of other
-   groups.  Larger nodes branch by further tokens.  What the last level leaves
-   is compared like small nodes, so no candidate is dropped.
+4. In the other nodes, every set outside the node's largest group is compared
+   with all sets of other groups, as long as that is little work.  Nodes with
+   more work branch by further tokens.  What the last level leaves is compared
+   like small nodes, so no candidate is dropped.
 
-Candidates first have to agree on a part of their tokens that similar sets
-miss about once in a million; links are then confirmed on the full sets.
+A comparison looks at one bit of each token, which tells all but similar sets
+apart within the join; links are then confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -29,20 +30,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aspectra.llm.shingles import WordHashes, ascii_words, shingle_hashes
 from aspectra.operators.components import connected_components
 from aspectra.session import cut_lineage
 
-#: Tokens of a set for each tree.
-TREE_TOKENS = 4
+#: A first node takes so many tokens.
+FIRST_STEPS = 2
 #: A large node branches so many times, by so many tokens each time.
-BRANCHES, STEPS = 8, 6
+BRANCHES, STEPS = 8, 4
 #: After so many levels, the sets of a node agree on so many tokens that what
 #: is left is compared whatever its size.
-LEVELS = 3
+LEVELS = 4
+#: Sets are compared by one bit of each of so many tokens, kept in 64-bit words.
+COMPARED = 256
+BITS = [f"bits_{i}" for i in range(COMPARED // 64)]
 #: Bits of the filter that picks listed documents before their text is moved:
 #: 512 rows of 4 KB, whatever the size of the corpus.
 FILTER_BITS = 512 * 32768
@@ -50,120 +54,135 @@ FILTER_BITS = 512 * 32768
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = 75, words: int = 5, recall: float = 0.99999,
-                    small: int = 64, seed: int = 1) -> DataFrame:
+                    small: int = 2000, seed: int = 1) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, the row's own
     included; ``kept`` says whether it is the row's own.  Null texts and texts
     without words have no shingles and are linked with nothing.  Rows without
     an id take part in no group and are kept.  Rows that repeat an id get the
-    same verdict.  An empty table gives no rows.
+    same verdict.  An empty table gives no rows.  Nodes that need more than
+    ``small`` * ``small`` comparisons branch.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - percent / 100))
-    tokens = trees * TREE_TOKENS
-    sketches = cut_lineage(_sketches(docs, words, tokens, seed))
+    trees = math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** FIRST_STEPS))
+    sketches = cut_lineage(_sketches(docs, words, 2 * FIRST_STEPS * trees, seed))
 
     # Equal sets are one: the smallest id stands for them.
     sets = cut_lineage(
         sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_key")
-        .agg(F.min(F.struct("id", "n_shingles", "tokens")).alias("one")).select("set_key", "one.*"))
-    links = _links(docs, sets, trees, tokens, percent, words, small)
-    groups = connected_components(links)
+        .agg(F.min(F.struct("id", "n_shingles", *BITS, "tokens")).alias("one")).select("set_key", "one.*"))
+    groups = connected_components(_links(docs, sets, trees, percent, words, small))
     classes = cut_lineage(
         sets.select("set_key", "id").join(groups, "id", "left")
         .select("set_key", F.coalesce("component", "id").alias("component_id")))
     component = F.coalesce("component_id", "id")
-    return sketches.drop("tokens").join(classes, "set_key", "left").select(
+    return sketches.select("id", "n_shingles", "set_key").join(classes, "set_key", "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def _links(docs: DataFrame, sets: DataFrame, trees: int, tokens: int, percent: int, words: int,
-           small: int) -> DataFrame:
+def _links(docs: DataFrame, sets: DataFrame, trees: int, percent: int, words: int, small: int) -> DataFrame:
     """Pairs ``a``, ``b`` of similar sets that connect all similar sets."""
-    # A pair at the threshold agrees on percent of the tokens on average; five
-    # standard deviations below that, nearly no similar pair is left.
-    share = percent / 100
-    agreed = max(1, math.floor(share * tokens - 5 * math.sqrt(tokens * share * (1 - share))))
-    facts = sets.select("id", "n_shingles", "tokens")
+    found = tested = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        return cut_lineage(_confirmed(docs, _plausible(pairs, facts, agreed, percent), percent, words))
-
-    found = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    pairs = found
-    nodes = sets.select("id", F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")).select(
-        "id", F.col("id").alias("component"), "tree", F.xxhash64("tree", "token").alias("node"))
-    rng = np.random.default_rng(tokens)
-    level = 1
-    while True:
-        leaders = nodes.groupBy("node").agg(
-            F.count(F.lit(1)).alias("size"),
-            F.min(F.struct(F.xxhash64("id", "node"), "id", "component")).alias("first"),
-        ).where("size > 1").select("node", "size", F.col("first.id").alias("leader"),
-                                   F.col("first.component").alias("group"))
-        nodes = cut_lineage(nodes.join(leaders, "node"))
-        if nodes.isEmpty():
-            break
-        led = nodes.where("component <> group").select(
-            F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
-        found = cut_lineage(found.union(confirm(led.distinct())))
-        nodes = cut_lineage(_undecided(nodes.drop("leader", "group", "component"), connected_components(found)))
-        last = level == LEVELS
-        pairs = pairs.union(_across_groups(nodes if last else nodes.where(F.col("size") <= small)))
-        if last:
-            break
-        paths = np.array([rng.permutation(tokens)[:STEPS] for _ in range(BRANCHES)])
-        nodes = _branch(nodes.where(F.col("size") > small), facts, tokens, paths)
-        level += 1
-    return found.union(confirm(pairs.distinct()))
-
-
-def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The nodes whose sets are not yet all in one group, with each set's ``component``."""
-    nodes = nodes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = nodes.groupBy("node").agg(
-        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    return nodes.join(split.select("node"), "node")
+        nonlocal tested
+        new = cut_lineage(pairs.distinct().join(tested, ["a", "b"], "left_anti"))
+        tested = tested.union(new)
+        return cut_lineage(_confirmed(docs, new, percent, words))
+
+    own = F.struct("id", "n_shingles", *BITS).alias("own")
+    steps = [[F.element_at("tokens", FIRST_STEPS * tree + i + 1) for i in range(FIRST_STEPS)]
+             for tree in range(trees)]
+    nodes = sets.select(own, F.explode(F.array(*[
+        F.struct(F.lit(tree).alias("tree"), F.xxhash64(F.lit(tree), *path).alias("node"))
+        for tree, path in enumerate(steps)])).alias("at")).select("own", "at.*")
+    rng = np.random.default_rng(trees)
+    for level in range(1, LEVELS + 1):
+        nodes = _led(nodes)
+        led = nodes.where(F.col("own.id") != F.col("leader.id")).where(_alike("own", "leader", percent))
+        found = found.union(confirm(led.select(*_pair("own.id", "leader.id"))))
+        nodes = _undecided(nodes.drop("leader"), connected_components(found))
+        little = F.col("size") * (F.col("size") - F.col("most")) <= small * small
+        compared = nodes if level == LEVELS else nodes.where(little)
+        found = found.union(confirm(_across_groups(compared, percent)))
+        if level == LEVELS or nodes.where(~little).isEmpty():
+            return found
+        paths = [rng.permutation(2 * FIRST_STEPS * trees)[:STEPS] for _ in range(BRANCHES)]
+        nodes = _branch(nodes.where(~little), sets.select("id", "tokens"), paths)
+
+
+def _pair(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+
+def _alike(x: str, y: str, percent: int) -> Column:
+    """Whether the sizes of two sets allow the similarity and their bits suggest it.
+
+    The bits of different tokens agree by chance half the time.  Five standard
+    deviations below the mean of a pair at the threshold, nearly no similar
+    pair is left.
+    """
+    agree = (1 + percent / 100) / 2
+    most = math.ceil(COMPARED * (1 - agree) + 5 * math.sqrt(COMPARED * agree * (1 - agree)))
+    differ = sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in BITS), F.lit(0))
+    n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ <= most)
 
 
-def _across_groups(nodes: DataFrame) -> DataFrame:
-    """Pairs of sets that share a node but no group."""
-    one = nodes.select("node", F.col("id").alias("x"), F.col("component").alias("group"))
-    return (
-        one.join(nodes.select("node", "id", "component"), "node").where(F.col("group") < F.col("component"))
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
-    )
+def _led(nodes: DataFrame) -> DataFrame:
+    """The nodes of two sets or more, with one of the sets as ``leader``."""
+    leaders = nodes.groupBy("node").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.min(F.struct(F.xxhash64("own.id", "node").alias("rank"), "own")).alias("first"),
+    ).where("size > 1").select("node", F.col("first.own").alias("leader"))
+    # Both sides are shuffled on their own, so that large nodes can be split.
+    return cut_lineage(nodes.join(cut_lineage(leaders), "node"))
 
 
-def _branch(nodes: DataFrame, facts: DataFrame, tokens: int, paths: np.ndarray) -> DataFrame:
-    """Each set of a large node goes on in ``BRANCHES`` branches, by ``STEPS`` tokens each.
+def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes whose sets are not yet all in one group.
 
-    A pair at the threshold meets again in one or two branches of each tree, a
-    pair far below it hardly ever, so large nodes fall apart.
+    Adds each set's ``component``, the ``size`` of the node, and the ``main``
+    group that has the ``most`` of its sets.
+    """
+    nodes = cut_lineage(
+        nodes.withColumn("id", F.col("own.id")).join(groups, "id", "left")
+        .withColumn("component", F.coalesce("component", "id")).drop("id"))
+    split = nodes.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("top"),
+    ).where("size > top.n").select("node", "size", F.col("top.n").alias("most"), F.col("top.component").alias("main"))
+    return cut_lineage(nodes.join(cut_lineage(split), "node"))
+
+
+def _across_groups(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a node but no group and look alike."""
+    few = nodes.where(F.col("component") != F.col("main")).select(
+        "node", F.col("own").alias("other"), F.col("component").alias("group"))
+    once = (F.col("component") == F.col("main")) | (F.col("group") < F.col("component"))
+    return few.join(nodes, "node").where(
+        (F.col("group") != F.col("component")) & once & _alike("own", "other", percent)
+    ).select(*_pair("own.id", "other.id"))
+
+
+def _branch(nodes: DataFrame, tokens: DataFrame, paths: list[np.ndarray]) -> DataFrame:
+    """Each set of a large node goes on in one branch for each path of tokens.
+
+    A pair at the threshold meets again in a few branches of each tree, a pair
+    far below it hardly ever, so large nodes fall apart.
     """
-    
-    def branch(path: np.ndarray):
+    def branch(path: np.ndarray) -> Column:
         # The trees take their tokens from different places of the list.
-        chosen = [F.element_at("tokens", (F.col("tree") * 7 + int(i)) % tokens + 1) for i in path]
+        chosen = [F.element_at("tokens", (F.col("tree") * 7 + int(i)) % F.size("tokens") + 1) for i in path]
         return F.xxhash64("node", F.lit(str(path)), *chosen)
 
     return (
-        nodes.join(facts.select("id", "tokens"), "id")
-        .select("id", "component", "tree", F.explode(F.array(*map(branch, paths))).alias("node"))
+        nodes.withColumn("id", F.col("own.id")).join(tokens, "id")
+        .select("own", "tree", F.explode(F.array(*map(branch, paths))).alias("node"))
     )
 
 
-def _plausible(pairs: DataFrame, facts: DataFrame, agreed: int, percent: int) -> DataFrame:
-    """The pairs whose sizes allow the similarity and whose tokens suggest it."""
-    left = facts.select(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("tokens").alias("t_a"))
-    right = facts.select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("tokens").alias("t_b"))
-    same = F.size(F.filter(F.zip_with("t_a", "t_b", lambda x, y: x == y), lambda equal: equal))
-    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return cut_lineage(pairs.join(left, "a").join(right, "b").where(fits).where(same >= agreed).select("a", "b"))
-
-
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs that are similar by their full sets of shingles."""
     listed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -199,30 +218,39 @@ def _listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
-    """Per row: id, number of shingles, a 128-bit key of the set, and its minwise tokens."""
+    """Per row: id, number of shingles, a 128-bit key of the set, its minwise tokens and their bits."""
     rng = np.random.default_rng(seed)
-    flips = rng.integers(0, 2**32, (tokens, 1), np.uint32)
-    factors = rng.integers(0, 2**32, (tokens, 1), np.uint32) | np.uint32(1)
+    hashes = max(tokens, COMPARED)
+    flips = rng.integers(0, 2**32, (hashes, 1), np.uint32)
+    factors = rng.integers(0, 2**32, (hashes, 1), np.uint32) | np.uint32(1)
 
     def sketch(shingles: np.ndarray) -> np.ndarray:
-        out = np.full(tokens, 2**32 - 1, np.uint32)
+        out = np.full(hashes, 2**32 - 1, np.uint32)
         short = (shingles >> np.uint64(32)).astype(np.uint32)
-        for i in range(0, len(short), 16384):
-            out = np.minimum(out, ((short[i:i + 16384] ^ flips) * factors).min(axis=1))
-        return out.view(np.int32)
+        for i in range(0, len(short), 512):  # what fits into a processor's cache
+            part = short[i:i + 512] ^ flips
+            part *= factors
+            np.minimum(out, part.min(axis=1), out=out)
+        return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        known = WordHashes()
         for batch in batches:
-            found = [shingle_hashes(ascii_words(t), words, hashes) for t in batch["text"]]
+            found = [shingle_hashes(ascii_words(t), words, known) for t in batch["text"]]
+            least = np.array([sketch(s) for s in found], np.uint32).reshape(-1, hashes)
+            # The lowest bits of a token hardly depend on the hash function.
+            bits = (least[:, :COMPARED] >> np.uint32(8) & np.uint32(1)).astype(np.uint8)
+            packed = np.packbits(bits, axis=1).view(np.int64)
             yield pd.DataFrame({
                 "id": batch["id"], "n_shingles": [len(s) for s in found],
                 "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found],
-                "tokens": [sketch(s) for s in found],
+                **{name: packed[:, i] for i, name in enumerate(BITS)},
+                "tokens": list(least[:, :tokens].view(np.int32)),
             })
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"id {kind}, n_shingles long, set_key binary, tokens array<int>")
+    words_of_bits = ", ".join(f"{name} long" for name in BITS)
+    return docs.mapInPandas(run, f"id {kind}, n_shingles long, set_key binary, {words_of_bits}, tokens array<int>")
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:

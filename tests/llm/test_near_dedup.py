@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from aspectra.llm.near_dedup import near_duplicates
 
 
@@ -32,7 +34,7 @@ def made_up_texts() -> list[str | None]:
 
     out: list[str | None] = [None, "", " \n", "one two", "One  two", "one two three"]
     passage = words(60)
-    for size in (150, 5, 1):  # the first group is larger than a small node
+    for size in (150, 5, 1):
         base = words(120)
         for _ in range(size):
             copy = list(base)
@@ -44,10 +46,11 @@ def made_up_texts() -> list[str | None]:
     return out
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("small", [40, 2000])  # with and without nodes that branch
+def test_groups_equal_a_comparison_of_all_pairs(spark, small):
     texts = made_up_texts()
     docs = spark.createDataFrame([(t, i, 0) for i, t in enumerate(texts)], "text string, doc_id long, component_id int")
-    rows = near_duplicates(docs.repartition(3)).collect()
+    rows = near_duplicates(docs.repartition(3), small=small).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected(texts)
     assert len(rows) == len(texts) and all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
