@@ -13,7 +13,7 @@ aspect_idx) when ``reviews >= min_reviews`` and ``confidence >=
 min_confidence``.  Reviews containing a newly added word then belong to its
 leaf too, and the next round starts.  Nothing is ever removed and the
 vocabulary is finite, so the rounds reach a fixed point where no word
-qualifies; ``max_rounds`` only guards against runaway settings.
+qualifies.
 
 Each round is a Spark join of the (review, word) table with the (review,
 leaf) memberships on the review key; the (review, word) table is partitioned
@@ -22,6 +22,8 @@ by that key and checkpointed once, so rounds only shuffle memberships.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +38,7 @@ BROADCAST_WORDS = 200_000
 
 
 def expand_lexicon(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxonomy, *,
-                   min_reviews: int = 20, min_confidence: float = 0.6,
-                   max_rounds: int = 20) -> DataFrame:
+                   min_reviews: int = 20, min_confidence: float = 0.6) -> DataFrame:
     """The grown lexicon: aspect, term, round (0 = original), reviews, confidence."""
     spark = reviews.sparkSession
     terms = spark.createDataFrame([(t,) for t in sorted(set(index.terms))], "word string")
@@ -57,7 +58,7 @@ def expand_lexicon(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxonomy,
     )
     added = spark.createDataFrame([], "word string, aspect_idx int, round int, reviews bigint, "
                                       "confidence double")
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         cooc = words.join(members, KEYS).groupBy("word", "aspect_idx").agg(
             F.count(F.lit(1)).alias("together"))
         scored_words = (

@@ -52,14 +52,19 @@ def write_classified(classified: DataFrame, table: str) -> None:
     )
 
 
+#: The stored columns, so that a table without rows can be read as well.
+STORED = ("file_name string, line_no bigint, id string, score int, time string, comment string, band string, "
+          "value string, n_fields int, reason string, status string, landing_day date")
+
+
 def read_reviews_table(spark, table: str) -> DataFrame:
     """The typed review table (file_name, line_no, id, score, time, comment, band)."""
-    return spark.read.parquet(table).where(F.col("status") == "valid").select(*REVIEW_COLUMNS)
+    return spark.read.schema(STORED).parquet(table).where(F.col("status") == "valid").select(*REVIEW_COLUMNS)
 
 
 def read_quarantine(spark, table: str) -> DataFrame:
     """The quarantined lines (file_name, line_no, value, n_fields, reason)."""
-    return spark.read.parquet(table).where(F.col("status") == "rejected").select(*REJECT_COLUMNS)
+    return spark.read.schema(STORED).parquet(table).where(F.col("status") == "rejected").select(*REJECT_COLUMNS)
 
 
 def ingest_lines(lines: DataFrame, table: str, **thresholds) -> DataFrame:

@@ -153,27 +153,21 @@ def focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
 
 
 def landing_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
-                             taxonomy: Taxonomy, table: str,
-                             close_after: str = "2 days") -> StreamingQuery:
-    """Band totals per one-day landing window, updating only the windows a batch touches.
-
-    The window state is checkpointed; each batch's updated (day, band)
-    cells replace their own partitions of ``table``.  Files land in order, so
-    a day's window is closed (its state dropped) once files ``close_after``
-    newer than it have landed; the state stays a few days deep however long
-    the stream runs.
+                             taxonomy: Taxonomy, table: str) -> StreamingQuery:
+    """Band totals per landing day, updating only the days a batch touches.
+
+    Each batch's updated (day, band) cells replace their own partitions of
+    ``table``.  The day is the one in the file's path, whatever the file's
+    modification time, and never closes, so files of past days still count.
+    The state is one row per day and band.
     """
-    lines = landed_lines_stream(spark, opts).withColumn(
-        "landed_ts", F.col("landed_at").cast("timestamp"))
-    reviews = rv.valid_reviews(lines, extra=("landed_ts",)).select(
-        landing_day("file_name").alias("landing_day"), "band", "comment", "landed_ts")
-    scored = score_reviews(reviews, index, taxonomy, keep=("landed_ts", "landing_day", "band"))
-    timed = scored.withWatermark("landed_ts", close_after).withColumn(
-        "landing_window", F.window("landed_ts", "1 day"))
-    sums = slot_sums(timed, ["landing_window", "landing_day", "band"], taxonomy)
+    reviews = rv.valid_reviews(landed_lines_stream(spark, opts)).select(
+        landing_day("file_name").alias("landing_day"), "band", "comment")
+    scored = score_reviews(reviews, index, taxonomy, keep=("landing_day", "band"))
+    sums = slot_sums(scored, ["landing_day", "band"], taxonomy)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = unpivot_slots(batch.drop("landing_window"), ["landing_day", "band"], taxonomy,
+        rows = unpivot_slots(batch, ["landing_day", "band"], taxonomy,
                              extra=["reviews"])
         (
             rows.write.mode("overwrite")
@@ -192,9 +186,13 @@ def review_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: Lex
     The event time is the review day; the watermark trails the latest review
     day seen by ``lateness``.  A day's totals are final and written once
     the watermark passes it; lines for an already closed day are dropped.
+    A review dated after the day it landed counts as undated and is left out,
+    so that a mistyped date can't close the days before it.
     """
+    day = review_day("time")
+    dated = F.when(F.coalesce(day <= landing_day("file_name"), F.lit(True)), day)
     reviews = rv.valid_reviews(landed_lines_stream(spark, opts)).select(
-        review_day("time").cast("timestamp").alias("review_ts"), "band", "comment")
+        dated.cast("timestamp").alias("review_ts"), "band", "comment")
     scored = score_reviews(reviews.where(F.col("review_ts").isNotNull()), index, taxonomy,
                            keep=("review_ts", "band"))
     sums = slot_sums(scored.withWatermark("review_ts", lateness), ["review_ts", "band"], taxonomy)

@@ -26,6 +26,7 @@ def test_days_close_and_late_lines_drop(spark, scratch):
     days = [f"2016-03-{d:02d}" for d in range(1, 11)]
     for n, day in enumerate(days):
         _land(landing, day, [f"1,9,T16-3-{int(day[-2:])},配乐", f"2,1,T16-3-{int(day[-2:])},配乐配乐"], n)
+    _land(landing, "2016-03-02", ["4,9,T99-1-1,配乐"], 1000)  # dated after it landed
     _land(landing, "2016-03-11", ["3,9,T16-3-1,配乐"], len(days))
     opts = StreamOptions(landing=landing, checkpoint=os.path.join(scratch, "ck"),
                          max_files_per_trigger=1, max_file_age="3650d")
@@ -34,7 +35,6 @@ def test_days_close_and_late_lines_drop(spark, scratch):
     rows = read_batches(spark, table).where("aspect = 'music'").collect()
     got = {(str(r.review_day), r.band): (r.reviews, r.hits) for r in rows}
     closed = {d for d, _ in got}
-    assert closed, "some days closed"
-    assert all(d <= "2016-03-07" for d in closed)
+    assert closed == set(days[:7])
     for day in closed:
         assert got[day, "high"] == (1, 1) and got[day, "low"] == (1, 1)
