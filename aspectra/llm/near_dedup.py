@@ -18,8 +18,10 @@ form one group.  The join finds the links like this:
    more work branch by further tokens.  What the last level leaves is compared
    like small nodes, so no candidate is dropped.
 
-A comparison looks at one bit of each token, which tells all but similar sets
-apart within the join; links are then confirmed on the full sets.
+A comparison looks at one bit of each token, which tells most sets apart
+within the join.  Sets of one node can all be a little less similar than
+links need, so step 4 also compares samples of their shingles there, before
+any pair leaves the join.  Links are then confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -43,10 +45,13 @@ FIRST_STEPS = 2
 BRANCHES, STEPS = 8, 4
 #: After so many levels, the sets of a node agree on so many tokens that what
 #: is left is compared whatever its size.
-LEVELS = 4
+LEVELS = 3
 #: Sets are compared by one bit of each of so many tokens, kept in 64-bit words.
 COMPARED = 256
 BITS = [f"bits_{i}" for i in range(COMPARED // 64)]
+#: Sets that share a node are compared by their so many smallest shingles,
+#: which are all shingles of most documents.
+SAMPLE = 1024
 #: Bits of the filter that picks listed documents before their text is moved:
 #: 512 rows of 4 KB, whatever the size of the corpus.
 FILTER_BITS = 512 * 32768
@@ -106,7 +111,7 @@ def _links(docs: DataFrame, sets: DataFrame, trees: int, percent: int, words: in
         nodes = _undecided(nodes.drop("leader"), connected_components(found))
         little = F.col("size") * (F.col("size") - F.col("most")) <= small * small
         compared = nodes if level == LEVELS else nodes.where(little)
-        found = found.union(confirm(_across_groups(compared, percent)))
+        found = found.union(confirm(_across_groups(docs, compared, percent, words)))
         if level == LEVELS or nodes.where(~little).isEmpty():
             return found
         paths = [rng.permutation(2 * FIRST_STEPS * trees)[:STEPS] for _ in range(BRANCHES)]
@@ -131,6 +136,19 @@ def _alike(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ <= most)
 
 
+def _share_samples(x: str, sample_x: str, y: str, sample_y: str, percent: int) -> Column:
+    """Whether the smallest shingles of two sets have as much in common as similar sets have.
+
+    This is exact for sets that are sampled whole.  Of larger ones, five
+    standard deviations are allowed for, each at most half the root of ``SAMPLE``.
+    """
+    n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    common = F.size(F.array_intersect(sample_x, sample_y))
+    largest = F.greatest(n, m)
+    part = (100 + percent) * (common + 2.5 * math.sqrt(SAMPLE)) * largest >= percent * (n + m) * SAMPLE
+    return F.when(largest <= SAMPLE, (100 + percent) * common >= percent * (n + m)).otherwise(part)
+
+
 def _led(nodes: DataFrame) -> DataFrame:
     """The nodes of two sets or more, with one of the sets as ``leader``."""
     leaders = nodes.groupBy("node").agg(
@@ -156,13 +174,18 @@ def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return cut_lineage(nodes.join(cut_lineage(split), "node"))
 
 
-def _across_groups(nodes: DataFrame, percent: int) -> DataFrame:
+def _across_groups(docs: DataFrame, nodes: DataFrame, percent: int, words: int) -> DataFrame:
     """Pairs of sets that share a node but no group and look alike."""
+    listed = cut_lineage(nodes.select("own.id").distinct())
+    samples = cut_lineage(_shingle_sets(_listed(docs, listed).join(listed, "id", "left_semi"), words, SAMPLE))
+    samples = samples.groupBy("id").agg(F.first("shingles").alias("sample"))  # ids can repeat
+    nodes = cut_lineage(nodes.withColumn("id", F.col("own.id")).join(samples, "id").drop("id"))
     few = nodes.where(F.col("component") != F.col("main")).select(
-        "node", F.col("own").alias("other"), F.col("component").alias("group"))
+        "node", F.col("own").alias("other"), F.col("component").alias("group"), F.col("sample").alias("other_sample"))
     once = (F.col("component") == F.col("main")) | (F.col("group") < F.col("component"))
     return few.join(nodes, "node").where(
         (F.col("group") != F.col("component")) & once & _alike("own", "other", percent)
+        & _share_samples("own", "sample", "other", "other_sample", percent)
     ).select(*_pair("own.id", "other.id"))
 
 
@@ -186,7 +209,7 @@ def _branch(nodes: DataFrame, tokens: DataFrame, paths: list[np.ndarray]) -> Dat
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs that are similar by their full sets of shingles."""
     listed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(_full_sets(_listed(docs, listed).join(listed, "id", "left_semi"), words))
+    sets = cut_lineage(_shingle_sets(_listed(docs, listed).join(listed, "id", "left_semi"), words))
     joined = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("s_b")), "b")
@@ -253,12 +276,12 @@ def _sketches(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
     return docs.mapInPandas(run, f"id {kind}, n_shingles long, set_key binary, {words_of_bits}, tokens array<int>")
 
 
-def _full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per row: id and all shingle hashes."""
+def _shingle_sets(docs: DataFrame, words: int, most: int | None = None) -> DataFrame:
+    """Per row: id and all shingle hashes, or at most so many of the smallest."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "shingles": [
-                shingle_hashes(ascii_words(t), words, hashes).view(np.int64) for t in batch["text"]]})
+                shingle_hashes(ascii_words(t), words, hashes)[:most].view(np.int64) for t in batch["text"]]})
 
     return docs.mapInPandas(run, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<long>")
