@@ -139,14 +139,15 @@ def _alike(x: str, y: str, percent: int) -> Column:
 def _share_samples(x: str, sample_x: str, y: str, sample_y: str, percent: int) -> Column:
     """Whether the smallest shingles of two sets have as much in common as similar sets have.
 
-    This is exact for sets that are sampled whole.  Of larger ones, five
-    standard deviations are allowed for, each at most half the root of ``SAMPLE``.
+    Sets that are sampled whole may lack two, as different shingles can look
+    equal in short form.  Of larger ones, five standard deviations are allowed
+    for, each at most half the root of ``SAMPLE``.
     """
     n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     common = F.size(F.array_intersect(sample_x, sample_y))
     largest = F.greatest(n, m)
     part = (100 + percent) * (common + 2.5 * math.sqrt(SAMPLE)) * largest >= percent * (n + m) * SAMPLE
-    return F.when(largest <= SAMPLE, (100 + percent) * common >= percent * (n + m)).otherwise(part)
+    return F.when(largest <= SAMPLE, (100 + percent) * (common + 2) >= percent * (n + m)).otherwise(part)
 
 
 def _led(nodes: DataFrame) -> DataFrame:
@@ -177,9 +178,11 @@ def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
 def _across_groups(docs: DataFrame, nodes: DataFrame, percent: int, words: int) -> DataFrame:
     """Pairs of sets that share a node but no group and look alike."""
     listed = cut_lineage(nodes.select("own.id").distinct())
-    samples = cut_lineage(_shingle_sets(_listed(docs, listed).join(listed, "id", "left_semi"), words, SAMPLE))
-    samples = samples.groupBy("id").agg(F.first("shingles").alias("sample"))  # ids can repeat
-    nodes = cut_lineage(nodes.withColumn("id", F.col("own.id")).join(samples, "id").drop("id"))
+    short = F.transform("shingles", lambda s: s.bitwiseAND(2**31 - 1).cast("int"))
+    samples = cut_lineage(
+        _shingle_sets(_listed(docs, listed).join(listed, "id", "left_semi"), words, SAMPLE)
+        .select("id", short.alias("sample")).distinct())
+    nodes = nodes.withColumn("id", F.col("own.id")).join(samples, "id").drop("id")
     few = nodes.where(F.col("component") != F.col("main")).select(
         "node", F.col("own").alias("other"), F.col("component").alias("group"), F.col("sample").alias("other_sample"))
     once = (F.col("component") == F.col("main")) | (F.col("group") < F.col("component"))
