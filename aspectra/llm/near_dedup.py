@@ -9,14 +9,15 @@ form one group.  The join finds the links like this:
    probability equal to their similarity.  Equal sets are searched once.
 2. A tree chooses a path of tokens for every set; sets that agree on the path
    share a node.  Independent trees are repeated until a pair just at the
-   threshold shares a first node with the wanted recall.
+   threshold is compared with the wanted recall, even if all its nodes branch
+   as often as nodes can.
 3. In every node, all sets are compared with one leader, and links found so
    far are followed to groups.  That ties copies together with one comparison
    each, however many there are.  Nodes within one group are done.
 4. In the other nodes, every set outside the node's largest group is compared
    with all sets of other groups, as long as that is little work.  Nodes with
-   more work branch by further tokens.  What the last level leaves is compared
-   like small nodes, so no candidate is dropped.
+   more work branch by new tokens.  What the last level leaves is compared like
+   small nodes, so no candidate is dropped.
 
 A comparison looks at one bit of each token, which tells most sets apart
 within the join.  Sets of one node can all be a little less similar than
@@ -28,7 +29,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,8 +42,11 @@ from aspectra.session import cut_lineage
 
 #: A first node takes so many tokens.
 FIRST_STEPS = 2
-#: A large node branches so many times, by so many tokens each time.
-BRANCHES, STEPS = 8, 4
+#: Each branch of a large node takes so many tokens.
+STEPS = 3
+#: A pair at the threshold that shares a large node meets in so many of its
+#: branches on average.
+MEETINGS = 2.5
 #: After so many levels, the sets of a node agree on so many tokens that what
 #: is left is compared whatever its size.
 LEVELS = 3
@@ -70,14 +74,14 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     ``small`` * ``small`` comparisons branch.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** FIRST_STEPS))
-    sketches = cut_lineage(_sketches(docs, words, 2 * FIRST_STEPS * trees, seed))
+    trees, branches = _shape(percent, recall)
+    sketches = cut_lineage(_sketches(docs, words, FIRST_STEPS * trees, seed))
 
     # Equal sets are one: the smallest id stands for them.
     sets = cut_lineage(
         sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_key")
         .agg(F.min(F.struct("id", "n_shingles", *BITS, "tokens")).alias("one")).select("set_key", "one.*"))
-    groups = connected_components(_links(docs, sets, trees, percent, words, small))
+    groups = connected_components(_links(docs, sets, trees, branches, percent, words, small, seed))
     classes = cut_lineage(
         sets.select("set_key", "id").join(groups, "id", "left")
         .select("set_key", F.coalesce("component", "id").alias("component_id")))
@@ -87,7 +91,21 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def _links(docs: DataFrame, sets: DataFrame, trees: int, percent: int, words: int, small: int) -> DataFrame:
+def _shape(percent: int, recall: float) -> tuple[int, int]:
+    """How many trees there are, and into how many branches a large node parts.
+
+    No two branches of a tree use the same token, so a pair at the threshold
+    passes each level independently of the others.
+    """
+    agree = percent / 100
+    branches = math.ceil(MEETINGS / agree ** STEPS)
+    passed = 1 - (1 - agree ** STEPS) ** branches
+    compared = agree ** FIRST_STEPS * passed ** (LEVELS - 1)
+    return math.ceil(math.log(1 - recall) / math.log(1 - compared)), branches
+
+
+def _links(docs: DataFrame, sets: DataFrame, trees: int, branches: int, percent: int, words: int,
+           small: int, seed: int) -> DataFrame:
     """Pairs ``a``, ``b`` of similar sets that connect all similar sets."""
     found = tested = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
 
@@ -103,7 +121,6 @@ def _links(docs: DataFrame, sets: DataFrame, trees: int, percent: int, words: in
     nodes = sets.select(own, F.explode(F.array(*[
         F.struct(F.lit(tree).alias("tree"), F.xxhash64(F.lit(tree), *path).alias("node"))
         for tree, path in enumerate(steps)])).alias("at")).select("own", "at.*")
-    rng = np.random.default_rng(trees)
     for level in range(1, LEVELS + 1):
         nodes = _led(nodes)
         led = nodes.where(F.col("own.id") != F.col("leader.id")).where(_alike("own", "leader", percent))
@@ -114,8 +131,7 @@ def _links(docs: DataFrame, sets: DataFrame, trees: int, percent: int, words: in
         found = found.union(confirm(_across_groups(docs, compared, percent, words)))
         if level == LEVELS or nodes.where(~little).isEmpty():
             return found
-        paths = [rng.permutation(2 * FIRST_STEPS * trees)[:STEPS] for _ in range(BRANCHES)]
-        nodes = _branch(nodes.where(~little), sets.select("id", "tokens"), paths)
+        nodes = _branch(docs, nodes.where(~little), trees, branches, words, seed + level)
 
 
 def _pair(x: str, y: str) -> list[Column]:
@@ -189,20 +205,23 @@ def _across_groups(docs: DataFrame, nodes: DataFrame, percent: int, words: int)
     ).select(*_pair("own.id", "other.id"))
 
 
-def _branch(nodes: DataFrame, tokens: DataFrame, paths: list[np.ndarray]) -> DataFrame:
-    """Each set of a large node goes on in one branch for each path of tokens.
+def _branch(docs: DataFrame, nodes: DataFrame, trees: int, branches: int, words: int, seed: int) -> DataFrame:
+    """Each set of a large node goes on in all branches, each with tokens of its own.
 
     A pair at the threshold meets again in a few branches of each tree, a pair
     far below it hardly ever, so large nodes fall apart.
     """
-    def branch(path: np.ndarray) -> Column:
-        # The trees take their tokens from different places of the list.
-        chosen = [F.element_at("tokens", (F.col("tree") * 7 + int(i)) % F.size("tokens") + 1) for i in path]
-        return F.xxhash64("node", F.lit(str(path)), *chosen)
+    listed = cut_lineage(nodes.select("own.id").distinct())
+    tokens = cut_lineage(_tokens(
+        _listed(docs, listed).join(listed, "id", "left_semi"), words, STEPS * branches * trees, seed))
+
+    def branch(i: Column) -> Column:
+        first = (F.col("tree") * branches + i) * STEPS + 1
+        return F.xxhash64("node", i, F.slice("tokens", first, F.lit(STEPS)))
 
     return (
         nodes.withColumn("id", F.col("own.id")).join(tokens, "id")
-        .select("own", "tree", F.explode(F.array(*map(branch, paths))).alias("node"))
+        .select("own", "tree", F.explode(F.transform(F.sequence(F.lit(0), F.lit(branches - 1)), branch)).alias("node"))
     )
 
 
@@ -240,10 +259,9 @@ def _listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def _sketches(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
-    """Per row: id, number of shingles, a 128-bit key of the set, its minwise tokens and their bits."""
+def _minwise(hashes: int, seed: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the smallest value of a set under each of so many hash functions."""
     rng = np.random.default_rng(seed)
-    hashes = max(tokens, COMPARED)
     flips = rng.integers(0, 2**32, (hashes, 1), np.uint32)
     factors = rng.integers(0, 2**32, (hashes, 1), np.uint32) | np.uint32(1)
 
@@ -256,6 +274,27 @@ def _sketches(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
             np.minimum(out, part.min(axis=1), out=out)
         return out
 
+    return sketch
+
+
+def _tokens(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
+    """Per row: id and so many minwise tokens."""
+    sketch = _minwise(tokens, seed)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "tokens": [
+                sketch(shingle_hashes(ascii_words(t), words, known)).view(np.int32) for t in batch["text"]]})
+
+    return docs.mapInPandas(run, f"id {docs.schema['id'].dataType.simpleString()}, tokens array<int>")
+
+
+def _sketches(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
+    """Per row: id, number of shingles, a 128-bit key of the set, its minwise tokens and their bits."""
+    hashes = max(tokens, COMPARED)
+    sketch = _minwise(hashes, seed)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:

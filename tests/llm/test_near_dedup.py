@@ -14,12 +14,12 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def expected(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+def expected(texts: list[str | None], percent: int = 75) -> dict[int, tuple[int, int]]:
     sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
@@ -55,6 +55,25 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, small):
     assert len(rows) == len(texts) and all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_branching_keeps_the_recall(spark):
+    """Copies of one template, where only the two halves of each pair are just similar enough."""
+    rng = random.Random(7)
+
+    def words(n: int) -> list[str]:  # invented words
+        return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    template, texts = words(66), []
+    for _ in range(40):
+        shared = template + words(14)
+        texts += [" ".join(shared + words(24)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_duplicates(docs, percent=60, recall=0.99, small=0).collect()
+    want = expected(texts, 60)
+    assert sum(i != g for i, (_, g) in want.items()) == 40
+    # One pair in a hundred may be missed.
+    assert sum(r.component_id != want[r.doc_id][1] for r in rows) <= 1
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (5, "A b c")], "doc_id long, text string")
     rows = near_duplicates(docs).collect()
