@@ -2,13 +2,14 @@
 
 Every stage takes what the one before it kept, written as Parquet and read
 again, so a lost executor never repeats more than one stage.  All stages but
-the last return the columns of ``documents``.  Documents that share an id share
-its verdict; documents without an id can't be looked up again and stay.
+the last return the columns of ``documents`` and a key of each row, by which
+rows are dropped: ids can be null or repeat.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aspectra.llm.decontamination import benchmark_hits
 from aspectra.llm.exact_dedup import exact_duplicates
@@ -16,32 +17,54 @@ from aspectra.llm.near_dedup import near_duplicates
 from aspectra.llm.packing import pack_sequences
 from aspectra.llm.queries import table, tokenizer
 from aspectra.llm.toxicity import toxicity, train_toxicity
-from aspectra.session import fresh_dir
+from aspectra.session import cut_lineage, fresh_dir
+
+
+#: The column with the key of each row.
+ROW = "document_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with stored row keys, which don't change when rows are read again."""
+    return docs if ROW in docs.columns else cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.select(ROW), ROW, "left_anti").select(docs.columns)
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each ``group``; a row without one only if no other has one."""
+    rows = cut_lineage(groups.join(docs.select(ROW, "doc_id"), ROW))
+    first = rows.groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
+    return without(docs, rows.join(first.select(f"first.{ROW}"), ROW, "left_anti"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity below one half."""
     model = train_toxicity(docs, table(spark, sf_dir, "labels"))
-    return docs.where(toxicity(docs["text"], docs, model) < 0.5)
+    kept = docs.where(toxicity(docs["text"], docs, model) < 0.5)
+    # The keys are stored with the stage's result.
+    return kept if ROW in docs.columns else kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each text."""
-    return without(docs, exact_duplicates(docs).where("NOT kept"))
+    docs = numbered(docs)
+    return one_of_each(docs, exact_duplicates(docs, id_col=ROW).select(ROW, F.col("keep_id").alias("group")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar ones."""
-    return without(docs, near_duplicates(docs).where("NOT kept"))
+    docs = numbered(docs)
+    return one_of_each(docs, near_duplicates(docs, id_col=ROW).select(ROW, F.col("component_id").alias("group")))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return without(docs, benchmark_hits(docs, table(spark, sf_dir, "benchmark")).where("contaminated"))
+    docs = numbered(docs)
+    return without(docs, benchmark_hits(docs, table(spark, sf_dir, "benchmark"), id_col=ROW).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
