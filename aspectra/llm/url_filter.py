@@ -1,9 +1,10 @@
 """Judging pages by their url: site rules first, then a weighted vocabulary.
 
 An Aho-Corasick automaton finds all terms of the vocabulary in one pass over a
-url.  A find counts if no letter or digit touches it.  One strict term, or
-several distinct soft ones, block a page; a rule for the page's site overrides
-that.
+text.  A find counts if no letter or digit touches it.  One strict term
+anywhere in the url, or several distinct soft ones before its query, block a
+page; a rule for the page's site overrides that.  Soft terms in a query are
+mostly names of tracking parameters.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,6 +30,7 @@ SOFT = ("ad", "ads", "affiliate", "bet", "bets", "betting", "bonus", "cheap", "c
 SOFT_LIMIT = 2
 
 URL = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
+QUERY = re.compile("[?#]")
 LOWER = {c: c + 32 for c in range(65, 91)}
 
 
@@ -40,10 +43,12 @@ def url_verdicts(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), *,
     ``rules`` are pairs of a verdict and ``host/path``.  A rule fits its host
     and all subdomains if the page's path starts with the rule's; the longest
     that fits decides, and blocks if two are equally long.  ``terms`` are the
-    distinct terms found in host and path.  Urls that are null or have no
-    ``://`` have neither host nor path and are allowed.
+    distinct strict terms of the whole url, percent-encoded or not, and the
+    soft ones of host and path.  Urls without ``://`` have neither host nor
+    path; their soft terms count up to the query.  Null urls are allowed.
     """
-    weights = {t.lower(): 1 for t in soft} | {t.lower(): soft_limit for t in strict}
+    strict = {t.lower() for t in strict}
+    weights = {t.lower(): 1 for t in soft} | {t: soft_limit for t in strict}
     by_host = defaultdict(list)
     for verdict, rule in rules:
         host, slash, path = rule.partition("/")
@@ -54,12 +59,15 @@ def url_verdicts(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), *,
         for batch in batches:
             rows = []
             for url in batch["url"]:
-                found = URL.search(url or "")
+                url = url or ""
+                found = URL.search(url)
                 host, path = (found[1].translate(LOWER), found[2]) if found else ("", "")
                 labels = host.split(".")
                 fits = [r for i in range(len(labels)) for r in by_host.get(".".join(labels[i:]), ())
                         if path.startswith(r[2])]
-                terms = _terms(matcher, host + path.translate(LOWER))
+                plain = host + path if found else QUERY.split(url, maxsplit=1)[0]
+                anywhere = strict.intersection(_terms(matcher, unquote(url).translate(LOWER)))
+                terms = sorted(anywhere.union(_terms(matcher, plain.translate(LOWER))))
                 own = "block" if sum(weights[t] for t in terms) >= soft_limit else "allow"
                 _, _, _, rule, verdict = max(fits, default=(0, 0, "", None, own))
                 rows.append((host, path, rule, verdict, terms))
@@ -83,11 +91,11 @@ def _automaton(terms: Iterable[str]):
     return out
 
 
-def _terms(matcher, text: str) -> list[str]:
+def _terms(matcher, text: str) -> set[str]:
     """The distinct terms in ``text`` that no letter or digit touches."""
     found = set()
     for end, term in matcher.iter(text) if len(matcher) else ():
         start = end - len(term) + 1
         if not text[end + 1:end + 2].isalnum() and not (start and text[start - 1].isalnum()):
             found.add(term)
-    return sorted(found)
+    return found

@@ -58,6 +58,16 @@ def test_url_verdicts(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("b.com", "/de/1", "com/de/", "block")]
 
 
+def test_url_terms_outside_host_and_path(spark):
+    urls = {"http://a.net/search?q=porn": ["porn"], "http://a.net/#Casino": ["casino"], "casino-x.com/poker": ["casino", "poker"],
+            "http://a.net/s?q=free%20porn": ["porn"], "free.net/bets?ads": ["bets", "free"],
+            "http://a.net/?free=1&track=ads": [], "http://a.net/free?porno1": ["free"]}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = sorted(url_verdicts(pages).collect(), key=lambda r: r.page_id)
+    assert [r.terms for r in rows] == list(urls.values())
+    assert [r.verdict for r in rows] == ["block"] * 5 + ["allow"] * 2
+
+
 TEXTS = ["Hello  world\n", "hello world", "", None, "a<|endoftext|> b", "naïve 日本 123!", "word " * 3000]
 
 
