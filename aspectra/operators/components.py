@@ -6,7 +6,7 @@ or the label of its own label (a jump that halves long chains), until a round
 changes nothing.  Labels and links stay distributed; only the question
 "did anything change?" reaches the driver.
 
-Both sides of every join come from a checkpoint, so each has a shuffle of its
+Both sides of every join come from stored tables, so each has a shuffle of its
 own and adaptive execution can split the links of a hot id.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aspectra.session import cut_lineage
+from aspectra.session import cut_lineage, discard
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     found = links.where("a <> b").select("a", "b")
     links = cut_lineage(found.union(found.select("b", "a")).distinct())
-    labels = cut_lineage(
+    last = labels = cut_lineage(
         links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("nearest"))
         .select("id", F.least("id", "nearest").alias("component"))
     )
@@ -42,6 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select("id", F.least("component", "jump", "offer").alias("component"),
                     (F.least("jump", "offer") < F.col("component")).alias("moved"))
         )
-        labels = stepped.select("id", "component")
-        if stepped.where("moved").isEmpty():
+        done = stepped.where("moved").isEmpty()
+        discard(last)
+        last, labels = stepped, stepped.select("id", "component")
+        if done:
+            discard(links)
             return labels

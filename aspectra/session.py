@@ -10,6 +10,7 @@ only one machine can see.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,18 +33,34 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/aspectra/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
+#: Where :func:`cut_lineage` stored the tables that are still in use.
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and drop its lineage.
+    """Store ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Used for small intermediate results (band totals) that several outputs
-    are written from, so the expensive plan runs once and a lost executor
-    does not force it to run again.
+    The plan runs once, and a lost executor doesn't force it to run again.
+    Spark plans what follows from the table's true size: a checkpointed
+    DataFrame would keep the estimate of its old plan, which every join
+    multiplies, so that loops end with numbers of thousands of digits.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = fresh_dir(df.sparkSession, "step")
+    df.write.option("compression", "zstd").parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _stored[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`cut_lineage` returned and that nothing will read again.
+
+    That includes unfinished plans: only discard what everything built from it
+    has itself been stored or written.
+    """
+    for table in tables:
+        folder = _stored.pop(table, None)
+        if folder is not None:
+            context = table.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
