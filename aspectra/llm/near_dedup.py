@@ -36,9 +36,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aspectra.llm.rows import map_rows
 from aspectra.llm.shingles import WordHashes, ascii_words, shingle_hashes
 from aspectra.operators.components import connected_components
-from aspectra.session import cut_lineage
+from aspectra.session import cut_lineage, discard
 
 #: A first node takes so many tokens.
 FIRST_STEPS = 2
@@ -69,22 +70,27 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     ``component_id`` is the smallest id that links lead to, the row's own
     included; ``kept`` says whether it is the row's own.  Null texts and texts
     without words have no shingles and are linked with nothing.  Rows without
-    an id take part in no group and are kept.  Rows that repeat an id get the
-    same verdict.  An empty table gives no rows.  Nodes that need more than
+    an id take part in no group and are kept.  Rows that repeat an id are
+    grouped by their texts.  An empty table gives no rows.  Nodes that need more than
     ``small`` * ``small`` comparisons branch.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     trees, branches = _shape(percent, recall)
     sketches = cut_lineage(_sketches(docs, words, FIRST_STEPS * trees, seed))
 
-    # Equal sets are one: the smallest id stands for them.
+    # Equal sets are one, with a number of its own; the smallest id leads to its text.
     sets = cut_lineage(
         sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_key")
-        .agg(F.min(F.struct("id", "n_shingles", *BITS, "tokens")).alias("one")).select("set_key", "one.*"))
-    groups = connected_components(_links(docs, sets, trees, branches, percent, words, small, seed))
-    classes = cut_lineage(
-        sets.select("set_key", "id").join(groups, "id", "left")
-        .select("set_key", F.coalesce("component", "id").alias("component_id")))
+        .agg(F.min(F.struct("id", "n_shingles", *BITS, "tokens")).alias("one"))
+        .select(F.monotonically_increasing_id().alias("set"), "set_key", "one.*"))
+    groups = connected_components(
+        _links(_SetTexts(docs, sets, words), sets, trees, branches, percent, small, seed))
+    grouped = cut_lineage(
+        sets.select("set", "set_key", "id").join(groups.withColumnRenamed("id", "set"), "set", "left")
+        .select("set_key", "id", F.coalesce("component", "set").alias("component")))
+    first = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    classes = cut_lineage(grouped.join(first, "component").select("set_key", "component_id"))
+    discard(sets, grouped)
     component = F.coalesce("component_id", "id")
     return sketches.select("id", "n_shingles", "set_key").join(classes, "set_key", "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
@@ -104,34 +110,38 @@ def _shape(percent: int, recall: float) -> tuple[int, int]:
     return math.ceil(math.log(1 - recall) / math.log(1 - compared)), branches
 
 
-def _links(docs: DataFrame, sets: DataFrame, trees: int, branches: int, percent: int, words: int,
+def _links(texts: _SetTexts, sets: DataFrame, trees: int, branches: int, percent: int,
            small: int, seed: int) -> DataFrame:
     """Pairs ``a``, ``b`` of similar sets that connect all similar sets."""
-    found = tested = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    found = tested = sets.select(F.col("set").alias("a"), F.col("set").alias("b")).limit(0)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         nonlocal tested
         new = cut_lineage(pairs.distinct().join(tested, ["a", "b"], "left_anti"))
         tested = tested.union(new)
-        return cut_lineage(_confirmed(docs, new, percent, words))
+        return _confirmed(texts, new, percent)
 
-    own = F.struct("id", "n_shingles", *BITS).alias("own")
+    own = F.struct("set", "n_shingles", *BITS).alias("own")
     steps = [[F.element_at("tokens", FIRST_STEPS * tree + i + 1) for i in range(FIRST_STEPS)]
              for tree in range(trees)]
     nodes = sets.select(own, F.explode(F.array(*[
         F.struct(F.lit(tree).alias("tree"), F.xxhash64(F.lit(tree), *path).alias("node"))
         for tree, path in enumerate(steps)])).alias("at")).select("own", "at.*")
     for level in range(1, LEVELS + 1):
-        nodes = _led(nodes)
-        led = nodes.where(F.col("own.id") != F.col("leader.id")).where(_alike("own", "leader", percent))
-        found = found.union(confirm(led.select(*_pair("own.id", "leader.id"))))
-        nodes = _undecided(nodes.drop("leader"), connected_components(found))
+        shared = _led(nodes)
+        led = shared.where(F.col("own.set") != F.col("leader.set")).where(_alike("own", "leader", percent))
+        found = found.union(confirm(led.select(*_pair("own.set", "leader.set"))))
+        undecided = _undecided(shared.drop("leader"), connected_components(found))
+        discard(nodes, shared)
         little = F.col("size") * (F.col("size") - F.col("most")) <= small * small
-        compared = nodes if level == LEVELS else nodes.where(little)
-        found = found.union(confirm(_across_groups(docs, compared, percent, words)))
-        if level == LEVELS or nodes.where(~little).isEmpty():
+        compared = undecided if level == LEVELS else undecided.where(little)
+        candidates = _across_groups(texts, compared, percent)
+        found = found.union(confirm(candidates))
+        discard(candidates)
+        if level == LEVELS or undecided.where(~little).isEmpty():
             return found
-        nodes = _branch(docs, nodes.where(~little), trees, branches, words, seed + level)
+        nodes = _branch(texts, undecided.where(~little), trees, branches, seed + level)
+        discard(undecided)
 
 
 def _pair(x: str, y: str) -> list[Column]:
@@ -167,12 +177,14 @@ def _share_samples(x: str, sample_x: str, y: str, sample_y: str, percent: int) -
 
 def _led(nodes: DataFrame) -> DataFrame:
     """The nodes of two sets or more, with one of the sets as ``leader``."""
-    leaders = nodes.groupBy("node").agg(
+    leaders = cut_lineage(nodes.groupBy("node").agg(
         F.count(F.lit(1)).alias("size"),
-        F.min(F.struct(F.xxhash64("own.id", "node").alias("rank"), "own")).alias("first"),
-    ).where("size > 1").select("node", F.col("first.own").alias("leader"))
+        F.min(F.struct(F.xxhash64("own.set", "node").alias("rank"), "own")).alias("first"),
+    ).where("size > 1").select("node", F.col("first.own").alias("leader")))
     # Both sides are shuffled on their own, so that large nodes can be split.
-    return cut_lineage(nodes.join(cut_lineage(leaders), "node"))
+    led = cut_lineage(nodes.join(leaders, "node"))
+    discard(leaders)
+    return led
 
 
 def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -181,61 +193,105 @@ def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     Adds each set's ``component``, the ``size`` of the node, and the ``main``
     group that has the ``most`` of its sets.
     """
-    nodes = cut_lineage(
-        nodes.withColumn("id", F.col("own.id")).join(groups, "id", "left")
+    placed = cut_lineage(
+        nodes.withColumn("id", F.col("own.set")).join(groups, "id", "left")
         .withColumn("component", F.coalesce("component", "id")).drop("id"))
-    split = nodes.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(
+    split = cut_lineage(placed.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(
         F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("top"),
-    ).where("size > top.n").select("node", "size", F.col("top.n").alias("most"), F.col("top.component").alias("main"))
-    return cut_lineage(nodes.join(cut_lineage(split), "node"))
+    ).where("size > top.n").select("node", "size", F.col("top.n").alias("most"), F.col("top.component").alias("main")))
+    undecided = cut_lineage(placed.join(split, "node"))
+    discard(placed, split)
+    return undecided
 
 
-def _across_groups(docs: DataFrame, nodes: DataFrame, percent: int, words: int) -> DataFrame:
+def _across_groups(texts: _SetTexts, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a node but no group and look alike."""
-    listed = cut_lineage(nodes.select("own.id").distinct())
-    samples = cut_lineage(_shingle_sets(_listed(docs, listed).join(listed, "id", "left_semi"), words, SAMPLE))
-    samples = samples.groupBy("id").agg(F.first("shingles").alias("sample"))  # ids can repeat
-    nodes = cut_lineage(nodes.withColumn("id", F.col("own.id")).join(samples, "id").drop("id"))
-    few = nodes.where(F.col("component") != F.col("main")).select(
+    samples = texts.shingles(nodes.select("own.set"), SAMPLE)
+    sampled = cut_lineage(nodes.withColumn("set", F.col("own.set"))
+                          .join(samples.withColumnRenamed("shingles", "sample"), "set").drop("set"))
+    few = sampled.where(F.col("component") != F.col("main")).select(
         "node", F.col("own").alias("other"), F.col("component").alias("group"), F.col("sample").alias("other_sample"))
     once = (F.col("component") == F.col("main")) | (F.col("group") < F.col("component"))
-    return few.join(nodes, "node").where(
+    pairs = cut_lineage(few.join(sampled, "node").where(
         (F.col("group") != F.col("component")) & once & _alike("own", "other", percent)
         & _share_samples("own", "sample", "other", "other_sample", percent)
-    ).select(*_pair("own.id", "other.id"))
+    ).select(*_pair("own.set", "other.set")))
+    discard(samples, sampled)
+    return pairs
 
 
-def _branch(docs: DataFrame, nodes: DataFrame, trees: int, branches: int, words: int, seed: int) -> DataFrame:
+def _branch(texts: _SetTexts, nodes: DataFrame, trees: int, branches: int, seed: int) -> DataFrame:
     """Each set of a large node goes on in all branches, each with tokens of its own.
 
     A pair at the threshold meets again in a few branches of each tree, a pair
     far below it hardly ever, so large nodes fall apart.
     """
-    listed = cut_lineage(nodes.select("own.id").distinct())
-    tokens = cut_lineage(_tokens(
-        _listed(docs, listed).join(listed, "id", "left_semi"), words, STEPS * branches * trees, seed))
+    tokens = texts.tokens(nodes.select("own.set"), STEPS * branches * trees, seed)
 
     def branch(i: Column) -> Column:
         first = (F.col("tree") * branches + i) * STEPS + 1
         return F.xxhash64("node", i, F.slice("tokens", first, F.lit(STEPS)))
 
-    return (
-        nodes.withColumn("id", F.col("own.id")).join(tokens, "id")
+    branched = cut_lineage(
+        nodes.withColumn("set", F.col("own.set")).join(tokens, "set")
         .select("own", "tree", F.explode(F.transform(F.sequence(F.lit(0), F.lit(branches - 1)), branch)).alias("node"))
     )
+    discard(tokens)
+    return branched
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
+def _confirmed(texts: _SetTexts, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar by their full sets of shingles."""
-    listed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(_shingle_sets(_listed(docs, listed).join(listed, "id", "left_semi"), words))
+    sets = texts.shingles(pairs.select(F.col("a").alias("set")).union(pairs.select("b")))
     joined = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("s_b")), "b")
+        pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("s_a")), "a")
+        .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("s_b")), "b")
         .withColumn("common", F.size(F.array_intersect("s_a", "s_b")))
     )
     union = F.size("s_a") + F.size("s_b") - F.col("common")
-    return joined.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
+    confirmed = cut_lineage(joined.where(100 * F.col("common") >= percent * union).select("a", "b"))
+    discard(sets)
+    return confirmed
+
+
+class _SetTexts:
+    """Finds the texts of sets again and computes from them what a step needs."""
+
+    def __init__(self, docs: DataFrame, sets: DataFrame, words: int):
+        self.docs, self.sets, self.words = docs, sets.select("set", "set_key", "id"), words
+
+    def shingles(self, wanted: DataFrame, most: int | None = None) -> DataFrame:
+        """Columns ``set`` and ``shingles``: all shingle hashes, or so many of the smallest."""
+        return self._each(wanted, "shingles array<long>", lambda s: s[:most].view(np.int64))
+
+    def tokens(self, wanted: DataFrame, n: int, seed: int) -> DataFrame:
+        """Columns ``set`` and ``tokens``: so many minwise tokens."""
+        sketch = _minwise(n, seed)
+        return self._each(wanted, "tokens array<int>", lambda s: sketch(s).view(np.int32))
+
+    def _each(self, wanted: DataFrame, column: str, value: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        words, name = self.words, column.split()[0]
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            known = WordHashes()
+            for batch in batches:
+                rows = []
+                for number, key, text in zip(batch["set"], batch["set_key"], batch["text"]):
+                    found = shingle_hashes(ascii_words(text), words, known)
+                    if _set_key(found) == bytes(key):  # an id can have other texts, too
+                        rows.append((number, value(found)))
+                yield pd.DataFrame(rows, columns=["set", name])
+
+        listed = cut_lineage(self.sets.join(wanted.distinct(), "set", "left_semi"))
+        texts = _listed(self.docs, listed.select("id")).join(listed, "id").select("set", "set_key", "text")
+        # Rows can repeat.
+        each = cut_lineage(texts.mapInPandas(run, f"set long, {column}").groupBy("set").agg(F.first(name).alias(name)))
+        discard(listed)
+        return each
+
+
+def _set_key(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
 def _listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -277,19 +333,6 @@ def _minwise(hashes: int, seed: int) -> Callable[[np.ndarray], np.ndarray]:
     return sketch
 
 
-def _tokens(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
-    """Per row: id and so many minwise tokens."""
-    sketch = _minwise(tokens, seed)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "tokens": [
-                sketch(shingle_hashes(ascii_words(t), words, known)).view(np.int32) for t in batch["text"]]})
-
-    return docs.mapInPandas(run, f"id {docs.schema['id'].dataType.simpleString()}, tokens array<int>")
-
-
 def _sketches(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
     """Per row: id, number of shingles, a 128-bit key of the set, its minwise tokens and their bits."""
     hashes = max(tokens, COMPARED)
@@ -305,22 +348,10 @@ def _sketches(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
             packed = np.packbits(bits, axis=1).view(np.int64)
             yield pd.DataFrame({
                 "id": batch["id"], "n_shingles": [len(s) for s in found],
-                "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found],
+                "set_key": [_set_key(s) for s in found],
                 **{name: packed[:, i] for i, name in enumerate(BITS)},
                 "tokens": list(least[:, :tokens].view(np.int32)),
             })
 
-    kind = docs.schema["id"].dataType.simpleString()
     words_of_bits = ", ".join(f"{name} long" for name in BITS)
-    return docs.mapInPandas(run, f"id {kind}, n_shingles long, set_key binary, {words_of_bits}, tokens array<int>")
-
-
-def _shingle_sets(docs: DataFrame, words: int, most: int | None = None) -> DataFrame:
-    """Per row: id and all shingle hashes, or at most so many of the smallest."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "shingles": [
-                shingle_hashes(ascii_words(t), words, hashes)[:most].view(np.int64) for t in batch["text"]]})
-
-    return docs.mapInPandas(run, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<long>")
+    return map_rows(docs, run, f"n_shingles long, set_key binary, {words_of_bits}, tokens array<int>")
