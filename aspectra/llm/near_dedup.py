@@ -21,7 +21,7 @@ form one group.  The join finds the links like this:
 
 A comparison looks at one bit of each token, which tells most sets apart
 within the join.  Sets of one node can all be a little less similar than
-links need, so step 4 also compares samples of their shingles there, before
+links need, so step 4 also compares parities of their shingles there, before
 any pair leaves the join.  Links are then confirmed on the full sets.
 """
 
@@ -54,9 +54,11 @@ LEVELS = 3
 #: Sets are compared by one bit of each of so many tokens, kept in 64-bit words.
 COMPARED = 256
 BITS = [f"bits_{i}" for i in range(COMPARED // 64)]
-#: Sets that share a node are compared by their so many smallest shingles,
-#: which are all shingles of most documents.
-SAMPLE = 1024
+#: Sets that share a node are also compared by the parity of their shingles in
+#: so many places.  A shingle that only one of them has changes one place, so
+#: two sets differ in at least as many shingles as places.
+PLACES = 2048
+PARITY = [f"parity_{i}" for i in range(PLACES // 64)]
 #: Bits of the filter that picks listed documents before their text is moved:
 #: 512 rows of 4 KB, whatever the size of the corpus.
 FILTER_BITS = 512 * 32768
@@ -81,7 +83,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     # Equal sets are one, with a number of its own; the smallest id leads to its text.
     sets = cut_lineage(
         sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_key")
-        .agg(F.min(F.struct("id", "n_shingles", *BITS, "tokens")).alias("one"))
+        .agg(F.min(F.struct("id", "n_shingles", *BITS, *PARITY, "tokens")).alias("one"))
         .select(F.monotonically_increasing_id().alias("set"), "set_key", "one.*"))
     groups = connected_components(
         _links(_SetTexts(docs, sets, words), sets, trees, branches, percent, small, seed))
@@ -135,7 +137,7 @@ def _links(texts: _SetTexts, sets: DataFrame, trees: int, branches: int, percent
         discard(nodes, shared)
         little = F.col("size") * (F.col("size") - F.col("most")) <= small * small
         compared = undecided if level == LEVELS else undecided.where(little)
-        candidates = _across_groups(texts, compared, percent)
+        candidates = _across_groups(sets, compared, percent)
         found = found.union(confirm(candidates))
         discard(candidates)
         if level == LEVELS or undecided.where(~little).isEmpty():
@@ -162,17 +164,14 @@ def _alike(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ <= most)
 
 
-def _share_samples(x: str, sample_x: str, y: str, sample_y: str, percent: int) -> Column:
-    """Whether the smallest shingles of two sets have as much in common as similar sets have.
+def _few_differ(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can be similar by the places where their parities differ.
 
-    This is exact for sets that are sampled whole.  Of larger ones, five
-    standard deviations are allowed for, each at most half the root of ``SAMPLE``.
+    Similar sets differ in at most (100 - percent) / (100 + percent) of their
+    shingles, counted in both, so this loses no similar pair.
     """
-    n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    common = F.size(F.array_intersect(sample_x, sample_y))
-    largest = F.greatest(n, m)
-    part = (100 + percent) * (common + 2.5 * math.sqrt(SAMPLE)) * largest >= percent * (n + m) * SAMPLE
-    return F.when(largest <= SAMPLE, (100 + percent) * common >= percent * (n + m)).otherwise(part)
+    differ = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
 
 
 def _led(nodes: DataFrame) -> DataFrame:
@@ -204,19 +203,20 @@ def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return undecided
 
 
-def _across_groups(texts: _SetTexts, nodes: DataFrame, percent: int) -> DataFrame:
+def _across_groups(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a node but no group and look alike."""
-    samples = texts.shingles(nodes.select("own.set"), SAMPLE)
-    sampled = cut_lineage(nodes.withColumn("set", F.col("own.set"))
-                          .join(samples.withColumnRenamed("shingles", "sample"), "set").drop("set"))
-    few = sampled.where(F.col("component") != F.col("main")).select(
-        "node", F.col("own").alias("other"), F.col("component").alias("group"), F.col("sample").alias("other_sample"))
+    full = F.struct("set", "n_shingles", *BITS, *PARITY).alias("own")
+    nodes = cut_lineage(nodes.select("node", "component", "main", "own.set").join(sets, "set")
+                        .select("node", "component", "main", full))
+    few = nodes.where(F.col("component") != F.col("main")).select(
+        "node", F.col("own").alias("other"), F.col("component").alias("group"))
     once = (F.col("component") == F.col("main")) | (F.col("group") < F.col("component"))
-    pairs = cut_lineage(few.join(sampled, "node").where(
+    # A set is in many nodes, which files store well but memory doesn't: no broadcast.
+    pairs = cut_lineage(few.hint("merge").join(nodes, "node").where(
         (F.col("group") != F.col("component")) & once & _alike("own", "other", percent)
-        & _share_samples("own", "sample", "other", "other_sample", percent)
+        & _few_differ("own", "other", percent)
     ).select(*_pair("own.set", "other.set")))
-    discard(samples, sampled)
+    discard(nodes)
     return pairs
 
 
@@ -260,9 +260,9 @@ class _SetTexts:
     def __init__(self, docs: DataFrame, sets: DataFrame, words: int):
         self.docs, self.sets, self.words = docs, sets.select("set", "set_key", "id"), words
 
-    def shingles(self, wanted: DataFrame, most: int | None = None) -> DataFrame:
-        """Columns ``set`` and ``shingles``: all shingle hashes, or so many of the smallest."""
-        return self._each(wanted, "shingles array<long>", lambda s: s[:most].view(np.int64))
+    def shingles(self, wanted: DataFrame) -> DataFrame:
+        """Columns ``set`` and ``shingles``: the hashes of all shingles."""
+        return self._each(wanted, "shingles array<long>", lambda s: s.view(np.int64))
 
     def tokens(self, wanted: DataFrame, n: int, seed: int) -> DataFrame:
         """Columns ``set`` and ``tokens``: so many minwise tokens."""
@@ -290,6 +290,12 @@ class _SetTexts:
         return each
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an even or odd number of shingles falls on each place, in 64-bit words."""
+    places = np.bincount((shingles & np.uint64(PLACES - 1)).astype(np.int64), minlength=PLACES)
+    return np.packbits((places & 1).astype(np.uint8)).view(np.int64)
+
+
 def _set_key(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
@@ -346,12 +352,14 @@ def _sketches(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
             # The lowest bits of a token hardly depend on the hash function.
             bits = (least[:, :COMPARED] >> np.uint32(8) & np.uint32(1)).astype(np.uint8)
             packed = np.packbits(bits, axis=1).view(np.int64)
+            parity = np.array([_parity(s) for s in found], np.int64).reshape(-1, len(PARITY))
             yield pd.DataFrame({
                 "id": batch["id"], "n_shingles": [len(s) for s in found],
                 "set_key": [_set_key(s) for s in found],
                 **{name: packed[:, i] for i, name in enumerate(BITS)},
+                **{name: parity[:, i] for i, name in enumerate(PARITY)},
                 "tokens": list(least[:, :tokens].view(np.int32)),
             })
 
-    words_of_bits = ", ".join(f"{name} long" for name in BITS)
+    words_of_bits = ", ".join(f"{name} long" for name in BITS + PARITY)
     return map_rows(docs, run, f"n_shingles long, set_key binary, {words_of_bits}, tokens array<int>")
