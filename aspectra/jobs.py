@@ -342,7 +342,7 @@ def reviews_without_aspect(spark: SparkSession, root: str) -> DataFrame:
 def aspect_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Per band: pairs of leaves mentioned together, and in how many reviews."""
     wh = Warehouse(spark, root)
-    return an.aspect_cooccurrence(_scored(wh, keep=("band",)), wh.taxonomy)
+    return an.aspect_cooccurrence(wh.reviews(), wh.index(), wh.taxonomy)
 
 
 def focus_by_score(spark: SparkSession, root: str) -> DataFrame:

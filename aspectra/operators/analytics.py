@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectra.functions.parsing import BANDS, code_points, landing_day, review_day, score_band
-from aspectra.operators.matching import LexiconIndex, count_terms
+from aspectra.operators.key_filter import probably_listed
+from aspectra.operators.matching import LexiconIndex, count_leaf_pairs, count_terms
 from aspectra.operators.reviews import classify_lines
 from aspectra.operators.totals import MENTIONED, bands_frame, grouped_aspect_totals, slot_sums, unpivot_slots
+from aspectra.session import cut_lineage
 from aspectra.sources.taxonomy import Taxonomy
 
 # CJK Unified Ideographs: the code point range of a Chinese "word" character.
@@ -197,23 +199,10 @@ def reviews_without_aspect(scored: DataFrame) -> DataFrame:
     return filled.withColumn("share", share)
 
 
-def aspect_cooccurrence(scored: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Per band and unordered pair of distinct leaves: reviews hitting both.
-
-    Pairs are formed inside one review from its hit leaves (at most
-    leaves*(leaves-1)/2 per review), never between reviews.
-    """
-    leaf_idx = F.lit([a.idx for a in taxonomy.leaves])
-    hit = F.filter(leaf_idx, lambda j: F.get(F.col("hits"), j) > 0)
-    pairs = F.flatten(
-        F.transform(hit, lambda a: F.transform(F.filter(hit, lambda b: b > a),
-                                               lambda b: F.struct(a.alias("a"), b.alias("b"))))
-    )
-    counted = (
-        scored.select("band", F.explode(pairs).alias("p"))
-        .groupBy("band", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("reviews"))
-    )
+def aspect_cooccurrence(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxonomy, *,
+                        method: str = "auto") -> DataFrame:
+    """Per band and unordered pair of distinct leaves: reviews hitting both."""
+    counted = count_leaf_pairs(reviews, index, taxonomy, ("band",), method=method)
     keys = F.create_map(*[x for a in taxonomy.aspects for x in (F.lit(a.idx), F.lit(a.key))])
     return counted.select(
         "band",
@@ -344,9 +333,17 @@ def file_ingest_summary(lines: DataFrame, min_late_days: int = 2) -> DataFrame:
 
 
 def duplicate_review_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty line values held by two or more lines, with where they first occur."""
+    """Non-empty line values held by two or more lines, with where they first occur.
+
+    First only hashes of the values are counted.  The text of a line moves only
+    if its hash repeats (or, rarely, looks in the key filter as if it did).
+    """
+    filled = lines.where(F.col("value") != F.lit(""))
+    repeated = cut_lineage(
+        filled.groupBy(F.xxhash64("value").alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("hash"))
     grouped = (
-        lines.where(F.col("value") != F.lit(""))
+        probably_listed(filled, F.xxhash64("value"), repeated, "hash")
         .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),

@@ -210,9 +210,12 @@ def _build_matcher(terms, few_terms):
 
 
 def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_entries,
-                      normalize, presum=False, few_terms=FEW_TERMS):
+                      normalize, reduce=None, few_terms=FEW_TERMS):
     """The mapInPandas function: build the matcher once per task, stream batches.
 
+    ``reduce`` turns the keys and vectors of a batch into the rows to return
+    instead of one row per review.
+
     ``shipped`` is a broadcast variable holding (terms, leaf slot per entry),
     so the lexicon travels to each executor once, not with every task.
     """
@@ -241,8 +244,8 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
                 if flat:
                     np.add.at(counts, (np.asarray(rows), slot_of[np.asarray(flat)]), 1)
                 vectors = counts @ roll
-                if presum:
-                    yield _batch_sums(pdf[list(keep)], vectors, width)
+                if reduce is not None:
+                    yield reduce(pdf[list(keep)], vectors)
                     continue
                 out["hits"] = [
                     None if ids is None else vectors[r] for r, ids in enumerate(found_ids)
@@ -278,11 +281,11 @@ def _pair_counter(shipped, text_col, by, few_terms=FEW_TERMS):
     return run
 
 
-def _batch_sums(keys, vectors, width: int):
+def _batch_sums(keys, vectors):
     """Per distinct key row of one batch: the review count and the summed slots."""
     import pandas as pd
 
-    sums = pd.DataFrame(vectors, columns=[f"h{i}" for i in range(width)], index=keys.index)
+    sums = pd.DataFrame(vectors, columns=[f"h{i}" for i in range(vectors.shape[1])], index=keys.index)
     sums.insert(0, "reviews", 1)
     table = pd.concat([keys, sums], axis=1)
     return table.groupby(list(keys.columns), dropna=False, sort=False, as_index=False).sum()
@@ -418,13 +421,70 @@ def score_and_sum(
     for i in range(taxonomy.width):
         schema = schema.add(f"h{i}", T.LongType())
     fn = _automaton_scorer(shipped, taxonomy.rollup_matrix(), taxonomy.width, text, by,
-                           True, False, normalize, presum=True)
+                           True, False, normalize, reduce=_batch_sums)
     partials = reviews.select(*by, text).mapInPandas(fn, schema)
     sums = [F.sum("reviews").alias("reviews")]
     sums += [F.sum(f"h{i}").alias(f"h{i}") for i in range(taxonomy.width)]
     return partials.groupBy(*by).agg(*sums)
 
 
+def _batch_pairs(leaves):
+    """A function giving, per distinct key row of one batch, the reviews that hit both of two leaves."""
+
+    def run(keys, vectors):
+        import numpy as np
+        import pandas as pd
+
+        names, parts = list(keys.columns), []
+        hit = (vectors[:, leaves] > 0).astype(np.int64)
+        groups = keys.reset_index(drop=True).groupby(names, dropna=False, sort=False).indices
+        for key, rows in groups.items():
+            together = np.triu(hit[rows].T @ hit[rows], 1)
+            a, b = np.nonzero(together)
+            part = pd.DataFrame({"a": np.asarray(leaves)[a], "b": np.asarray(leaves)[b], "reviews": together[a, b]})
+            for name, value in zip(names, key if isinstance(key, tuple) else (key,)):
+                part[name] = value
+            parts.append(part[[*names, "a", "b", "reviews"]])
+        return pd.concat(parts) if parts else pd.DataFrame(columns=[*names, "a", "b", "reviews"])
+
+    return run
+
+
+def count_leaf_pairs(
+    reviews: DataFrame,
+    index: LexiconIndex,
+    taxonomy: Taxonomy,
+    by: tuple[str, ...] | list[str] = ("band",),
+    *,
+    text: str = "comment",
+    method: str = "auto",
+) -> DataFrame:
+    """Reviews per group of ``by`` and pair of leaves (slots ``a`` < ``b``) that they hit both.
+
+    With the automaton matcher the pairs of a batch are one product of its
+    mention matrix with itself, so no review leaves Python as rows of pairs.
+    """
+    by = list(by)
+    leaves = [a.idx for a in taxonomy.leaves]
+    if method == "auto":
+        method = "automaton" if automaton_available() else "native"
+    if method == "native":
+        scored = score_reviews(reviews, index, taxonomy, text=text, keep=by, method="native")
+        hit = F.filter(F.lit(leaves), lambda j: F.get(F.col("hits"), j) > 0)
+        pairs = F.flatten(F.transform(hit, lambda a: F.transform(
+            F.filter(hit, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+        return (scored.select(*by, F.inline(pairs)).groupBy(*by, "a", "b")
+                .agg(F.count(F.lit(1)).alias("reviews")))
+    shipped = reviews.sparkSession.sparkContext.broadcast(
+        (index.terms, [e.aspect_idx for e in index.entries]))
+    schema = T.StructType([reviews.schema[c] for c in by])
+    schema = schema.add("a", T.IntegerType()).add("b", T.IntegerType()).add("reviews", T.LongType())
+    fn = _automaton_scorer(shipped, taxonomy.rollup_matrix(), taxonomy.width, text, by,
+                           True, False, False, reduce=_batch_pairs(leaves))
+    partials = reviews.select(*by, text).mapInPandas(fn, schema)
+    return partials.groupBy(*by, "a", "b").agg(F.sum("reviews").alias("reviews"))
+
+
 def count_terms(
     reviews: DataFrame,
     index: LexiconIndex,

@@ -15,11 +15,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aspectra.functions.parsing import HIGH_FROM, LOW_UPTO
-from aspectra.operators.matching import LexiconIndex, score_and_sum
-from aspectra.operators.reviews import valid_records, valid_reviews
-from aspectra.operators.totals import band_totals_from_sums
+from aspectra.operators.matching import LexiconIndex, score_and_sum, score_reviews
+from aspectra.operators.reviews import filter_valid_reviews, valid_records, valid_reviews
+from aspectra.operators.totals import band_totals_from_sums, slot_sums
 from aspectra.plans.report import append_report, report_lines
 from aspectra.session import cut_lineage
 from aspectra.sources.dictionaries import (
@@ -86,17 +87,14 @@ def focus_by_band_dedup(lines: DataFrame, index: LexiconIndex, taxonomy: Taxonom
                         thresholds: Thresholds = Thresholds(), method: str = "auto") -> DataFrame:
     """Band totals counting each distinct line value once.
 
-    Only the ``value`` column is de-duplicated, and Spark de-duplicates it
-    map-side first, so a value copied a million times ships one row per
-    task; scoring then runs on distinct values only.
+    Reviews are scored where they are read.  Only a 128-bit digest of each
+    line and its hits move on to be de-duplicated, never a comment, and a line
+    copied a million times sends one row per task.
     """
-    distinct_values = lines.select("value").distinct()
-    reviews = valid_reviews(
-        distinct_values.selectExpr("CAST(NULL AS STRING) AS file_name",
-                                   "CAST(NULL AS BIGINT) AS line_no", "value"),
-        **thresholds.kwargs(),
-    ).select("band", "comment")
-    return focus_from_reviews(reviews, index, taxonomy, method=method)
+    reviews = filter_valid_reviews(lines, **thresholds.kwargs()).select(
+        "band", "comment", F.unhex(F.md5(F.col("value").cast("binary"))).alias("line"))
+    scored = score_reviews(reviews, index, taxonomy, keep=("band", "line"), method=method)
+    return band_totals_from_sums(slot_sums(scored.distinct(), ["band"], taxonomy), taxonomy)
 
 
 # -- the scheduled job ------------------------------------------------------------
