@@ -43,15 +43,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDO
     windows = cut_lineage(_windows(benchmark.select(
         F.col(item_col).cast("string").alias("item"), F.col("text")), window))
     parts = max(1, -(-windows.count() // max_windows))
+    # Ids travel as text, since pandas rounds large ones beside a null.
     # Documents carry their finds from one part of the set to the next.
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+    kind = docs.schema[id_col].dataType
+    found = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"),
                         F.array().cast("array<int>").alias("hit"), F.array().cast("array<string>").alias("items"))
     part = F.pmod(F.xxhash64("words"), F.lit(parts))
     for i in range(parts):
         found = _scan(found, windows.where(part == i).toPandas())
         if i < parts - 1:
             found = cut_lineage(found)
-    return _report(found, clean).withColumnRenamed("id", id_col)
+    return _report(found, clean).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -149,9 +151,8 @@ def _report(found: DataFrame, clean: bool) -> DataFrame:
                 out["clean_text"] = [without_words(t, h) for t, h in zip(batch["text"], batch["hit"])]
             yield out
 
-    kind = found.schema["id"].dataType.simpleString()
     return found.mapInPandas(run, (
-        f"id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
+        "id string, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
         + ", clean_text string" * clean))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectra.llm.labelled_pages import labelled_pages
+from aspectra.llm.rows import map_rows
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -217,6 +218,5 @@ def page_texts(pages: DataFrame, *, labelled: Iterable[str] | None = None, id_co
                                 "n_chars": [len(t) for t in texts]})
 
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    kind = pages.schema["id"].dataType.simpleString()
-    return pages.mapInPandas(run, f"id {kind}, url string, text string, n_chars long").withColumnsRenamed(
+    return map_rows(pages, run, "url string, text string, n_chars long").withColumnsRenamed(
         {"id": id_col, "url": url_col})

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from aspectra.llm.rows import map_rows
 from aspectra.llm.shingles import WordHashes, ascii_words, shingle_hashes
 from aspectra.operators.components import connected_components
+from aspectra.operators.key_filter import probably_listed
 from aspectra.session import cut_lineage, discard
 
 #: A first node takes so many tokens.
@@ -59,9 +60,6 @@ BITS = [f"bits_{i}" for i in range(COMPARED // 64)]
 #: two sets differ in at least as many shingles as places.
 PLACES = 2048
 PARITY = [f"parity_{i}" for i in range(PLACES // 64)]
-#: Bits of the filter that picks listed documents before their text is moved:
-#: 512 rows of 4 KB, whatever the size of the corpus.
-FILTER_BITS = 512 * 32768
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -283,7 +281,7 @@ class _SetTexts:
                 yield pd.DataFrame(rows, columns=["set", name])
 
         listed = cut_lineage(self.sets.join(wanted.distinct(), "set", "left_semi"))
-        texts = _listed(self.docs, listed.select("id")).join(listed, "id").select("set", "set_key", "text")
+        texts = probably_listed(self.docs, F.col("id"), listed, "id").join(listed, "id").select("set", "set_key", "text")
         # Rows can repeat.
         each = cut_lineage(texts.mapInPandas(run, f"set long, {column}").groupBy("set").agg(F.first(name).alias(name)))
         discard(listed)
@@ -300,27 +298,6 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without most rows whose id is not in ``ids``, before any text is moved.
-
-    The ids are marked in a bitmap of fixed size by their hashes, which is
-    sent to every task.  Rows that pass by chance only cost their transport.
-    """
-    def place(col):
-        return F.pmod(F.xxhash64(col), F.lit(FILTER_BITS))
-
-    maps = ids.select(place(F.col("id")).alias("place")).groupBy(
-        F.bitmap_bucket_number("place").alias("bucket")
-    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    bit = F.bitmap_bit_position(place(F.col("id")))
-    byte = F.conv(F.hex(F.substring(F.col("bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10)
-    marked = F.pmod(F.floor(byte.cast("int") / F.pow(F.lit(2), bit % 8)), F.lit(2)) == 1
-    return (
-        docs.withColumn("bucket", F.bitmap_bucket_number(place(F.col("id"))))
-        .join(F.broadcast(maps), "bucket").where(marked).select("id", "text")
-    )
-
-
 def _minwise(hashes: int, seed: int) -> Callable[[np.ndarray], np.ndarray]:
     """A function that gives the smallest value of a set under each of so many hash functions."""
     rng = np.random.default_rng(seed)

@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from aspectra.llm.rows import map_rows
 from aspectra.llm.tokens import byte_encoder, in_small_batches, with_own_rows
 
 TIERS = (256, 512, 1024, 2048)
@@ -60,9 +61,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, *, end_id: int = 1, tiers: t
                     yield packer.pack()
         yield packer.pack(last=True)
 
-    docs = with_own_rows(docs, id_col, text_col)
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"id {kind}, {PIECES}").withColumnRenamed("id", id_col)
+    return map_rows(with_own_rows(docs, id_col, text_col), run, PIECES).withColumnRenamed("id", id_col)
 
 
 class Packer:

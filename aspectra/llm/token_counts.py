@@ -11,15 +11,20 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHE = "tokenizer string, digest string, n_tokens long"
-#: A worker remembers the counts of this many words before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+from aspectra.operators.key_filter import probably_listed
+from aspectra.session import cut_lineage, discard
+
+CACHE = "tokenizer string, digest binary, n_tokens long"
+#: A worker remembers the counts of this many words before it starts afresh,
+#: and only of words of up to so many characters: about 40 MB.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 250_000, 40
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, cache: str, *, limit: int = 2048,
@@ -39,9 +44,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, *, limit: int = 20
         content = F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")
     else:
         content = text
-    keyed = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"),
-                        content.alias("content"))
-    keyed = keyed.withColumn("digest", F.sha2(F.col("content").cast("binary"), 256))
+    digest = F.unhex(F.sha2(content.cast("binary"), 256))
+    keyed = cut_lineage(docs.select(
+        F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("digest")))
+    distinct = keyed.select("digest").distinct()
 
     spark.createDataFrame([], CACHE).write.mode("append").parquet(cache)
 
@@ -50,12 +56,19 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, *, limit: int = 20
         return (spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == version)
                 .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
 
-    missing = keyed.select("digest", "content").dropDuplicates(["digest"]).join(known(), "digest", "left_anti")
-    _encode(missing, tokenizer).select(F.lit(version).alias("tokenizer"), "digest", "n_tokens") \
+    # Digests are looked up first, so that only texts that are missing move.
+    missing = cut_lineage(distinct.join(known(), "digest", "left_anti"))
+    texts = probably_listed(docs.select(digest.alias("digest"), content.alias("content")),
+                            F.col("digest"), missing, "digest")
+    texts = texts.dropDuplicates(["digest"]).join(missing, "digest", "left_semi")
+    _encode(texts, tokenizer).select(F.lit(version).alias("tokenizer"), "digest", "n_tokens") \
         .write.mode("append").parquet(cache)
-    return keyed.drop("content").join(known(), "digest").select(
+    # Both sides are stored, so that the rows of a text with many copies can be split.
+    counts = cut_lineage(known().join(distinct, "digest", "left_semi"))
+    discard(missing)
+    return keyed.join(counts, "digest").select(
         F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"),
-        "digest")
+        F.lower(F.hex("digest")).alias("digest"))
 
 
 def spaces_dont_count(tokenizer: str) -> bool:
@@ -72,30 +85,34 @@ def _encode(texts: DataFrame, tokenizer: str) -> DataFrame:
     by_word = spaces_dont_count(tokenizer)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         library = Tokenizer.from_str(tokenizer)
 
         def count(texts: list[str]) -> list[int]:
-            return [len(e.ids) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+            return [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
 
         counts: dict[str, int] = {}
-        for batch in batches:
-            if not by_word:
-                yield pd.DataFrame({"digest": batch["digest"], "n_tokens": [
-                    n for text in batch["content"] for n in count([text])]})
-                continue
+
+        def count_words(text: str) -> int:
             # No token spans a space, so a text has the tokens of its words.
-            out = []
-            for text in batch["content"]:
-                words = text.split(" ")
-                new = list(set(words).difference(counts))
-                if new:
-                    if len(counts) + len(new) > REMEMBERED_WORDS:
+            total = 0
+            for word in text.split(" "):
+                n = counts.get(word)
+                if n is None:
+                    n = count([word])[0]
+                    if len(counts) >= REMEMBERED_WORDS:
                         counts.clear()
-                        new = list(set(words))
-                    counts.update(zip(new, count(new)))
-                out.append(sum(map(counts.__getitem__, words)))
-            yield pd.DataFrame({"digest": batch["digest"], "n_tokens": out})
+                    if len(word) <= REMEMBERED_CHARS:
+                        counts[word] = n
+                total += n
+            return total
+
+        for batch in batches:
+            texts = batch["content"]
+            yield pd.DataFrame({"digest": batch["digest"],
+                                "n_tokens": [count_words(t) for t in texts] if by_word else count(texts)})
 
-    return texts.mapInPandas(run, "digest string, n_tokens long")
+    return texts.mapInPandas(run, "digest binary, n_tokens long")

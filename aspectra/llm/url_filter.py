@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aspectra.llm.rows import map_rows
+
 #: One of these blocks a page: sexual content and gambling.
 STRICT = ("adult", "bdsm", "bingo", "blackjack", "casino", "casinos", "escort", "escorts", "gambling",
           "hentai", "jackpot", "milf", "nude", "nudes", "poker", "porn", "porno", "roulette", "sex",
@@ -75,9 +77,8 @@ def url_verdicts(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), *,
                 rows, columns=["host", "path", "rule", "verdict", "terms"])], axis=1)
 
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
-    kind = pages.schema["id"].dataType.simpleString()
-    return pages.mapInPandas(
-        run, f"id {kind}, host string, path string, rule string, verdict string, terms array<string>"
+    return map_rows(
+        pages, run, "host string, path string, rule string, verdict string, terms array<string>"
     ).withColumnRenamed("id", id_col)
 
 
