@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aspectra.llm.decontamination import benchmark_hits
 from aspectra.llm.exact_dedup import exact_duplicates
 from aspectra.llm.html_text import page_texts
+from aspectra.llm.language import identify_languages, train_languages
 from aspectra.llm.near_dedup import near_duplicates
 from aspectra.llm.packing import pack_sequences
 from aspectra.llm.quality import quality_scores
@@ -96,3 +97,11 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url allows or blocks the page, and why."""
     return url_verdicts(table(spark, folder, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the ids."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = identify_languages(docs, train_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
