@@ -40,7 +40,7 @@ from aspectra.operators.totals import band_aspect_totals as _band_totals
 from aspectra.operators.totals import rollup_all_bands, unpivot_slots
 from aspectra.plans import focus as fp
 from aspectra.plans.incremental import merge_new_files
-from aspectra.plans.ingest import ingest_lines, quarantine_records, read_quarantine
+from aspectra.plans.ingest import ingest_lines, quarantine_records
 from aspectra.plans.report import append_report as _append_report
 from aspectra.plans.report import report_lines as _report_lines
 from aspectra.session import cut_lineage, fresh_dir
@@ -110,14 +110,8 @@ def ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_review_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line that is not a valid review, with its field count and reason.
-
-    The lines are written to the quarantine side of a freshly ingested table
-    (the same single pass that writes the typed reviews) and read back.
-    """
-    table = fresh_dir(spark, "ingest")
-    ingest_lines(Warehouse(spark, root).lines(), table)
-    return read_quarantine(spark, table)
+    """Every line that is not a valid review, with its field count and reason, written to a quarantine table."""
+    return cut_lineage(rv.rejected_lines(Warehouse(spark, root).lines()))
 
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -126,7 +126,7 @@ def read_sources(spark: SparkSession, inputs: FocusInputs, manifest_name: str):
         if inputs.taxonomy else Taxonomy.default()
     )
     if inputs.reviews_format == "text":
-        lines = read_landed_files(spark, inputs.reviews)
+        lines = read_landed_files(spark, inputs.reviews, numbered=False)
     elif inputs.reviews_format == "table":
         lines = read_line_table(spark, inputs.reviews)
     else:

@@ -20,47 +20,33 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectra.operators.matching import LexiconIndex
 from aspectra.plans.focus import focus_by_band
+from aspectra.plans.versions import commit_version, committed_versions, last_version, read_if_there
 from aspectra.session import cut_lineage
 from aspectra.sources.taxonomy import Taxonomy
 
 TOTALS_COLUMNS = ("band", "aspect_idx", "aspect", "hits")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def committed_versions(spark: SparkSession, state: str) -> list[int]:
-    """Versions whose commit marker was written (one row per batch, so a short list)."""
-    commits = _read(spark, f"{state}/commits")
-    if commits is None:
-        return []
-    return sorted(r.version for r in commits.select("version").distinct().collect())
-
-
 def merged_files(spark: SparkSession, state: str) -> DataFrame:
     """File names merged by committed batches."""
     versions = committed_versions(spark, state)
-    merged = _read(spark, f"{state}/merged") if versions else None
+    merged = read_if_there(spark, f"{state}/merged") if versions else None
     if merged is None:
         return spark.createDataFrame([], "file_name string")
     return merged.where(F.col("version").isin(versions)).select("file_name")
 
 
 def current_totals(spark: SparkSession, state: str) -> DataFrame | None:
-    versions = committed_versions(spark, state)
-    if not versions:
+    """The totals of the last committed version, or ``None`` before the first."""
+    version = last_version(spark, state)
+    if not version:
         return None
-    return spark.read.parquet(f"{state}/totals/version={versions[-1]}").select(*TOTALS_COLUMNS)
+    return spark.read.parquet(f"{state}/totals/version={version}").select(*TOTALS_COLUMNS)
 
 
 def add_totals(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -114,14 +100,12 @@ def merge_new_files(
             .select("file_name").distinct()
         )
         batch_lines = lines.where(window).join(batch_files, "file_name", "left_semi")
-        versions = committed_versions(spark, state)
-        version = (versions[-1] + 1) if versions else 1
+        version = last_version(spark, state) + 1
         totals = add_totals(current_totals(spark, state),
                             focus_by_band(batch_lines, index, taxonomy, method=method))
         totals.write.mode("overwrite").parquet(f"{state}/totals/version={version}")
         batch_files.write.mode("overwrite").parquet(f"{state}/merged/version={version}")
-        spark.createDataFrame([(version,)], "committed int").write.mode("overwrite").parquet(
-            f"{state}/commits/version={version}")
+        commit_version(spark, state, version)
     result = current_totals(spark, state)
     if result is None:
         result = focus_by_band(lines.limit(0), index, taxonomy, method=method)

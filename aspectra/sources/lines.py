@@ -14,10 +14,12 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aspectra.session import cut_lineage
+
 LINE_COLUMNS = ("file_name", "landed_at", "line_no", "value")
 
 LINE_SCHEMA = T.StructType(
@@ -29,8 +31,10 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-# Line breaks of review files: LF or CRLF, as a line reader splits them.
-REVIEW_LINE_BREAK = r"\r?\n"
+# Line breaks of review files, as line readers know them: LF, CR or both together.
+REVIEW_LINE_BREAK = r"\r\n?|\n"
+# Files up to this size are numbered as they are read, in one row each.
+WHOLE_FILE_BYTES = 32 << 20
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -99,31 +103,85 @@ def lines_of_whole_files(raw: DataFrame, root: str, line_break: str,
     )
 
 
-def read_text_files(
-    spark: SparkSession, root: str, *, line_break: str, glob: str = "*.txt",
-    utf8_flag: bool = False,
-) -> DataFrame:
-    """Lines of every text file under ``root`` with their 1-based line numbers.
+def text_files(spark: SparkSession, root: str, glob: str, **options) -> DataFrame:
+    """Text read of every file under ``root``; fails if there is none.
 
-    Each file is read whole (``wholetext``) so its lines can be numbered
-    exactly; landed files are bounded (a few thousand lines each), and the
-    numbering needs no shuffle.  Partition discovery is off: ``dt=...``
-    folders are part of the file name, not a column.
+    Partition discovery is off: ``dt=...`` folders are part of the file name,
+    not a column.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .text(root, wholetext=True)
+        .text(root, **options)
     )
-    if not raw.inputFiles():
+    # Files without lines give no rows, so only then are they listed.
+    if raw.isEmpty() and not raw.inputFiles():
         raise FileNotFoundError(f"no file named {glob} under {root}")
-    return lines_of_whole_files(raw, root, line_break, utf8_flag=utf8_flag)
+    return raw
+
+
+def read_text_files(
+    spark: SparkSession, root: str, *, line_break: str, glob: str = "*.txt",
+    utf8_flag: bool = False,
+) -> DataFrame:
+    """Lines of every small text file under ``root`` with their 1-based line numbers.
+
+    Each file is read whole (``wholetext``), so its lines are numbered without
+    a shuffle.
+    """
+    return lines_of_whole_files(text_files(spark, root, glob, wholetext=True), root, line_break,
+                                utf8_flag=utf8_flag)
+
+
+def lines_of_splits(raw: DataFrame, root: str) -> DataFrame:
+    """Lines of a plain text read (batch or stream), each with where its part of the file starts.
+
+    Files of any size are read in parts by many tasks.  Lines have no numbers
+    yet; see :func:`number_lines`.
+    """
+    return raw.select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("part_start"),
+        "value",
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """The line frame of :func:`lines_of_splits`, with exact line numbers.
+
+    The lines are stored once with their order in the tasks that read them.
+    Counting the stored lines of each part gives the number its first line has.
+    """
+    stored = cut_lineage(lines.withColumn("place", F.monotonically_increasing_id()))
+    parts = stored.groupBy("file_name", "part_start").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("place").alias("first_place"))
+    earlier = Window.partitionBy("file_name").orderBy("part_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("file_name", "part_start", "first_place",
+                          F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    # One short row for each part of a file, usually of 128 MB.
+    return stored.join(F.broadcast(starts), ["file_name", "part_start"]).select(
+        "file_name", "landed_at", (F.col("place") - F.col("first_place") + F.col("before") + 1).alias("line_no"), "value")
 
 
-def read_landed_files(spark: SparkSession, root: str, *, glob: str = "*") -> DataFrame:
-    """Review files of any name landed under ``root`` (usually ``reviews/dt=YYYY-MM-DD/part-*.txt``).
+def read_landed_files(spark: SparkSession, root: str, *, glob: str = "*", numbered: bool = True,
+                      whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Review files of any name and size under ``root``, or one such file.
 
     ``file_name`` is the path below ``root`` and ``landed_at`` the file's
-    modification time as wall-clock time.
+    modification time as wall-clock time.  Small files are numbered as they are
+    read; larger ones are read in parts by many tasks and numbered by counting.
+    With ``numbered=False`` all are read in parts, once, and ``line_no`` is
+    null: enough for totals.
     """
-    return read_text_files(spark, root, line_break=REVIEW_LINE_BREAK, glob=glob)
+    plain = text_files(spark, root, glob)
+    if not numbered:
+        return lines_of_splits(plain, root).select(
+            "file_name", "landed_at", F.lit(None).cast("bigint").alias("line_no"), "value")
+    large = F.col("_metadata.file_size") > whole_file_bytes
+    small_files = text_files(spark, root, glob, wholetext=True).where(~large)
+    lines = lines_of_whole_files(small_files, root, REVIEW_LINE_BREAK)
+    large_files = plain.where(large)
+    if large_files.isEmpty():
+        return lines
+    return lines.unionByName(number_lines(lines_of_splits(large_files, root)))

@@ -1,24 +1,19 @@
 """Structured Streaming versions of the jobs, fed by files as they land.
 
 Review files land under a folder (``reviews/dt=YYYY-MM-DD/part-*.txt``).  The
-file source picks up new files in modification-time order, each file whole,
-so a file's lines are always processed together in one micro-batch.  Every
-job keeps its progress in a checkpoint folder; after a stop it resumes from
-the last committed batch, so no file is counted twice or skipped.
-
-Sinks are exactly-once in one of two ways:
-
-* append-only outputs use the Parquet file sink, whose commit log skips a
-  replayed batch;
-* outputs that are recomputed per batch (totals, several tables per batch)
-  are written from ``foreachBatch`` so that replaying a batch overwrites
-  what it wrote before: whole-table overwrite for the 72 totals, dynamic
-  partition overwrite keyed by the batch id (or by the updated window) for
-  the rest.
+file source picks up new files in modification-time order and puts all lines of
+a file into one micro-batch.  Every job keeps its progress in a checkpoint
+folder; after a stop it resumes from the last committed batch, so no file is
+counted twice or skipped.
+
+Outputs are written from ``foreachBatch`` so that replaying a batch changes
+nothing: as versions with commit markers (band totals, ingested reviews), or by
+dynamic partition overwrite keyed by the batch id or by the updated days.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +24,10 @@ from aspectra.functions.parsing import landing_day, review_day
 from aspectra.operators import reviews as rv
 from aspectra.operators.analytics import file_ingest_summary
 from aspectra.operators.matching import LexiconIndex, score_and_sum, score_reviews
-from aspectra.operators.totals import bands_frame, slot_sums, unpivot_slots
-from aspectra.plans.ingest import classified_for_storage
-from aspectra.sources.lines import REVIEW_LINE_BREAK, lines_of_whole_files
+from aspectra.operators.totals import band_totals_from_sums, slot_sums, unpivot_slots
+from aspectra.plans.ingest import classified_for_storage, write_ingest
+from aspectra.plans.versions import commit_version, last_version
+from aspectra.sources.lines import lines_of_splits, number_lines
 from aspectra.sources.taxonomy import Taxonomy
 
 
@@ -50,10 +46,12 @@ class StreamOptions:
 
 
 def landed_lines_stream(spark: SparkSession, opts: StreamOptions, glob: str = "*") -> DataFrame:
-    """A streaming line frame of the review files landing under ``opts.landing``."""
+    """The lines of the review files landing under ``opts.landing``, read in parts by many tasks.
+
+    They have no numbers; jobs that need them number each batch.
+    """
     reader = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .option("latestFirst", "false")
@@ -61,7 +59,7 @@ def landed_lines_stream(spark: SparkSession, opts: StreamOptions, glob: str = "*
     if opts.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", opts.max_files_per_trigger)
     reader = reader.option("maxFileAge", opts.max_file_age or "36500d")
-    return lines_of_whole_files(reader.load(opts.landing), opts.landing, REVIEW_LINE_BREAK)
+    return lines_of_splits(reader.load(opts.landing), opts.landing).withColumn("line_no", F.lit(None).cast("bigint"))
 
 
 def _start(writer, opts: StreamOptions, query_name: str) -> StreamingQuery:
@@ -87,44 +85,46 @@ def _overwrite_batch(df: DataFrame, table: str, batch_id: int, partitions: tuple
 
 # -- ingest, quarantine, lateness, per-file counts ------------------------------------
 
+def _numbered(batch: DataFrame) -> DataFrame:
+    return number_lines(batch.drop("line_no"))
+
+
 def ingest_stream(spark: SparkSession, opts: StreamOptions, table: str) -> StreamingQuery:
-    """Parse landing files into the typed review table and the quarantine, per batch.
+    """Parse landing files into the typed review table and the quarantine, one ingest per batch.
 
-    Both sides go into one table partitioned by status, landing day and
-    batch; read them with :func:`aspectra.plans.ingest.read_reviews_table`
-    and :func:`aspectra.plans.ingest.read_quarantine`.
+    Read them with :func:`aspectra.plans.ingest.read_reviews_table` and
+    :func:`aspectra.plans.ingest.read_quarantine`.
     """
-    classified = classified_for_storage(landed_lines_stream(spark, opts))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id + 1 > last_version(batch.sparkSession, table):  # else the batch is a replay
+            write_ingest(classified_for_storage(_numbered(batch)), table, batch_id + 1)
+
+    return _start(landed_lines_stream(spark, opts).writeStream.foreachBatch(write), opts, "ingest_reviews")
+
 
+def _batches_of_lines(spark: SparkSession, opts: StreamOptions, table: str, name: str,
+                      report: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Append ``report`` of each batch's numbered lines to ``table``; see :func:`read_batches`."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, table, batch_id, ("status", "landing_day"))
+        _overwrite_batch(report(_numbered(batch)), table, batch_id)
 
-    return _start(classified.writeStream.foreachBatch(write), opts, "ingest_reviews")
+    return _start(landed_lines_stream(spark, opts).writeStream.foreachBatch(write), opts, name)
 
 
 def rejected_lines_stream(spark: SparkSession, opts: StreamOptions, table: str) -> StreamingQuery:
-    """Append every invalid line, with its reason, to an append-only quarantine table."""
-    rejected = rv.rejected_lines(landed_lines_stream(spark, opts))
-    return _start(rejected.writeStream.format("parquet").outputMode("append").option("path", table),
-                  opts, "rejected_lines")
+    """Append every invalid line, with its reason, to a quarantine table."""
+    return _batches_of_lines(spark, opts, table, "rejected_lines", rv.rejected_lines)
 
 
 def late_lines_stream(spark: SparkSession, opts: StreamOptions, table: str,
                       min_days: int = 2) -> StreamingQuery:
     """Append valid reviews that land ``min_days`` or more after they were written."""
-    late = rv.late_review_lines(landed_lines_stream(spark, opts), min_days)
-    return _start(late.writeStream.format("parquet").outputMode("append").option("path", table),
-                  opts, "late_lines")
+    return _batches_of_lines(spark, opts, table, "late_lines", lambda lines: rv.late_review_lines(lines, min_days))
 
 
 def file_summary_stream(spark: SparkSession, opts: StreamOptions, table: str) -> StreamingQuery:
     """One summary row per landed file, written in the batch that reads the file."""
-    lines = landed_lines_stream(spark, opts)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(file_ingest_summary(batch), table, batch_id)
-
-    return _start(lines.writeStream.foreachBatch(write), opts, "file_summary")
+    return _batches_of_lines(spark, opts, table, "file_summary", file_ingest_summary)
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
@@ -140,14 +140,17 @@ def focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
 
     Hit vectors are summed per band inside the scoring tasks; the per-band
     sums are streaming state (a few rows); after each batch the full,
-    zero-filled totals overwrite ``table``.
+    zero-filled totals become the next version of ``table``, so that readers
+    (:func:`aspectra.plans.incremental.current_totals`) always find whole ones.
     """
     reviews = rv.valid_reviews(landed_lines_stream(spark, opts)).select("band", "comment")
     sums = score_and_sum(reviews, index, taxonomy, ("band",))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        filled = batch.join(F.broadcast(bands_frame(batch.sparkSession)), "band", "right")
-        unpivot_slots(filled, ["band"], taxonomy).write.mode("overwrite").parquet(table)
+        session, version = batch.sparkSession, batch_id + 1
+        if version > last_version(session, table):  # else the batch is a replay
+            band_totals_from_sums(batch, taxonomy).write.mode("overwrite").parquet(f"{table}/totals/version={version}")
+            commit_version(session, table, version)
 
     return _start(sums.writeStream.outputMode("complete").foreachBatch(write), opts, "focus_by_band")
 
@@ -181,11 +184,11 @@ def landing_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: Le
 
 def review_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
                             taxonomy: Taxonomy, table: str, lateness: str = "3 days") -> StreamingQuery:
-    """Band totals per review day, each day emitted once it closes.
+    """Band totals per review day, current from a day's first review on until the day closes.
 
     The event time is the review day; the watermark trails the latest review
-    day seen by ``lateness``.  A day's totals are final and written once
-    the watermark passes it; lines for an already closed day are dropped.
+    day seen by ``lateness``.  A day closes once the watermark passes it; lines
+    for a closed day are dropped.  Read the days with :func:`read_review_days`.
     A review dated after the day it landed counts as undated and is left out,
     so that a mistyped date can't close the days before it.
     """
@@ -202,4 +205,17 @@ def review_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: Lex
         rows = unpivot_slots(days, ["review_day", "band"], taxonomy, extra=["reviews"])
         _overwrite_batch(rows, table, batch_id)
 
-    return _start(sums.writeStream.outputMode("append").foreachBatch(write), opts, "review_day_focus")
+    return _start(sums.writeStream.outputMode("update").foreachBatch(write), opts, "review_day_focus")
+
+
+def read_review_days(spark: SparkSession, table: str, lateness: str = "3 days") -> DataFrame:
+    """The latest totals of every review day and band; ``open`` ones can still change.
+
+    ``lateness`` is that of the stream.
+    """
+    rows = spark.read.parquet(table)
+    latest = rows.groupBy("review_day", "band").agg(F.max("batch").alias("batch"))
+    newest = F.lit(rows.agg(F.max("review_day")).first()[0]).cast("timestamp")
+    return rows.join(latest, ["review_day", "band", "batch"]).select(
+        "review_day", "band", "aspect_idx", "aspect", "reviews", "hits",
+        (F.col("review_day").cast("timestamp") > newest - F.expr(f"INTERVAL {lateness}")).alias("open"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from aspectra.__main__ import main
+from aspectra.plans.incremental import current_totals
 from tests.fixtures import LINES, write_dictionaries, write_landed
 
 
@@ -36,5 +37,5 @@ def test_stream_command_processes_landed_files(spark, scratch):
     table = os.path.join(scratch, "totals")
     assert main(["stream", "focus", "--landing", reviews, "--dictionaries", dictionaries,
                  "--checkpoint", os.path.join(scratch, "ck"), "--table", table, "--once"]) == 0
-    rows = {(r.band, r.aspect): r.hits for r in spark.read.parquet(table).collect()}
+    rows = {(r.band, r.aspect): r.hits for r in current_totals(spark, table).collect()}
     assert len(rows) == 72 and rows["high", "male_lead"] == 3

@@ -6,7 +6,7 @@ import os
 
 from aspectra.operators.matching import LexiconIndex
 from aspectra.sources.taxonomy import Taxonomy
-from aspectra.streaming.jobs import StreamOptions, read_batches, review_day_focus_stream
+from aspectra.streaming.jobs import StreamOptions, read_review_days, review_day_focus_stream
 from tests.fixtures import write_landed
 
 TAXONOMY = Taxonomy.default()
@@ -32,9 +32,9 @@ def test_days_close_and_late_lines_drop(spark, scratch):
                          max_files_per_trigger=1, max_file_age="3650d")
     table = os.path.join(scratch, "out")
     review_day_focus_stream(spark, opts, index, TAXONOMY, table, lateness="3 days").awaitTermination()
-    rows = read_batches(spark, table).where("aspect = 'music'").collect()
+    rows = read_review_days(spark, table).where("aspect = 'music'").collect()
     got = {(str(r.review_day), r.band): (r.reviews, r.hits) for r in rows}
-    closed = {d for d, _ in got}
-    assert closed == set(days[:7])
-    for day in closed:
+    assert {str(r.review_day) for r in rows if not r.open} == set(days[:7])
+    assert {str(r.review_day) for r in rows if r.open} == set(days[7:])
+    for day in days:  # the late line of the first day isn't counted
         assert got[day, "high"] == (1, 1) and got[day, "low"] == (1, 1)
