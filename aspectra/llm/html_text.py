@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -27,6 +27,8 @@ from aspectra.llm.rows import map_rows
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 PART = re.compile(r"[a-z]+")
+#: The end of a sentence of some length.
+SENTENCE = re.compile(r"[^.!?]{30}[.!?](?=\s|$)")
 #: Elements whose inside is never text of the page.
 HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "textarea", "select", "svg", "object"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -48,12 +50,15 @@ class Block:
     main: bool = False
     letters: int = 0
     linked: int = 0
+    sentences: int = 0
 
 
 def read_page(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
     """The blocks of a page, parents first, and its texts in page order with their blocks."""
     blocks, texts = [Block("page", -1)], []
     stack: list[tuple[str, int]] = [("page", 0)]  # open elements with the block they belong to
+    opened: Counter[str] = Counter()
+    outer = [0]  # places of open elements that aren't inline
     run: list[str] = []
 
     def close_run() -> None:
@@ -62,6 +67,19 @@ def read_page(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
         if text:
             texts.append((stack[-1][1], text))
 
+    def push(tag: str, block: int) -> None:
+        opened[tag] += 1
+        if tag not in INLINE:
+            outer.append(len(stack))
+        stack.append((tag, block))
+
+    def pop() -> str:
+        tag, _ = stack.pop()
+        opened[tag] -= 1
+        if outer[-1] == len(stack):
+            outer.pop()
+        return tag
+
     at = 0
     while True:
         found = TAG.search(page, at)
@@ -70,6 +88,7 @@ def read_page(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
             run.append(piece)
             block = blocks[stack[-1][1]]
             block.letters += len(piece)
+            block.sentences += len(SENTENCE.findall(piece))
             block.linked += len(piece) * any(tag == "a" for tag, _ in stack[-3:])
         if not found:
             close_run()
@@ -86,32 +105,26 @@ def read_page(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
         elif not tag:
             continue
         elif closing:
-            if any(name == tag for name, _ in stack[1:]):
+            if opened[tag]:
                 if tag not in INLINE:
                     close_run()
-                while stack.pop()[0] != tag:
+                while pop() != tag:
                     pass
         elif tag in INLINE:
-            stack.append((tag, stack[-1][1]))
+            push(tag, stack[-1][1])
         else:
             close_run()
-            _end_before(stack, tag)
+            # A paragraph, list item or cell ends where a block starts that it can't hold.
+            holder = stack[outer[-1]][0]
+            if holder == "p" or tag in ENDS.get(holder, ()):
+                keep = outer[-1]
+                while len(stack) > keep:
+                    pop()
             names = [n for m in NAMES.finditer(found[3]) for n in PART.findall((m[1] or m[2] or m[3] or "").lower())]
             parent = stack[-1][1]
             blocks.append(Block(tag, parent, names,
                                 "data-other" not in found[3] and ("data-main" in found[3] or blocks[parent].main)))
-            stack.append((tag, len(blocks) - 1))
-
-
-def _end_before(stack: list[tuple[str, int]], tag: str) -> None:
-    """Close the paragraph, list item or cell that can't hold a block with this tag."""
-    for i in range(len(stack) - 1, 0, -1):
-        name = stack[i][0]
-        if name == "p" or tag in ENDS.get(name, ()):
-            del stack[i:]
-            return
-        if name not in INLINE:
-            return
+            push(tag, len(blocks) - 1)
 
 
 def evidence(blocks: list[Block]) -> list[list[str]]:
@@ -121,6 +134,7 @@ def evidence(blocks: list[Block]) -> list[list[str]]:
         share = block.linked / block.letters if block.letters else 0
         size = "none" if not block.letters else min(4, int(math.log10(block.letters + 1) * 2))
         out.append(["all", f"tag {block.tag}", f"size {size}", f"links {math.ceil(share * 3)}",
+                    f"sentences {min(block.sentences, 2)}",
                     *(f"name {n}" for n in set(block.names))])
     return out
 
@@ -161,7 +175,7 @@ def _log_sum(a: float, b: float) -> float:
     return top + math.log1p(math.exp(-abs(a - b)))
 
 
-def train(pages: Iterable[str], *, steps: int = 150, rate: float = 0.3, prior: float = 0.02) -> TreeModel:
+def train(pages: Iterable[str], *, steps: int = 150, rate: float = 0.3, prior: float = 0.001) -> TreeModel:
     """Fit the model to pages that mark content with ``data-main``, and what isn't within it with ``data-other``."""
     read = []
     for page in pages:

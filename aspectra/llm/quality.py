@@ -1,6 +1,6 @@
 """Document quality by co-training two views.
 
-One classifier sees only how the text is written, the other only what is known
+One classifier sees only the text, its words and how they are written, the other only what is known
 about the page: its source, language, length and layout.  Each labels the
 documents it is sure about for the other, over several rounds, so that many
 unlabelled documents join a few labelled ones.  In the end both scores are
@@ -23,20 +23,26 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aspectra.llm.rows import map_rows
+from aspectra.llm.shingles import WordHashes, ascii_words
 from aspectra.session import cut_lineage
 
 #: Places for sources and languages in the page view.
 SLOTS = 32
+#: Places that the words of a text are hashed to.
+WORD_PLACES = 64
 
 
-def text_view(raw: bytes, words: list[str]) -> list[float]:
-    """How a text is written: capitals, digits, symbols, sentences, repetition, word length."""
+def text_view(raw: bytes, words: list[bytes], known: WordHashes) -> list[float]:
+    """What a text says and how: shares of hashed words, capitals, digits, symbols, repetition, word length."""
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    places = np.bincount((hashes % np.uint64(WORD_PLACES)).astype(np.int64), minlength=WORD_PLACES)
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256) / max(len(raw), 1)
     n = max(len(words), 1)
     symbols = counts[[ord(c) for c in "!#$%&*+/<=>@\\^_`{|}~"]]
     return [counts[65:91].sum(), counts[97:123].sum(), counts[48:58].sum(), *(20 * np.sort(symbols)[::-1][:3]),
             20 * symbols.sum(), 10 * (counts[44] + counts[46]), 1 - len(set(words)) / n, min(len(raw) / n, 40) / 10,
-            float(not words)]
+            float(not words), *(places / np.sqrt((places**2).sum() or 1))]
 
 
 def page_view(source: object, lang: object, text: str) -> list[float]:
@@ -105,14 +111,14 @@ def _if_sure(chance: Column, sure: float) -> Column:
 
 def _views(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for batch in batches:
             texts = batch["text"].fillna("")
             yield pd.DataFrame({
                 "id": batch["id"],
-                "text": [text_view(t.encode("utf-8", "surrogatepass"), t.split()) for t in texts],
+                "text": [text_view(t.encode("utf-8", "surrogatepass"), ascii_words(t), known) for t in texts],
                 "page": [page_view(*row) for row in zip(batch["source"], batch["lang"], texts)],
             })
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"id {kind}, text array<double>, page array<double>").select(
+    return map_rows(docs, run, "text array<double>, page array<double>").select(
         "id", array_to_vector("text").alias("text"), array_to_vector("page").alias("page"))

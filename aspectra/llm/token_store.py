@@ -12,7 +12,7 @@ leaves no half-written shard.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -66,12 +66,6 @@ class EliasFano:
         bits = np.unpackbits(self.lower[at // 8:(at + self.low + 7) // 8])[at % 8:at % 8 + self.low]
         return (high << self.low) | sum(int(b) << k for k, b in enumerate(bits))
 
-    def values(self) -> np.ndarray:
-        """All values at once."""
-        high = np.flatnonzero(np.unpackbits(self.upper)) - np.arange(self.n)
-        bits = np.unpackbits(self.lower)[:self.n * self.low].reshape(self.n, self.low).astype(np.int64)
-        return (high << self.low) | (bits << np.arange(self.low)).sum(axis=1)
-
 
 def write_token_store(docs: DataFrame, tokenizer: str, folder: str, *, end_id: int = 2,
                       shard_tokens: int = SHARD_TOKENS, id_col: str = "doc_id",
@@ -80,7 +74,8 @@ def write_token_store(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
 
     ``tokenizer`` is the text of a tokenizer file; ``end_id`` closes every
     document.  Null texts are empty.  Rows without an id come first; rows that
-    repeat an id stay side by side.  Other columns are ignored.
+    repeat an id stay side by side.  Other columns are ignored.  An empty table
+    gives a store without documents.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = byte_encoder(tokenizer)
@@ -96,7 +91,7 @@ def write_token_store(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
 
         for batch in in_small_batches(batches, "text"):
             for doc, text in zip(batch["id"], batch["text"]):
-                names.append(None if pd.isna(doc) else doc)
+                names.append(doc)
                 parts.append(np.append(encode(text), np.uint32(end_id)))
                 waiting += len(parts[-1])
                 if waiting >= shard_tokens:
@@ -107,11 +102,49 @@ def write_token_store(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
 
     docs = with_own_rows(docs, id_col, text_col)
     kind = docs.schema["id"].dataType.simpleString()
-    (docs.repartitionByRange("id").sortWithinPartitions("id")
-     .mapInPandas(run, f"shard long, n_tokens long, width int, docs array<{kind}>, ends binary, ids binary")
+    # The row's number splits an id that very many rows share.  Ids travel as
+    # text, since pandas rounds large ones beside a null.
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    (rows.repartitionByRange("id", "row").sortWithinPartitions("id", "row")
+     .select(F.col("id").cast("string").alias("id"), "text")
+     .mapInPandas(run, "shard long, n_tokens long, width int, docs array<string>, ends binary, ids binary")
+     .withColumn("docs", F.col("docs").cast(f"array<{kind}>"))
+     .withColumns({"first": F.array_min("docs"), "last": F.array_max("docs")})
      .write.option("compression", "zstd").parquet(folder))
 
 
+def _documents(shard, places: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Where the documents at these places of a shard start, and their ids."""
+    ids, ends = np.frombuffer(shard.ids, f"<u{shard.width}"), EliasFano(shard.ends)
+    for i in places:
+        start = ends.select(i - 1) if i else 0
+        yield start, ids[start:ends.select(i)]
+
+
+def find_documents(spark: SparkSession, folder: str, wanted: list, *, id_col: str = "doc_id") -> DataFrame:
+    """The id and ``ids`` (its tokens) of each stored document with one of the ``wanted`` ids.
+
+    Only shards whose range of ids holds a wanted one are read, and of their
+    boundaries only those of the documents found.
+    """
+    shards = spark.read.parquet(folder)
+    kind = shards.schema["docs"].dataType.elementType.simpleString()
+    near = F.lit(False)
+    for value in wanted:
+        near = near | F.lit(value).between(F.col("first"), F.col("last"))
+    names = {str(value) for value in wanted}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                places = [i for i, doc in enumerate(row.docs) if doc in names]
+                yield pd.DataFrame({"id": [row.docs[i] for i in places],
+                                    "ids": [ids.astype(np.int64) for _, ids in _documents(row, places)]})
+
+    return shards.where(near).withColumn("docs", F.col("docs").cast("array<string>")).mapInPandas(
+        run, "id string, ids array<long>").select(F.col("id").cast(kind).alias(id_col), "ids")
+
+
 def read_token_store(spark: SparkSession, folder: str, *, id_col: str = "doc_id") -> DataFrame:
     """One row per stored document: id, ``start`` in the whole corpus, ``n_tokens``, ``ids_crc32``."""
     shards = spark.read.parquet(folder)
@@ -122,14 +155,14 @@ def read_token_store(spark: SparkSession, folder: str, *, id_col: str = "doc_id"
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids = np.frombuffer(row.ids, f"<u{row.width}").astype("<u4")
-                ends = EliasFano(row.ends).values()
-                begins = np.concatenate([[0], ends[:-1]])
+                found = list(_documents(row, range(len(row.docs))))
                 yield pd.DataFrame({
-                    "shard": row.shard, "id": row.docs, "start": begins, "n_tokens": ends - begins,
-                    "ids_crc32": [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begins, ends)]})
+                    "shard": row.shard, "id": row.docs, "start": [start for start, _ in found],
+                    "n_tokens": [len(ids) for _, ids in found],
+                    "ids_crc32": [zlib.crc32(ids.astype("<u4").tobytes()) for _, ids in found]})
 
     kind = shards.schema["docs"].dataType.elementType.simpleString()
-    docs = shards.mapInPandas(run, f"shard long, id {kind}, start long, n_tokens long, ids_crc32 long")
+    docs = shards.withColumn("docs", F.col("docs").cast("array<string>")).mapInPandas(
+        run, "shard long, id string, start long, n_tokens long, ids_crc32 long")
     return docs.join(starts, "shard").select(
-        F.col("id").alias(id_col), (F.col("first") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+        F.col("id").cast(kind).alias(id_col), (F.col("first") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")

@@ -20,25 +20,39 @@ from aspectra.llm.toxicity import toxicity, train_toxicity
 from aspectra.session import cut_lineage, fresh_dir
 
 
-#: The column with the key of each row.
-ROW = "document_row"
+#: Marks the column with the key of each row.  A table can have columns of any name.
+KEY = {"corpus_pipeline": "row key"}
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with stored row keys, which don't change when rows are read again."""
-    return docs if ROW in docs.columns else cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
+def row_key(docs: DataFrame) -> str | None:
+    """The column with row keys, if a stage has added one."""
+    return next((f.name for f in docs.schema if f.metadata == KEY), None)
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select(ROW), ROW, "left_anti").select(docs.columns)
+def with_row_key(docs: DataFrame) -> DataFrame:
+    name = "document_row"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return docs.select("*", F.monotonically_increasing_id().alias(name, metadata=KEY))
 
 
-def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with stored row keys, which don't change when rows are read again, and the keys' column."""
+    docs = docs if row_key(docs) else cut_lineage(with_row_key(docs))
+    return docs, row_key(docs)
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    return docs.join(dropped.select(key), key, "left_anti").select([docs[c] for c in docs.columns])
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """The row with the smallest ``doc_id`` of each ``group``; a row without one only if no other has one."""
-    rows = cut_lineage(groups.join(docs.select(ROW, "doc_id"), ROW))
+    rows = cut_lineage(groups.select(F.col(key).alias("row"), "group").join(
+        docs.select(F.col(key).alias("row"), "doc_id"), "row"))
     first = rows.groupBy("group").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
-    return without(docs, rows.join(first.select(f"first.{ROW}"), ROW, "left_anti"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return without(docs, rows.join(first.select("first.row"), "row", "left_anti").withColumnRenamed("row", key), key)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,25 +60,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = train_toxicity(docs, table(spark, sf_dir, "labels"))
     kept = docs.where(toxicity(docs["text"], docs, model) < 0.5)
     # The keys are stored with the stage's result.
-    return kept if ROW in docs.columns else kept.withColumn(ROW, F.monotonically_increasing_id())
+    return kept if row_key(docs) else with_row_key(kept)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each text."""
-    docs = numbered(docs)
-    return one_of_each(docs, exact_duplicates(docs, id_col=ROW).select(ROW, F.col("keep_id").alias("group")))
+    docs, key = numbered(docs)
+    return one_of_each(docs, exact_duplicates(docs, id_col=key).select(key, F.col("keep_id").alias("group")), key)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar ones."""
-    docs = numbered(docs)
-    return one_of_each(docs, near_duplicates(docs, id_col=ROW).select(ROW, F.col("component_id").alias("group")))
+    docs, key = numbered(docs)
+    return one_of_each(docs, near_duplicates(docs, id_col=key).select(key, F.col("component_id").alias("group")), key)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    docs = numbered(docs)
-    return without(docs, benchmark_hits(docs, table(spark, sf_dir, "benchmark"), id_col=ROW).where("contaminated"))
+    docs, key = numbered(docs)
+    hits = benchmark_hits(docs, table(spark, sf_dir, "benchmark"), id_col=key)
+    return without(docs, hits.where("contaminated"), key)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,3 +32,11 @@ def test_benchmark_text_goes_by_row(spark, tmp_path):
     spark.createDataFrame([(1, LEAK)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = documents(spark, (None, LEAK), (1, LEAK), (1, "clean"), (None, "clean"))
     assert left(pipeline.drop_benchmark_text(spark, docs, str(tmp_path))) == [(1, "clean"), (None, "clean")]
+
+
+def test_a_column_named_like_the_row_key_is_left_alone(spark):
+    docs = documents(spark, (1, "a b"), (2, "a b"), (3, "c")).selectExpr("*", "1L AS document_row", "lang AS id")
+    once = pipeline.drop_exact_duplicates(spark, docs, "")
+    assert left(once) == [(1, "a b"), (3, "c")]
+    assert left(pipeline.drop_near_duplicates(spark, once, "")) == [(1, "a b"), (3, "c")]
+    assert {r.document_row for r in once.collect()} == {1}

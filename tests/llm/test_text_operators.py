@@ -12,9 +12,11 @@ from tokenizers import Tokenizer
 
 from aspectra.llm.decontamination import benchmark_hits, without_words
 from aspectra.llm.html_text import page_texts
+from aspectra.llm.near_dedup import near_duplicates
+from aspectra.llm.packing import pack_sequences
 from aspectra.llm.quality import quality_scores
 from aspectra.llm.token_counts import count_tokens
-from aspectra.llm.token_store import EliasFano, elias_fano, read_token_store, write_token_store
+from aspectra.llm.token_store import EliasFano, elias_fano, find_documents, read_token_store, write_token_store
 from aspectra.llm.tokens import read_tokenizer
 from aspectra.llm.url_filter import url_verdicts
 
@@ -93,6 +95,24 @@ def test_token_store_round_trip(spark, tmp_path):
         ids = np.array([*library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
         assert (r.start, r.n_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(ids.tobytes()))
         at += len(ids)
+    found = find_documents(spark, str(tmp_path / "store"), [1, 6, 99]).collect()
+    assert {r.doc_id: r.ids for r in found} == {
+        i: [*library.encode(TEXTS[i], add_special_tokens=False).ids, 2] for i in (1, 6)}
+    write_token_store(docs.limit(0), read_tokenizer(path), str(tmp_path / "empty"))
+    assert read_token_store(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_large_ids_beside_nulls_come_back_exactly(spark, tmp_path):
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(None, "a b", "u", 1), (large, "c d", "u", 2)], "doc_id long, text string, id string, hit int")
+    bench = spark.createDataFrame([(1, "x")], "item_id long, text string")
+    path = read_tokenizer(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    write_token_store(docs, path, str(tmp_path / "store"))
+    pages = docs.selectExpr("doc_id AS page_id", "id AS url", "text AS html", "hit")
+    for rows in (read_token_store(spark, str(tmp_path / "store")), pack_sequences(docs, path), benchmark_hits(docs, bench),
+                 near_duplicates(docs), url_verdicts(pages), page_texts(pages),
+                 count_tokens(docs, read_tokenizer(os.path.join(TOKENIZERS, "word_bpe_49k.json")), str(tmp_path / "cache"))):
+        assert {r[0] for r in rows.collect()} == {None, large}
 
 
 def test_elias_fano():
@@ -100,8 +120,7 @@ def test_elias_fano():
     for n, top in ((1, 0), (1, 10**6), (5, 3), (3000, 10**7), (2000, 500)):
         values = np.sort(rng.integers(0, top + 1, n))
         coded = EliasFano(elias_fano(values))
-        assert coded.values().tolist() == values.tolist()
-        assert [coded.select(i) for i in range(0, n, 7)] == values[::7].tolist()
+        assert [coded.select(i) for i in range(n)] == values.tolist()
 
 
 def test_page_texts(spark):
@@ -114,6 +133,18 @@ def test_page_texts(spark):
     assert rows[2].text == "" and rows[1].n_chars == len(rows[1].text) and len(rows) == 3
 
 
+def test_short_articles_without_a_heading(spark):
+    # Made-up pages.
+    around = '<nav><ul><li><a href="/">Home</a></li></ul></nav>', "<footer>Copyright of this page</footer>"
+    first = "The council met on Tuesday and agreed to repair the bridge before winter comes."
+    second = "Work starts in May, and traffic will use the old road until then."
+    frames = ["<article>{}</article>", '<div class="content">{}</div>', "<main>{}</main>"]
+    pages = [(i, "u", around[0] + frame.format(f"<p>{first}</p><p>{second}</p>") + around[1]) for i, frame in enumerate(frames)]
+    pages += [(3, "u", "<font>" * 20_000 + "<p>x</b>" * 2000)]  # unclosed elements take no time to speak of
+    rows = {r.page_id: r.text for r in page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [rows[i] for i in range(3)] == [f"{first}\n\n{second}"] * 3
+
+
 def test_quality(spark):
     rng = random.Random(5)
     rows = []
