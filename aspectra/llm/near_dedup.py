@@ -12,7 +12,7 @@ form one group.  The join finds the links like this:
    threshold is compared with the wanted recall, even if all its nodes branch
    as often as nodes can.
 3. In every node, all sets are compared with one leader, and links found so
-   far are followed to groups.  That ties copies together with one comparison
+   far are followed to groups; nodes still undecided try another leader.  That ties copies together with one comparison
    each, however many there are.  Nodes within one group are done.
 4. In the other nodes, every set outside the node's largest group is compared
    with all sets of other groups, as long as that is little work.  Nodes with
@@ -21,8 +21,8 @@ form one group.  The join finds the links like this:
 
 A comparison looks at one bit of each token, which tells most sets apart
 within the join.  Sets of one node can all be a little less similar than
-links need, so step 4 also compares parities of their shingles there, before
-any pair leaves the join.  Links are then confirmed on the full sets.
+links need, so parities of their shingles are compared as well before any pair
+leaves the join.  Links are then confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,8 @@ from aspectra.operators.components import connected_components
 from aspectra.operators.key_filter import probably_listed
 from aspectra.session import cut_lineage, discard
 
+#: So many leaders of each node in turn look for similar sets.
+LEADERS = 2
 #: A first node takes so many tokens.
 FIRST_STEPS = 2
 #: Each branch of a large node takes so many tokens.
@@ -60,6 +63,8 @@ BITS = [f"bits_{i}" for i in range(COMPARED // 64)]
 #: two sets differ in at least as many shingles as places.
 PLACES = 2048
 PARITY = [f"parity_{i}" for i in range(PLACES // 64)]
+#: Nodes carry the parity of a quarter of the places, each of four put together.
+FOLDED = [f"folded_{i}" for i in range(PLACES // 256)]
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -121,18 +126,22 @@ def _links(texts: _SetTexts, sets: DataFrame, trees: int, branches: int, percent
         tested = tested.union(new)
         return _confirmed(texts, new, percent)
 
-    own = F.struct("set", "n_shingles", *BITS).alias("own")
+    folded = [reduce(Column.bitwiseXOR, map(F.col, PARITY[i::len(FOLDED)])).alias(f) for i, f in enumerate(FOLDED)]
+    own = F.struct("set", "n_shingles", *BITS, *folded).alias("own")
     steps = [[F.element_at("tokens", FIRST_STEPS * tree + i + 1) for i in range(FIRST_STEPS)]
              for tree in range(trees)]
     nodes = sets.select(own, F.explode(F.array(*[
         F.struct(F.lit(tree).alias("tree"), F.xxhash64(F.lit(tree), *path).alias("node"))
         for tree, path in enumerate(steps)])).alias("at")).select("own", "at.*")
     for level in range(1, LEVELS + 1):
-        shared = _led(nodes)
-        led = shared.where(F.col("own.set") != F.col("leader.set")).where(_alike("own", "leader", percent))
-        found = found.union(confirm(led.select(*_pair("own.set", "leader.set"))))
-        undecided = _undecided(shared.drop("leader"), connected_components(found))
-        discard(nodes, shared)
+        undecided = nodes
+        for turn in range(LEADERS):
+            shared = _led(undecided.select("own", "tree", "node"), turn)
+            led = shared.where((F.col("own.set") != F.col("leader.set")) & _alike("own", "leader", percent)
+                               & _few_differ("own", "leader", percent, FOLDED))
+            found = found.union(confirm(led.select(*_pair("own.set", "leader.set"))))
+            last, undecided = undecided, _undecided(shared.drop("leader"), connected_components(found))
+            discard(last, shared)
         little = F.col("size") * (F.col("size") - F.col("most")) <= small * small
         compared = undecided if level == LEVELS else undecided.where(little)
         candidates = _across_groups(sets, compared, percent)
@@ -162,21 +171,21 @@ def _alike(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ <= most)
 
 
-def _few_differ(x: str, y: str, percent: int) -> Column:
+def _few_differ(x: str, y: str, percent: int, parity: list[str]) -> Column:
     """Whether two sets can be similar by the places where their parities differ.
 
     Similar sets differ in at most (100 - percent) / (100 + percent) of their
     shingles, counted in both, so this loses no similar pair.
     """
-    differ = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in parity), F.lit(0))
     return (100 + percent) * differ <= (100 - percent) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
 
 
-def _led(nodes: DataFrame) -> DataFrame:
-    """The nodes of two sets or more, with one of the sets as ``leader``."""
+def _led(nodes: DataFrame, turn: int) -> DataFrame:
+    """The nodes of two sets or more, with one of the sets as ``leader``, another one each turn."""
     leaders = cut_lineage(nodes.groupBy("node").agg(
         F.count(F.lit(1)).alias("size"),
-        F.min(F.struct(F.xxhash64("own.set", "node").alias("rank"), "own")).alias("first"),
+        F.min(F.struct(F.xxhash64(F.lit(turn), "own.set", "node").alias("rank"), "own")).alias("first"),
     ).where("size > 1").select("node", F.col("first.own").alias("leader")))
     # Both sides are shuffled on their own, so that large nodes can be split.
     led = cut_lineage(nodes.join(leaders, "node"))
@@ -212,7 +221,7 @@ def _across_groups(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     # A set is in many nodes, which files store well but memory doesn't: no broadcast.
     pairs = cut_lineage(few.hint("merge").join(nodes, "node").where(
         (F.col("group") != F.col("component")) & once & _alike("own", "other", percent)
-        & _few_differ("own", "other", percent)
+        & _few_differ("own", "other", percent, PARITY)
     ).select(*_pair("own.set", "other.set")))
     discard(nodes)
     return pairs

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: A worker remembers the hashes of this many words before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 class WordHashes(dict):
