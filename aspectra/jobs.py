@@ -25,7 +25,9 @@ from aspectra.operators import analytics as an
 from aspectra.operators import lexicon_audit as la
 from aspectra.operators import models
 from aspectra.operators import reviews as rv
+from aspectra.operators.examples import example_reviews
 from aspectra.operators.expansion import expand_lexicon
+from aspectra.operators.films import focus_by_film_band as _film_focus
 from aspectra.operators.matching import (
     LexiconIndex,
     leaf_aspect_scores as _leaf_scores,
@@ -36,11 +38,16 @@ from aspectra.operators.matching import (
     score_reviews,
 )
 from aspectra.operators.near_duplicates import near_duplicate_groups
+from aspectra.operators.opinions import aspect_opinion_words as _opinion_words
+from aspectra.operators.surges import aspect_surges as _surges
 from aspectra.operators.totals import band_aspect_totals as _band_totals
 from aspectra.operators.totals import rollup_all_bands, unpivot_slots
 from aspectra.plans import focus as fp
+from aspectra.plans.history import append_monthly_reports, read_report_history
 from aspectra.plans.incremental import merge_new_files
 from aspectra.plans.ingest import ingest_lines, quarantine_records
+from aspectra.plans.merging import merge_reviews, write_merged_reviews
+from aspectra.plans.repair import repair_lines
 from aspectra.plans.report import append_report as _append_report
 from aspectra.plans.report import report_lines as _report_lines
 from aspectra.session import cut_lineage, fresh_dir
@@ -510,3 +517,50 @@ def monthly_mention_trend(spark: SparkSession, root: str) -> DataFrame:
     reviews = wh.reviews().withColumn("review_day", review_day("time"))
     scored = score_reviews(reviews, wh.index(), wh.taxonomy, keep=("review_day", "band"))
     return an.monthly_mention_trend(scored, wh.taxonomy)
+
+
+def focus_by_film_band(spark: SparkSession, root: str) -> DataFrame:
+    """Aspect hits in all reviews of high, middle and low scored films.
+
+    The lines name no film, so the id that starts each of them stands in for it.
+    """
+    wh = Warehouse(spark, root)
+    return _film_focus(wh.reviews(), wh.index(), wh.taxonomy)
+
+
+def example_reviews_by_aspect(spark: SparkSession, root: str) -> DataFrame:
+    """The five comments of each band that speak most purely about each aspect."""
+    wh = Warehouse(spark, root)
+    return example_reviews(wh.reviews(), wh.index(), wh.taxonomy)
+
+
+def aspect_opinion_words(spark: SparkSession, root: str) -> DataFrame:
+    """The words that go with each aspect in praise and in complaints."""
+    wh = Warehouse(spark, root)
+    return _opinion_words(wh.reviews(), wh.index(), wh.taxonomy)
+
+
+def aspect_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a band mentions an aspect far more often than in the four weeks before."""
+    wh = Warehouse(spark, root)
+    reviews = wh.reviews().withColumn("review_day", review_day("time"))
+    return _surges(score_reviews(reviews, wh.index(), wh.taxonomy, keep=("review_day", "band")), wh.taxonomy)
+
+
+def merge_review_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Each review of the raw lines and the typed feed once, written as a typed table."""
+    wh = Warehouse(spark, root)
+    return write_merged_reviews(merge_reviews(wh.lines(), wh.records()), fresh_dir(spark, "merged-reviews"))
+
+
+def repair_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews recovered from rejected lines, written beside the lines that can't be repaired."""
+    return repair_lines(rv.rejected_lines(Warehouse(spark, root).lines()), fresh_dir(spark, "repaired-lines"))
+
+
+def report_history(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per run of a text report that grew by one run per landing month, with their changes."""
+    wh = Warehouse(spark, root)
+    folder = fresh_dir(spark, "report-history")
+    append_monthly_reports(wh.lines(), wh.index(), wh.taxonomy, folder)
+    return read_report_history(spark, folder, wh.taxonomy)

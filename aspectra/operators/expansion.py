@@ -15,79 +15,56 @@ leaf too, and the next round starts.  Nothing is ever removed and the
 vocabulary is finite, so the rounds reach a fixed point where no word
 qualifies.
 
-Each round is a Spark join of the (review, word) table with the (review,
-leaf) memberships on the review key; the (review, word) table is partitioned
-by that key and checkpointed once, so rounds only shuffle memberships.
+Each round reads the comments once and counts words and leaves inside the
+reading tasks, so only counts are shuffled and nothing is stored between rounds.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aspectra.operators.analytics import cjk_bigrams
-from aspectra.operators.matching import LexiconIndex, score_reviews
-from aspectra.session import cut_lineage
+from aspectra.operators.matching import MAX_LEXICON_ENTRIES, LexiconIndex
+from aspectra.operators.opinions import ANY_LEAF, count_leaf_words
 from aspectra.sources.taxonomy import Taxonomy
 
-KEYS = ["file_name", "line_no"]
-# Largest list of newly added words shipped to every task instead of shuffled.
-BROADCAST_WORDS = 200_000
+GROWN = "aspect_idx int, term string, round int, reviews bigint, confidence double"
 
 
 def expand_lexicon(reviews: DataFrame, index: LexiconIndex, taxonomy: Taxonomy, *,
                    min_reviews: int = 20, min_confidence: float = 0.6) -> DataFrame:
-    """The grown lexicon: aspect, term, round (0 = original), reviews, confidence."""
-    spark = reviews.sparkSession
-    terms = spark.createDataFrame([(t,) for t in sorted(set(index.terms))], "word string")
-    words = cut_lineage(
-        reviews.select(*KEYS, F.explode(cjk_bigrams(F.col("comment"))).alias("word"))
-        .join(F.broadcast(terms), "word", "left_anti")
-        .repartition(*KEYS)
-    )
-    support = words.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"))
+    """The grown lexicon: aspect, term, round (0 = original), reviews, confidence.
 
-    leaf_slots = F.lit([a.idx for a in taxonomy.leaves])
-    non_blank = LexiconIndex(tuple(e.__dict__.values()) for e in index.entries if e.term != "")
-    scored = score_reviews(reviews, non_blank, taxonomy, keep=KEYS)
-    members = cut_lineage(
-        scored.select(*KEYS, F.explode(F.filter(leaf_slots, lambda j: F.get(F.col("hits"), j) > 0))
-                      .alias("aspect_idx"))
-    )
-    added = spark.createDataFrame([], "word string, aspect_idx int, round int, reviews bigint, "
-                                      "confidence double")
+    A lexicon that grows beyond the size that can be matched fails the run.
+    """
+    spark = reviews.sparkSession
+    terms = [(e.aspect_idx, e.term) for e in index.entries if e.term]
+    listed, added = {"", *index.terms}, []
     for rnd in count(1):
-        cooc = words.join(members, KEYS).groupBy("word", "aspect_idx").agg(
-            F.count(F.lit(1)).alias("together"))
-        scored_words = (
-            cooc.join(support, "word")
-            .join(added.select("word"), "word", "left_anti")
-            .where(F.col("reviews") >= min_reviews)
-            .withColumn("confidence", F.col("together") / F.col("reviews"))
-            .where(F.col("confidence") >= min_confidence)
-        )
-        best = Window.partitionBy("word").orderBy(F.col("confidence").desc(), F.col("aspect_idx"))
-        fresh = cut_lineage(
-            scored_words.withColumn("r", F.row_number().over(best)).where(F.col("r") == 1)
-            .select("word", "aspect_idx", F.lit(rnd).alias("round"),
-                    F.col("reviews").cast("bigint"), "confidence")
+        known = spark.createDataFrame([(t,) for t in sorted(listed)], "word string")
+        anywhere = F.col("aspect_idx") == ANY_LEAF
+        words = count_leaf_words(reviews, terms).groupBy("word").agg(
+            F.max(F.when(anywhere, F.col("reviews"))).alias("reviews"),
+            F.max(F.when(~anywhere, F.struct("reviews", (-F.col("aspect_idx")).alias("leaf")))).alias("best"))
+        confidence = F.col("best.reviews") / F.col("reviews")
+        fresh = (
+            words.where((F.col("reviews") >= min_reviews) & (confidence >= min_confidence))
+            .join(F.broadcast(known), "word", "left_anti")
+            .select((-F.col("best.leaf")).cast("int"), "word", F.lit(rnd), "reviews", confidence)
+            .limit(MAX_LEXICON_ENTRIES + 1).collect()
         )
-        if fresh.isEmpty():
+        if not fresh:
             break
-        added = cut_lineage(added.unionByName(fresh))
-        # A common word is a hot join key on the (review, word) side; the new
-        # words are few, so they are broadcast when their count allows.
-        new_words = fresh.select("word", "aspect_idx")
-        if fresh.count() <= BROADCAST_WORDS:
-            new_words = F.broadcast(new_words)
-        new_members = words.join(new_words, "word").select(*KEYS, "aspect_idx")
-        members = cut_lineage(members.unionByName(new_members).distinct())
+        added += [tuple(row) for row in fresh]
+        terms += [(row[0], row[1]) for row in fresh]
+        listed |= {row[1] for row in fresh}
+        if len(terms) > MAX_LEXICON_ENTRIES:
+            raise ValueError(f"the lexicon grew to more than {MAX_LEXICON_ENTRIES} entries")
 
-    keys = F.create_map(*[x for a in taxonomy.aspects for x in (F.lit(a.idx), F.lit(a.key))])
-    grown = added.select(F.element_at(keys, F.col("aspect_idx")).alias("aspect"),
-                         F.col("word").alias("term"), "round", "reviews", "confidence")
+    grown = spark.createDataFrame(added, GROWN).select(
+        F.get(F.lit(list(taxonomy.keys)), F.col("aspect_idx")).alias("aspect"), "term", "round", "reviews", "confidence")
     original = index.pairs_frame(spark, taxonomy).select(
         "aspect", "term", F.lit(0).alias("round"), F.lit(None).cast("bigint").alias("reviews"),
         F.lit(None).cast("double").alias("confidence"))

@@ -167,7 +167,7 @@ class LexiconIndex:
 
 # -- the two matchers ----------------------------------------------------------
 
-def _build_matcher(terms, few_terms):
+def build_matcher(terms, few_terms):
     """A function text -> sorted entry ids whose term occurs in the text.
 
     A small lexicon is searched term by term; a large one with an
@@ -224,7 +224,7 @@ def _automaton_scorer(shipped, rollup, width, text_col, keep, want_vector, want_
         import numpy as np
 
         terms, entry_slot = shipped.value
-        find = _build_matcher(terms, few_terms)
+        find = build_matcher(terms, few_terms)
         slot_of = np.asarray(entry_slot, dtype=np.int64)
         roll = np.asarray(rollup, dtype=np.int64)
 
@@ -266,7 +266,7 @@ def _pair_counter(shipped, text_col, by, few_terms=FEW_TERMS):
         import pandas as pd
 
         terms, pair_of = shipped.value
-        find = _build_matcher(terms, few_terms)
+        find = build_matcher(terms, few_terms)
         for pdf in batches:
             counts: Counter = Counter()
             keys = pdf[list(by)].itertuples(index=False, name=None)
@@ -428,6 +428,41 @@ def score_and_sum(
     return partials.groupBy(*by).agg(*sums)
 
 
+def reduce_scored(
+    reviews: DataFrame,
+    index: LexiconIndex,
+    taxonomy: Taxonomy,
+    keep: tuple[str, ...] | list[str],
+    reduce,
+    schema: str,
+    *,
+    text: str = "comment",
+    method: str = "auto",
+) -> DataFrame:
+    """The rows that ``reduce(kept columns, hit vectors)`` makes of each Arrow batch of reviews.
+
+    For results that need few of the reviews: the rest never leave the task.
+    """
+    keep = list(keep)
+    if method == "auto":
+        method = "automaton" if automaton_available() else "native"
+    if method == "native":
+        width = taxonomy.width
+
+        def run(batches):
+            import numpy as np
+
+            for pdf in batches:
+                yield reduce(pdf[keep], np.array(list(pdf["hits"]), dtype=np.int64).reshape(-1, width))
+
+        return score_reviews(reviews, index, taxonomy, text=text, keep=keep, method="native").mapInPandas(run, schema)
+    shipped = reviews.sparkSession.sparkContext.broadcast(
+        (index.terms, [e.aspect_idx for e in index.entries]))
+    fn = _automaton_scorer(shipped, taxonomy.rollup_matrix(), taxonomy.width, text, keep,
+                           True, False, False, reduce=reduce)
+    return reviews.select(*dict.fromkeys([*keep, text])).mapInPandas(fn, schema)
+
+
 def _batch_pairs(leaves):
     """A function giving, per distinct key row of one batch, the reviews that hit both of two leaves."""
 

@@ -450,6 +450,128 @@ SELECT CAST(month AS DATE) AS month, band, aspect_idx, aspect, CAST(reviews AS B
 FROM counted"""
 
 
+# -- films, examples, opinions, surges ---------------------------------------------------------
+
+FILMS_CTE = """
+films AS (
+  SELECT id, CASE WHEN sum(score) >= 8 * count(*) THEN 'high' WHEN sum(score) <= 3 * count(*) THEN 'low'
+                  ELSE 'middle' END AS band, count(*) AS n
+  FROM reviews WHERE id <> '' GROUP BY id)"""
+
+FOCUS_BY_FILM_BAND_SQL = "WITH totals AS (" + _band_totals(
+    "film_reviews", reviews_cte=CLASSIFIED_CTE + "," + FILMS_CTE + """,
+film_reviews AS (SELECT f.band, r.comment FROM reviews r JOIN films f USING (id))""") + ")," + CLASSIFIED_CTE + (
+    "," + FILMS_CTE) + """,
+sizes AS (SELECT band, count(*) AS films, sum(n) AS reviews FROM films GROUP BY band)
+SELECT band, aspect_idx, aspect, CAST(coalesce(films, 0) AS BIGINT) AS films,
+       CAST(coalesce(reviews, 0) AS BIGINT) AS reviews, hits
+FROM totals LEFT JOIN sizes USING (band)"""
+
+EXAMPLE_REVIEWS_BY_ASPECT_SQL = _with(CLASSIFIED_CTE, lexicon_cte(), ROLLUP_CTE) + """,
+comments AS (SELECT band, comment, count(*) AS reviews FROM reviews GROUP BY band, comment),
+leaf_hits AS (SELECT c.band, c.comment, l.aspect, count(*) AS hits
+              FROM comments c JOIN lexicon l ON contains(c.comment, l.term) GROUP BY 1, 2, 3),
+whole AS (SELECT band, comment, sum(hits) AS total FROM leaf_hits GROUP BY 1, 2),
+rolled AS (SELECT h.band, h.comment, c.target AS aspect, sum(h.hits) AS hits
+           FROM leaf_hits h JOIN counts_for c ON c.leaf = h.aspect GROUP BY 1, 2, 3),
+ranked AS (SELECT r.band, r.aspect, r.comment, r.hits, r.hits / w.total AS focus,
+             row_number() OVER (PARTITION BY r.band, r.aspect
+               ORDER BY r.hits / w.total DESC, r.hits DESC, length(r.comment), r.comment) AS pos
+           FROM rolled r JOIN whole w USING (band, comment))
+SELECT r.band, t.aspect_idx, r.aspect, CAST(r.pos AS INTEGER) AS pos, r.comment, CAST(r.hits AS BIGINT) AS hits,
+       r.focus, CAST(c.reviews AS BIGINT) AS reviews
+FROM ranked r JOIN comments c USING (band, comment) JOIN aspect_taxonomy t ON t.aspect = r.aspect
+WHERE r.pos <= 5"""
+
+ASPECT_OPINION_WORDS_SQL = _with(CLASSIFIED_CTE, lexicon_cte()) + r""",
+clauses AS (
+  SELECT row_number() OVER () AS review, band, unnest(regexp_split_to_array(comment,
+    '[，。！？；…~!?;\x{9}-\x{d} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]'
+  )) AS clause
+  FROM reviews WHERE band IN ('high', 'low')),
+texts AS (SELECT DISTINCT clause FROM clauses),
+about AS (SELECT DISTINCT t.clause, l.aspect FROM texts t JOIN lexicon l ON l.term <> '' AND contains(t.clause, l.term)),
+positions AS (SELECT clause, unnest(range(1, length(clause))) AS i FROM texts),
+pairs AS (SELECT DISTINCT clause, substr(clause, i, 2) AS word FROM positions
+          WHERE regexp_full_match(substr(clause, i, 2), '[\x{4e00}-\x{9fff}]{2}')),
+sizes AS (SELECT a.aspect, count(DISTINCT c.review) FILTER (WHERE c.band = 'high') AS all_high,
+                 count(DISTINCT c.review) FILTER (WHERE c.band = 'low') AS all_low
+          FROM clauses c JOIN about a USING (clause) GROUP BY a.aspect),
+counted AS (SELECT a.aspect, p.word, count(DISTINCT c.review) FILTER (WHERE c.band = 'high') AS high,
+                   count(DISTINCT c.review) FILTER (WHERE c.band = 'low') AS low
+            FROM clauses c JOIN about a USING (clause) JOIN pairs p USING (clause) GROUP BY a.aspect, p.word),
+leaning AS (SELECT c.*, CASE WHEN s.all_high > 0 THEN c.high / s.all_high ELSE 0 END
+                        - CASE WHEN s.all_low > 0 THEN c.low / s.all_low ELSE 0 END AS lean,
+                   c.high * greatest(s.all_low, 1) - c.low * greatest(s.all_high, 1) AS exact
+            FROM counted c JOIN sizes s USING (aspect)
+            WHERE NOT EXISTS (SELECT 1 FROM lexicon l WHERE l.aspect = c.aspect AND contains(l.term, c.word))),
+ranked AS (SELECT *, CASE WHEN exact > 0 THEN 'praise' ELSE 'complaint' END AS side,
+                  row_number() OVER (PARTITION BY aspect, exact > 0 ORDER BY abs(exact) DESC, word) AS pos
+           FROM leaning WHERE exact <> 0)
+SELECT aspect, side, CAST(pos AS INTEGER) AS pos, word, CAST(high AS BIGINT) AS high, CAST(low AS BIGINT) AS low, lean
+FROM ranked WHERE pos <= 20"""
+
+ASPECT_SURGES_SQL = _with(CLASSIFIED_CTE, lexicon_cte(), ROLLUP_CTE) + f""",
+dated AS (SELECT row_number() OVER () AS review, band, comment, {REVIEW_DAY_SQL} AS day FROM reviews),
+sizes AS (SELECT band, day, count(*) AS n FROM dated WHERE day IS NOT NULL GROUP BY band, day),
+hit AS (SELECT DISTINCT d.review, d.band, d.day, c.target AS aspect
+        FROM dated d JOIN lexicon l ON contains(d.comment, l.term) JOIN counts_for c ON c.leaf = l.aspect),
+mentions AS (SELECT band, day, aspect, count(*) AS x FROM hit GROUP BY 1, 2, 3),
+daily AS (SELECT s.band, s.day, t.aspect_idx, t.aspect, s.n::HUGEINT AS n, coalesce(m.x, 0)::HUGEINT AS x
+          FROM sizes s CROSS JOIN aspect_taxonomy t
+          LEFT JOIN mentions m ON m.band = s.band AND m.day = s.day AND m.aspect = t.aspect),
+compared AS (SELECT a.band, a.day, a.aspect_idx, a.aspect, a.n, a.x, sum(b.n)::HUGEINT AS bn, sum(b.x)::HUGEINT AS bx
+             FROM daily a JOIN daily b ON b.band = a.band AND b.aspect = a.aspect
+               AND b.day BETWEEN a.day - 28 AND a.day - 1
+             GROUP BY ALL),
+surging AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY band, aspect ORDER BY day) AS INTEGER) AS run
+            FROM compared
+            WHERE x >= 5 AND bn > 0 AND x * bn > bx * n
+              AND (x * bn - bx * n) * (x * bn - bx * n) * (n + bn) >= 9 * n * bn * (x + bx) * (n + bn - x - bx))
+SELECT band, aspect_idx, aspect, min(day) AS first_day, max(day) AS last_day, CAST(sum(n) AS BIGINT) AS reviews,
+       CAST(sum(x) AS BIGINT) AS mentions, arg_min(bx / bn, day) AS usual_rate
+FROM surging GROUP BY band, aspect_idx, aspect, run"""
+
+
+# -- merged sources, repaired lines, report history ------------------------------------------------
+
+MERGE_REVIEW_SOURCES_SQL = _with(CLASSIFIED_CTE, RECORDS_CTE) + f""",
+both_sources AS (
+  SELECT id, score, time, comment, band, 1 AS line, 0 AS record FROM reviews
+  UNION ALL SELECT coalesce(id, ''), score, time, comment, band, 0, 1 FROM record_reviews)
+SELECT id, score, {REVIEW_DAY_SQL} AS review_day, comment, band, CAST(sum(line) AS BIGINT) AS line_copies,
+       CAST(sum(record) AS BIGINT) AS record_copies
+FROM both_sources GROUP BY ALL"""
+
+REPAIR_REJECTED_LINES_SQL = _with(CLASSIFIED_CTE) + r""",
+separated AS (SELECT file_name, line_no, rtrim(value, ',') AS line, regexp_extract(rtrim(value, ','), '[,:]') AS sep
+              FROM classified WHERE outcome IN ('bad_arity', 'bad_score')),
+fields AS (SELECT *, string_split(line, sep) AS f FROM separated WHERE sep <> ''),
+mended AS (SELECT file_name, line_no, f[1] AS id, f[3] AS time, substr(line, length(f[1]) + length(f[2]) + length(f[3]) + 4) AS comment,
+             regexp_replace(translate(trim(f[2], ' '), '０１２３４５６７８９', '0123456789'), '\.0$', '') AS score
+           FROM fields WHERE len(f) >= 4)
+SELECT file_name, line_no, id, CAST(score AS INTEGER) AS score, time, comment,
+       CASE WHEN CAST(score AS INTEGER) >= 8 THEN 'high' WHEN CAST(score AS INTEGER) <= 3 THEN 'low'
+            ELSE 'middle' END AS band
+FROM mended WHERE regexp_full_match(score, '[0-9]{1,2}') AND comment <> ''"""
+
+REPORT_HISTORY_SQL = _with(CLASSIFIED_CTE, lexicon_cte(), ROLLUP_CTE) + f""",
+months AS (SELECT month, row_number() OVER (ORDER BY month) AS run
+           FROM (SELECT DISTINCT date_trunc('month', {LANDING_DAY_SQL}) AS month FROM review_lines)
+           WHERE month IS NOT NULL),
+leaf_hits AS (SELECT date_trunc('month', {LANDING_DAY_SQL.replace('file_name', 'r.file_name')}) AS month, r.band,
+                     l.aspect, count(*) AS hits
+              FROM reviews r JOIN lexicon l ON contains(r.comment, l.term) GROUP BY 1, 2, 3),
+rolled AS (SELECT h.month, h.band, c.target AS aspect, sum(h.hits) AS hits
+           FROM leaf_hits h JOIN counts_for c ON c.leaf = h.aspect GROUP BY 1, 2, 3),
+filled AS (SELECT m.run, b.band, t.aspect_idx, t.aspect, CAST(coalesce(r.hits, 0) AS BIGINT) AS hits
+           FROM months m CROSS JOIN bands b CROSS JOIN aspect_taxonomy t
+           LEFT JOIN rolled r ON r.month = m.month AND r.band = b.band AND r.aspect = t.aspect)
+SELECT CAST(run AS INTEGER) AS run, band, aspect_idx, aspect, hits,
+       hits - lag(hits) OVER (PARTITION BY band, aspect_idx ORDER BY run) AS change
+FROM filled"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> specification SQL, for every query that has one."""
     return {
@@ -503,6 +625,13 @@ def oracle_queries() -> dict[str, str]:
         "top_reviewers_by_band": TOP_REVIEWERS_BY_BAND_SQL,
         "monthly_mention_trend": MONTHLY_MENTION_TREND_SQL,
         "reviewer_weighted_focus_by_band": REVIEWER_WEIGHTED_FOCUS_BY_BAND_SQL,
+        "focus_by_film_band": FOCUS_BY_FILM_BAND_SQL,
+        "example_reviews_by_aspect": EXAMPLE_REVIEWS_BY_ASPECT_SQL,
+        "aspect_opinion_words": ASPECT_OPINION_WORDS_SQL,
+        "aspect_surges": ASPECT_SURGES_SQL,
+        "merge_review_sources": MERGE_REVIEW_SOURCES_SQL,
+        "repair_rejected_lines": REPAIR_REJECTED_LINES_SQL,
+        "report_history": REPORT_HISTORY_SQL,
         "incremental_focus_totals": FOCUS_BY_BAND_SQL,
         "streaming_focus_by_band": FOCUS_BY_BAND_SQL,
         "streaming_ingest_reviews": INGEST_REVIEW_LINES_SQL,
