@@ -72,6 +72,9 @@ def labelled_pages(n: int = 180, seed: int = 4) -> list[str]:
         if i % 3 == 0:
             at = rng.randrange(1, len(parts) + 1)
             parts.insert(at, rng.choice(WITHIN).replace(">", " data-other>", 1))
+        if i % 6 == 4:  # the article stands in the body, without an element of its own
+            article = "{}"
+            parts = [part if "data-other" in part else part.replace(">", " data-main>", 1) for part in parts]
         before, after = rng.sample(BEFORE, rng.randint(1, 3)), rng.sample(AFTER, rng.randint(1, 3))
         body = "".join([*before, article.replace("{}", "".join(parts)), *after])
         if i % 4 == 0:
