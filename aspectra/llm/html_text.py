@@ -133,8 +133,8 @@ def evidence(blocks: list[Block]) -> list[list[str]]:
     for block in blocks:
         share = block.linked / block.letters if block.letters else 0
         size = "none" if not block.letters else min(4, int(math.log10(block.letters + 1) * 2))
-        above = blocks[max(block.parent, 0)]
-        out.append(["all", f"tag {block.tag}", f"in {above.tag} {'with' if above.names else 'without'} names",
+        above = blocks[max(block.parent, 0)].tag
+        out.append(["all", f"tag {block.tag}", f"in {'body' if above in ('page', 'html') else above}",
                     *(() if block.names else (f"{block.tag} without names",)),
                     f"size {size}", f"links {math.ceil(share * 3)}", f"sentences {min(block.sentences, 2)}",
                     *(f"name {n}" for n in set(block.names))])

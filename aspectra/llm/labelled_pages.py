@@ -18,7 +18,10 @@ PROSE = ("The river rose again last night, and the lower meadows stood under wat
 ARTICLES = ("<article data-main>{}</article>", "<main data-main>{}</main>", "<main><article data-main>{}</article></main>",
             '<div class="content" data-main>{}</div>', '<div id="post" class="entry-content" data-main>{}</div>',
             '<div class="article body" data-main>{}</div>', '<section class="story text" data-main>{}</section>',
-            "<div data-main>{}</div>", "<main data-main>{}</main>")
+            '<div class="{name}" data-main>{}</div>', "<div data-main>{}</div>", "<main data-main>{}</main>")
+
+#: Names of elements that hold a whole page.
+WRAPPERS = ("page", "wrapper", "container", "site", "layout grid", "outer")
 
 BEFORE = ('<nav><ul><li><a href="/a">Home</a></li><li><a href="/b">World news</a></li></ul></nav>',
           '<header><h1>The Daily Example</h1><p>Independent since 1990</p></header>',
@@ -51,7 +54,7 @@ WITHIN = ('<aside class="related"><p>Read also: <a href="/z">A dry summer</a></p
           '<div class="comments"><p>Well said.</p></div>')
 
 
-def labelled_pages(n: int = 180, seed: int = 4) -> list[str]:
+def labelled_pages(n: int = 240, seed: int = 4) -> list[str]:
     rng = Random(seed)
 
     def prose() -> str:
@@ -68,16 +71,17 @@ def labelled_pages(n: int = 180, seed: int = 4) -> list[str]:
             parts = [f"<h1>{PROSE[2]}</h1>", f"<p>{rng.choice(PROSE[2:5])}</p>"][rng.randint(0, 1):]
         elif i % 5 < 3:  # short articles without a heading
             parts = [f"<p>{' '.join(rng.sample(PROSE, 2))}</p>" for _ in range(rng.choice([1, 1, 2, 4]))]
-        article = rng.choice(ARTICLES + 3 * ARTICLES[-2:])
+        article = rng.choice(ARTICLES + 3 * ARTICLES[-3:])
         if i % 3 == 0:
             at = rng.randrange(1, len(parts) + 1)
             parts.insert(at, rng.choice(WITHIN).replace(">", " data-other>", 1))
-        if i % 6 == 4:  # the article stands in the body, without an element of its own
+        if i % 3 == 1:  # the article stands in the body, without an element of its own
             article = "{}"
             parts = [part if "data-other" in part else part.replace(">", " data-main>", 1) for part in parts]
         before, after = rng.sample(BEFORE, rng.randint(1, 3)), rng.sample(AFTER, rng.randint(1, 3))
+        article = article.replace("{name}", "".join(rng.choices("abcdefghij", k=6)))  # a name that says nothing
         body = "".join([*before, article.replace("{}", "".join(parts)), *after])
         if i % 4 == 0:
-            body = f'<div class="page wrapper container">{body}</div>'
+            body = f'<div class="{rng.choice(WRAPPERS)}">{body}</div>'
         pages.append(f"<html><head><title>High water</title></head><body>{body}</body></html>")
     return pages
