@@ -15,37 +15,73 @@ from aspectra.operators.analytics import CJK_FIRST, CJK_LAST, top_k
 from aspectra.operators.matching import FEW_TERMS, LexiconIndex, automaton_available, build_matcher
 from aspectra.sources.taxonomy import Taxonomy
 
-WORD_PATTERN = f"(?=([{CJK_FIRST}-{CJK_LAST}]{{2}}))"
 # Punctuation and white space (every character that Unicode calls so) that end a clause.
 CLAUSE_END = "[，。！？；…~!?;\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 #: Stands for "whatever the leaf" in the counts of whole comments.
 ANY_LEAF = -1
+#: Words are counted for about so many characters of text at a time.
+PIECE = 1 << 20
+
+
+def _pieces(batches, text_col):
+    """The batches in pieces of whole reviews, so that long texts don't need more memory."""
+    for batch in batches:
+        for _, piece in batch.groupby(batch[text_col].str.len().fillna(0).cumsum() // PIECE):
+            yield piece
 
 
 def _word_counter(shipped, text_col, by, clause_end):
     def run(batches):
         import re
-        from collections import Counter
 
+        import numpy as np
         import pandas as pd
 
         terms, slots = shipped.value
+        slots = np.asarray(slots, dtype=np.int64)
         find = build_matcher(terms, FEW_TERMS if automaton_available() else len(terms))
-        words_of = re.compile(WORD_PATTERN).findall
-        parts_of = re.compile(clause_end).split if clause_end else lambda text: (text,)
-        always = () if clause_end else (ANY_LEAF,)
-        for pdf in batches:
-            counts: Counter = Counter()
-            keys = pdf[by].itertuples(index=False, name=None) if by else [()] * len(pdf)
-            for key, text in zip(keys, pdf[text_col]):
-                found = set()
-                for part in parts_of(text or ""):
-                    leaves = {*always, *(slots[i] for i in find(part))}
-                    if leaves:
-                        words = {"", *words_of(part)}
-                        found.update((leaf, word) for leaf in leaves for word in words)
-                counts.update((*key, *pair) for pair in found)
-            yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=[*by, "aspect_idx", "word", "reviews"])
+        split = re.compile(clause_end).split if clause_end else None
+        first, span = ord(CJK_FIRST), ord(CJK_LAST) - ord(CJK_FIRST) + 1
+        no_word = span * span
+        for pdf in _pieces(batches, text_col):
+            # The parts (clauses or whole comments) in which words are looked up, and the review of each.
+            texts = [text or "" for text in pdf[text_col]]
+            parts, review = texts, np.arange(len(texts))
+            if split:
+                clauses = [split(text) for text in texts]
+                parts = [part for group in clauses for part in group]
+                review = np.repeat(review, [len(group) for group in clauses])
+            found = [find(part) for part in parts]
+            about = np.zeros((int(slots.max(initial=-1)) + 1, len(parts)), dtype=bool)
+            about[slots[[i for ids in found for i in ids]], np.repeat(np.arange(len(parts)), [len(ids) for ids in found])] = True
+
+            # Every word as a number, with its part; each part also holds the word ''.
+            codes = np.frombuffer("\n".join([*parts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64) - first
+            part = np.repeat(np.arange(len(parts)), [len(text) + 1 for text in parts])
+            chinese = (codes >= 0) & (codes < span)
+            at = np.flatnonzero(chinese[:-1] & chinese[1:])
+            word = np.concatenate([codes[at] * span + codes[at + 1], np.full(len(parts), no_word)])
+            part = np.concatenate([part[at], np.arange(len(parts))])
+
+            group = pdf.groupby(by, dropna=False, sort=False).ngroup().to_numpy() if by else np.zeros(len(pdf), np.int64)
+            cells, cell = np.unique(group[review[part]] * (no_word + 1) + word, return_inverse=True)
+            once = review[part] * len(cells) + cell
+            order = np.argsort(once)
+            once, part, cell = once[order], part[order], cell[order]
+            names = np.array(["" if w == no_word else chr(w // span + first) + chr(w % span + first)
+                              for w in (cells % (no_word + 1)).tolist()], dtype=object)
+            keys = pdf[by].iloc[np.unique(group, return_index=True)[1]]
+
+            everywhere = [] if split else [(ANY_LEAF, np.ones(len(parts), dtype=bool))]
+            for leaf, said in [*everywhere, *enumerate(about)]:
+                here = np.flatnonzero(said[part])
+                # A review counts once for a word, however often it uses it.
+                here = here[np.diff(once[here], prepend=-1) != 0]
+                counts = np.bincount(cell[here], minlength=len(cells))
+                some = np.flatnonzero(counts)
+                if len(some):
+                    out = keys.iloc[cells[some] // (no_word + 1)].reset_index(drop=True)
+                    yield out.assign(aspect_idx=leaf, word=names[some], reviews=counts[some])
 
     return run
 
