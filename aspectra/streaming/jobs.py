@@ -27,6 +27,7 @@ from aspectra.operators.matching import LexiconIndex, score_and_sum, score_revie
 from aspectra.operators.totals import band_totals_from_sums, slot_sums, unpivot_slots
 from aspectra.plans.ingest import classified_for_storage, write_ingest
 from aspectra.plans.versions import commit_version, last_version
+from aspectra.session import cut_lineage, discard
 from aspectra.sources.lines import lines_of_splits, number_lines
 from aspectra.sources.taxonomy import Taxonomy
 
@@ -148,9 +149,13 @@ def focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session, version = batch.sparkSession, batch_id + 1
+        # Spark keeps the state of those partitions only that are read to their end.
+        # A join with the bands may stop earlier, and a replay needs no totals at all.
+        sums = cut_lineage(batch)
         if version > last_version(session, table):  # else the batch is a replay
-            band_totals_from_sums(batch, taxonomy).write.mode("overwrite").parquet(f"{table}/totals/version={version}")
+            band_totals_from_sums(sums, taxonomy).write.mode("overwrite").parquet(f"{table}/totals/version={version}")
             commit_version(session, table, version)
+        discard(sums)
 
     return _start(sums.writeStream.outputMode("complete").foreachBatch(write), opts, "focus_by_band")
 
