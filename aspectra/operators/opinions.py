@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aspectra.functions.text import text_pieces
 from aspectra.operators.analytics import CJK_FIRST, CJK_LAST, top_k
 from aspectra.operators.matching import FEW_TERMS, LexiconIndex, automaton_available, build_matcher
 from aspectra.sources.taxonomy import Taxonomy
@@ -19,15 +20,6 @@ from aspectra.sources.taxonomy import Taxonomy
 CLAUSE_END = "[，。！？；…~!?;\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 #: Stands for "whatever the leaf" in the counts of whole comments.
 ANY_LEAF = -1
-#: Words are counted for about so many characters of text at a time.
-PIECE = 1 << 20
-
-
-def _pieces(batches, text_col):
-    """The batches in pieces of whole reviews, so that long texts don't need more memory."""
-    for batch in batches:
-        for _, piece in batch.groupby(batch[text_col].str.len().fillna(0).cumsum() // PIECE):
-            yield piece
 
 
 def _word_counter(shipped, text_col, by, clause_end):
@@ -43,7 +35,7 @@ def _word_counter(shipped, text_col, by, clause_end):
         split = re.compile(clause_end).split if clause_end else None
         first, span = ord(CJK_FIRST), ord(CJK_LAST) - ord(CJK_FIRST) + 1
         no_word = span * span
-        for pdf in _pieces(batches, text_col):
+        for pdf in text_pieces(batches, text_col):
             # The parts (clauses or whole comments) in which words are looked up, and the review of each.
             texts = [text or "" for text in pdf[text_col]]
             parts, review = texts, np.arange(len(texts))
