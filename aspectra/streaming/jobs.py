@@ -171,14 +171,14 @@ def landing_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: Le
     """
     reviews = rv.valid_reviews(landed_lines_stream(spark, opts)).select(
         landing_day("file_name").alias("landing_day"), "band", "comment")
-    scored = score_reviews(reviews, index, taxonomy, keep=("landing_day", "band"))
-    sums = slot_sums(scored, ["landing_day", "band"], taxonomy)
+    sums = score_and_sum(reviews, index, taxonomy, ("landing_day", "band"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = unpivot_slots(batch, ["landing_day", "band"], taxonomy,
                              extra=["reviews"])
         (
-            rows.write.mode("overwrite")
+            # Each day and band is a few rows, so one task writes many of them.
+            rows.hint("rebalance", "landing_day").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("landing_day", "band")
             .parquet(table)
