@@ -11,9 +11,10 @@ form one group.  The join finds the links like this:
    share a node.  Independent trees are repeated until a pair just at the
    threshold is compared with the wanted recall, even if all its nodes branch
    as often as nodes can.
-3. In every node, all sets are compared with one leader, and links found so
-   far are followed to groups; nodes still undecided try another leader.  That ties copies together with one comparison
-   each, however many there are.  Nodes within one group are done.
+3. In every node, all sets are compared with two leaders, and links found so
+   far are followed to groups.  Copies mostly have the same leaders in all their
+   nodes, so a few comparisons each tie them together, however many there are.
+   Nodes within one group are done.
 4. In the other nodes, every set outside the node's largest group is compared
    with all sets of other groups, as long as that is little work.  Nodes with
    more work branch by new tokens.  What the last level leaves is compared like
@@ -41,10 +42,8 @@ from aspectra.llm.rows import map_rows
 from aspectra.llm.shingles import WordHashes, ascii_words, shingle_hashes
 from aspectra.operators.components import connected_components
 from aspectra.operators.key_filter import probably_listed
-from aspectra.session import cut_lineage, discard
+from aspectra.session import cut_lineage, discard, parts_of
 
-#: So many leaders of each node in turn look for similar sets.
-LEADERS = 2
 #: A first node takes so many tokens.
 FIRST_STEPS = 2
 #: Each branch of a large node takes so many tokens.
@@ -87,14 +86,14 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     sets = cut_lineage(
         sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_key")
         .agg(F.min(F.struct("id", "n_shingles", *BITS, *PARITY, "tokens")).alias("one"))
-        .select(F.monotonically_increasing_id().alias("set"), "set_key", "one.*"))
+        .select(F.monotonically_increasing_id().alias("set"), "set_key", "one.*"), parts_of(sketches))
     groups = connected_components(
         _links(_SetTexts(docs, sets, words), sets, trees, branches, percent, small, seed))
     grouped = cut_lineage(
         sets.select("set", "set_key", "id").join(groups.withColumnRenamed("id", "set"), "set", "left")
-        .select("set_key", "id", F.coalesce("component", "set").alias("component")))
+        .select("set_key", "id", F.coalesce("component", "set").alias("component")), parts_of(sets))
     first = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    classes = cut_lineage(grouped.join(first, "component").select("set_key", "component_id"))
+    classes = cut_lineage(grouped.join(first, "component").select("set_key", "component_id"), parts_of(sets))
     discard(sets, grouped)
     component = F.coalesce("component_id", "id")
     return sketches.select("id", "n_shingles", "set_key").join(classes, "set_key", "left").select(
@@ -133,23 +132,26 @@ def _links(texts: _SetTexts, sets: DataFrame, trees: int, branches: int, percent
     nodes = sets.select(own, F.explode(F.array(*[
         F.struct(F.lit(tree).alias("tree"), F.xxhash64(F.lit(tree), *path).alias("node"))
         for tree, path in enumerate(steps)])).alias("at")).select("own", "at.*")
+    parts = trees * parts_of(sets)
     for level in range(1, LEVELS + 1):
-        undecided = nodes
-        for turn in range(LEADERS):
-            shared = _led(undecided.select("own", "tree", "node"), turn)
-            led = shared.where((F.col("own.set") != F.col("leader.set")) & _alike("own", "leader", percent)
-                               & _few_differ("own", "leader", percent, FOLDED))
-            found = found.union(confirm(led.select(*_pair("own.set", "leader.set"))))
-            last, undecided = undecided, _undecided(shared.drop("leader"), connected_components(found))
-            discard(last, shared)
+        shared = _led(nodes, parts)
+        led = shared.select("own", F.explode(F.array("first", "last")).alias("leader")).where(
+            (F.col("own.set") != F.col("leader.set")) & _alike("own", "leader", percent)
+            & _few_differ("own", "leader", percent, FOLDED))
+        groups = connected_components(found.union(confirm(led.select(*_pair("own.set", "leader.set")))))
+        # One link from each set to its group says as much as all that were found.
+        found = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))
+        undecided = _undecided(shared, groups)
+        discard(nodes, shared)
         little = F.col("size") * (F.col("size") - F.col("most")) <= small * small
         compared = undecided if level == LEVELS else undecided.where(little)
-        candidates = _across_groups(sets, compared, percent)
-        found = found.union(confirm(candidates))
-        discard(candidates)
+        placed = _with_parity(sets, compared)
+        found = found.union(confirm(_across_groups(placed, percent)))
+        discard(placed)
         if level == LEVELS or undecided.where(~little).isEmpty():
             return found
         nodes = _branch(texts, undecided.where(~little), trees, branches, seed + level)
+        parts = parts_of(nodes)
         discard(undecided)
 
 
@@ -181,12 +183,14 @@ def _few_differ(x: str, y: str, percent: int, parity: list[str]) -> Column:
     return (100 + percent) * differ <= (100 - percent) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
 
 
-def _led(nodes: DataFrame, turn: int) -> DataFrame:
-    """The nodes of two sets or more, with one of the sets as ``leader``, another one each turn."""
-    leaders = cut_lineage(nodes.groupBy("node").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.min(F.struct(F.xxhash64(F.lit(turn), "own.set", "node").alias("rank"), "own")).alias("first"),
-    ).where("size > 1").select("node", F.col("first.own").alias("leader")))
+def _led(nodes: DataFrame, parts: int) -> DataFrame:
+    """The nodes of two sets or more, with their ``first`` and ``last`` set by number.
+
+    Numbers have nothing to do with texts, and sets that share many nodes mostly find the same two there.
+    """
+    leaders = cut_lineage(
+        nodes.groupBy("node").agg(F.min("own").alias("first"), F.max("own").alias("last"))
+        .where("first.set < last.set"), parts)
     # Both sides are shuffled on their own, so that large nodes can be split.
     led = cut_lineage(nodes.join(leaders, "node"))
     discard(leaders)
@@ -199,32 +203,34 @@ def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     Adds each set's ``component``, the ``size`` of the node, and the ``main``
     group that has the ``most`` of its sets.
     """
-    placed = cut_lineage(
-        nodes.withColumn("id", F.col("own.set")).join(groups, "id", "left")
-        .withColumn("component", F.coalesce("component", "id")).drop("id"))
+    placed = (nodes.withColumn("id", F.col("own.set")).join(groups, "id", "left")
+              .withColumn("component", F.coalesce("component", "id")).drop("id"))
     split = cut_lineage(placed.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(
         F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("top"),
-    ).where("size > top.n").select("node", "size", F.col("top.n").alias("most"), F.col("top.component").alias("main")))
-    undecided = cut_lineage(placed.join(split, "node"))
-    discard(placed, split)
+    ).where("size > top.n").select("node", "size", F.col("top.n").alias("most"), F.col("top.component").alias("main")),
+        parts_of(nodes))
+    undecided = cut_lineage(placed.drop("first", "last").join(split, "node"))
+    discard(split)
     return undecided
 
 
-def _across_groups(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a node but no group and look alike."""
+def _with_parity(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes with the parity of all places of their sets."""
     full = F.struct("set", "n_shingles", *BITS, *PARITY).alias("own")
-    nodes = cut_lineage(nodes.select("node", "component", "main", "own.set").join(sets, "set")
-                        .select("node", "component", "main", full))
+    return cut_lineage(nodes.select("node", "component", "main", "own.set").join(sets, "set")
+                       .select("node", "component", "main", full))
+
+
+def _across_groups(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a node but no group and look alike."""
     few = nodes.where(F.col("component") != F.col("main")).select(
         "node", F.col("own").alias("other"), F.col("component").alias("group"))
     once = (F.col("component") == F.col("main")) | (F.col("group") < F.col("component"))
     # A set is in many nodes, which files store well but memory doesn't: no broadcast.
-    pairs = cut_lineage(few.hint("merge").join(nodes, "node").where(
+    return few.hint("merge").join(nodes, "node").where(
         (F.col("group") != F.col("component")) & once & _alike("own", "other", percent)
         & _few_differ("own", "other", percent, PARITY)
-    ).select(*_pair("own.set", "other.set")))
-    discard(nodes)
-    return pairs
+    ).select(*_pair("own.set", "other.set"))
 
 
 def _branch(texts: _SetTexts, nodes: DataFrame, trees: int, branches: int, seed: int) -> DataFrame:
@@ -266,6 +272,7 @@ class _SetTexts:
 
     def __init__(self, docs: DataFrame, sets: DataFrame, words: int):
         self.docs, self.sets, self.words = docs, sets.select("set", "set_key", "id"), words
+        self.parts = parts_of(sets)
 
     def shingles(self, wanted: DataFrame) -> DataFrame:
         """Columns ``set`` and ``shingles``: the hashes of all shingles."""
@@ -289,7 +296,7 @@ class _SetTexts:
                         rows.append((number, value(found)))
                 yield pd.DataFrame(rows, columns=["set", name])
 
-        listed = cut_lineage(self.sets.join(wanted.distinct(), "set", "left_semi"))
+        listed = cut_lineage(self.sets.join(wanted.distinct(), "set", "left_semi"), self.parts)
         texts = probably_listed(self.docs, F.col("id"), listed, "id").join(listed, "id").select("set", "set_key", "text")
         # Rows can repeat.
         each = cut_lineage(texts.mapInPandas(run, f"set long, {column}").groupBy("set").agg(F.first(name).alias(name)))

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from aspectra.llm import near_dedup
 from aspectra.llm.near_dedup import near_duplicates
 
 
@@ -79,3 +80,20 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
     rows = near_duplicates(docs).collect()
     assert sorted((str(r.doc_id), r.kept) for r in rows) == [("3", True), ("3", True), ("5", False), ("None", True)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_near_copies_take_few_comparisons(spark, monkeypatch):
+    """Near copies share many nodes, where mostly the same two of them are compared with the others."""
+    rng = random.Random(3)
+    base = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(200)]  # invented words
+    texts = [" ".join([*base[:i], "changed", *base[i + 1:]]) for i in range(100)]
+    compared, confirmed = [], near_dedup._confirmed
+
+    def count(found, pairs, percent):
+        compared.append(pairs.count())
+        return confirmed(found, pairs, percent)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", count)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
+    assert sum(compared) <= 8 * len(texts), compared
