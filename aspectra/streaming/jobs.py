@@ -13,7 +13,8 @@ dynamic partition overwrite keyed by the batch id or by the updated days.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,11 @@ from aspectra.sources.lines import lines_of_splits, number_lines
 from aspectra.sources.taxonomy import Taxonomy
 
 
+#: A new job keeps its totals in so many partitions at most.  They are a few short
+#: rows a day, and each partition costs every batch a task that reports on all of them.
+STATE_PARTITIONS = 8
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How a job reads its landing folder and where it keeps its progress."""
@@ -72,6 +78,25 @@ def _start(writer, opts: StreamOptions, query_name: str) -> StreamingQuery:
     return writer.start()
 
 
+@contextmanager
+def _few_partitions(spark: SparkSession) -> Iterator[None]:
+    """Queries started here get few partitions for their state; they keep the settings they start with."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _start_totals(sums: DataFrame, mode: str, write: Callable[[DataFrame, int], None], opts: StreamOptions,
+                  query_name: str) -> StreamingQuery:
+    """Start a job whose state is the totals ``sums``; ``write`` gets them after each batch."""
+    with _few_partitions(sums.sparkSession):
+        return _start(sums.writeStream.outputMode(mode).foreachBatch(write), opts, query_name)
+
+
 def _overwrite_batch(df: DataFrame, table: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
     """Write one micro-batch so that a replay of the same batch replaces it."""
     grouped = df.hint("rebalance", *partitions) if partitions else df
@@ -157,7 +182,7 @@ def focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
             commit_version(session, table, version)
         discard(sums)
 
-    return _start(sums.writeStream.outputMode("complete").foreachBatch(write), opts, "focus_by_band")
+    return _start_totals(sums, "complete", write, opts, "focus_by_band")
 
 
 def landing_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
@@ -184,7 +209,7 @@ def landing_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: Le
             .parquet(table)
         )
 
-    return _start(sums.writeStream.outputMode("update").foreachBatch(write), opts, "landing_day_focus")
+    return _start_totals(sums, "update", write, opts, "landing_day_focus")
 
 
 def review_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: LexiconIndex,
@@ -210,7 +235,7 @@ def review_day_focus_stream(spark: SparkSession, opts: StreamOptions, index: Lex
         rows = unpivot_slots(days, ["review_day", "band"], taxonomy, extra=["reviews"])
         _overwrite_batch(rows, table, batch_id)
 
-    return _start(sums.writeStream.outputMode("update").foreachBatch(write), opts, "review_day_focus")
+    return _start_totals(sums, "update", write, opts, "review_day_focus")
 
 
 def read_review_days(spark: SparkSession, table: str, lateness: str = "3 days") -> DataFrame:

@@ -31,3 +31,18 @@ def test_all_state_is_kept_without_broadcasts_and_on_a_replay(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     totals = current_totals(spark, table).where("aspect = 'music'").collect()
     assert {r.band: r.hits for r in totals} == {"high": 2, "middle": 1, "low": 1}
+
+
+def test_totals_are_kept_in_few_partitions(spark, scratch):
+    landing, table, checkpoint = (os.path.join(scratch, name) for name in ("landing", "out", "ck"))
+    index = LexiconIndex.from_terms({"music": ["配乐"]}, TAXONOMY)
+    write_landed(landing, ["1,9,t,配乐"], day="2016-03-01", name="a.txt")  # a made-up review
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        focus_stream(spark, StreamOptions(landing=landing, checkpoint=checkpoint), index, TAXONOMY, table).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    parts = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
+    assert 0 < len(parts) <= 8
