@@ -116,3 +116,14 @@ def test_outcomes_match_plain_model(spark, values):
     assert [got[i + 1] for i in range(len(values))] == want
     valid = {r.line_no: r.band for r in rv.valid_reviews(lines).collect()}
     assert valid == {i + 1: w for i, w in enumerate(want) if w in ("high", "middle", "low")}
+
+
+def _splits(df) -> int:
+    """How often the plan of ``df`` splits a line."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+
+def test_late_lines_are_found_with_few_splits(spark):
+    late = rv.late_review_lines(line_frame(spark, ["1,9,16/2/1,好看", "2,9,2016-02-10,好看", "3,9,T16-2-9,好看"]))
+    assert [(r.line_no, r.days_late) for r in late.orderBy("line_no").collect()] == [(1, 10), (3, 2)]
+    assert _splits(late) <= 2  # to pick the lines and to show their days
