@@ -123,6 +123,10 @@ def _splits(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
 
 
+def test_lines_are_split_once_to_classify_them(spark):
+    assert _splits(rv.classify_lines(line_frame(spark, ["1,9,16/2/1,好看"]))) == 1
+
+
 def test_late_lines_are_found_with_few_splits(spark):
     late = rv.late_review_lines(line_frame(spark, ["1,9,16/2/1,好看", "2,9,2016-02-10,好看", "3,9,T16-2-9,好看"]))
     assert [(r.line_no, r.days_late) for r in late.orderBy("line_no").collect()] == [(1, 10), (3, 2)]
