@@ -129,10 +129,13 @@ def ingest_stream(spark: SparkSession, opts: StreamOptions, table: str) -> Strea
 
 
 def _batches_of_lines(spark: SparkSession, opts: StreamOptions, table: str, name: str,
-                      report: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-    """Append ``report`` of each batch's numbered lines to ``table``; see :func:`read_batches`."""
+                      report: Callable[[DataFrame], DataFrame], *, numbered: bool = True) -> StreamingQuery:
+    """Append ``report`` of each batch's lines to ``table``; see :func:`read_batches`.
+
+    Numbers cost a stored copy of the lines, so only reports that show them get ``numbered`` ones.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(report(_numbered(batch)), table, batch_id)
+        _overwrite_batch(report(_numbered(batch) if numbered else batch), table, batch_id)
 
     return _start(landed_lines_stream(spark, opts).writeStream.foreachBatch(write), opts, name)
 
@@ -150,7 +153,7 @@ def late_lines_stream(spark: SparkSession, opts: StreamOptions, table: str,
 
 def file_summary_stream(spark: SparkSession, opts: StreamOptions, table: str) -> StreamingQuery:
     """One summary row per landed file, written in the batch that reads the file."""
-    return _batches_of_lines(spark, opts, table, "file_summary", file_ingest_summary)
+    return _batches_of_lines(spark, opts, table, "file_summary", file_ingest_summary, numbered=False)
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:

@@ -7,7 +7,8 @@ import os
 from aspectra.operators.matching import LexiconIndex
 from aspectra.plans.incremental import current_totals
 from aspectra.sources.taxonomy import Taxonomy
-from aspectra.streaming.jobs import StreamOptions, focus_stream
+from aspectra.streaming import jobs
+from aspectra.streaming.jobs import StreamOptions, file_summary_stream, focus_stream, read_batches
 from tests.fixtures import write_landed
 
 TAXONOMY = Taxonomy.default()
@@ -46,3 +47,12 @@ def test_totals_are_kept_in_few_partitions(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", shuffled)
     parts = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
     assert 0 < len(parts) <= 8
+
+
+def test_files_are_summed_up_without_a_copy_of_their_lines(spark, scratch, monkeypatch):
+    landing, table, checkpoint = (os.path.join(scratch, name) for name in ("landing", "out", "ck"))
+    write_landed(landing, ["1,9,16/2/1,配乐", "2,1", "3,x,t,配乐"], day="2016-03-01", name="a.txt")  # made-up lines
+    monkeypatch.setattr(jobs, "number_lines", None)
+    file_summary_stream(spark, StreamOptions(landing=landing, checkpoint=checkpoint), table).awaitTermination()
+    row, = read_batches(spark, table).collect()
+    assert (row.lines, row.valid, row.bad_arity, row.bad_score, row.late) == (3, 1, 1, 1, 1)
