@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectra.functions.parsing import BANDS
+from aspectra.session import cut_lineage
 from aspectra.sources.taxonomy import Taxonomy
 
 
@@ -81,14 +82,26 @@ def band_classifier(scored: DataFrame, *, keys=("file_name", "line_no"), held_ou
     )
 
 
+#: Clustering keeps vectors in memory, about half a kilobyte each, in parts of about so many.
+VECTORS_PER_PART = 250_000
+
+
 def review_clusters(scored: DataFrame, taxonomy: Taxonomy, *, k: int = 6, seed: int = 7,
                     max_iter: int = 30) -> DataFrame:
     """Cluster reviews by their aspect vectors (k-means on log1p of the hits).
 
     Returns one row per cluster and aspect: the cluster's size, its share of
-    all reviews and the mean hits of each aspect in it.
+    all reviews and the mean hits of each aspect in it.  Reviews are scored
+    once, and the vectors of large partitions are dealt into smaller ones.
     """
-    vectors = scored.withColumn(
+    # A place has the number of the row's partition in its upper bits.
+    stored = cut_lineage(scored.select("hits", F.monotonically_increasing_id().alias("place")))
+    part = F.shiftright("place", 33).cast("int")
+    sizes = stored.groupBy(part.alias("part")).count().agg(F.max("part"), F.max("count")).first()
+    last, most = (n or 0 for n in sizes)
+    pieces = max(1, -(-most // VECTORS_PER_PART))
+    dealt = stored.repartitionById((last + 1) * pieces, (part * pieces + F.col("place") % pieces).cast("int"))
+    vectors = dealt.sortWithinPartitions("place").withColumn(
         "features", array_to_vector(F.transform("hits", lambda x: F.log1p(x.cast("double")))))
     model = KMeans(k=k, seed=seed, maxIter=max_iter).fit(vectors)
     assigned = model.transform(vectors).select(F.col("prediction").alias("cluster"), "hits")

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aspectra import jobs
+from aspectra.operators import models
 from aspectra.operators.matching import score_reviews
 from aspectra.operators.models import aspect_score_regression, band_classifier, review_clusters
+from aspectra.sources.taxonomy import Taxonomy
+
+TAXONOMY = Taxonomy.default()
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +78,19 @@ def test_clusters_cover_every_review_once(scored):
     assert len(rows) == len(sizes) * taxonomy.width
     assert sum(sizes.values()) == frame.count()
     assert sum({r.cluster: r.share for r in rows}.values()) == pytest.approx(1.0)
+
+
+def test_clustering_deals_vectors_into_small_parts(spark, monkeypatch):
+    sizes = []
+
+    class Watched(models.KMeans):
+        def fit(self, vectors):
+            sizes.extend(r["count"] for r in vectors.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(vectors)
+
+    monkeypatch.setattr(models, "KMeans", Watched)
+    monkeypatch.setattr(models, "VECTORS_PER_PART", 20, raising=False)
+    hits = F.array(*[(F.col("id") % (i + 2)).cast("long") for i in range(TAXONOMY.width)])
+    clusters = models.review_clusters(spark.range(0, 1000, 1, 2).select(hits.alias("hits")), TAXONOMY, k=2)
+    assert clusters.select("cluster", "reviews").distinct().agg(F.sum("reviews")).first()[0] == 1000
+    assert max(sizes) <= 30
