@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,30 +79,31 @@ def quality_scores(docs: DataFrame, labels: DataFrame, *, rounds: int = 3, sure:
         same = [F.lit(good).alias(c) for c in ("text_score", "page_score", "score")]
         return seen.select(F.col("id").alias(id_col), *same, F.lit(good >= 0.5).alias("kept"))
 
-    told = {"text": teach, "page": teach}
+    told, judged = {"text": teach, "page": teach}, seen
     for _ in range(rounds):
-        chance = {}
-        for view, target in told.items():
-            known = seen.select(F.col(view), target.alias("target")).where("target IS NOT NULL")
-            model = LogisticRegression(featuresCol=view, labelCol="target", regParam=1e-4, maxIter=30).fit(known)
-            chance[view] = _chance(model, view)
-        told = {"text": F.coalesce(teach, _if_sure(chance["page"], sure)),
-                "page": F.coalesce(teach, _if_sure(chance["text"], sure))}
-
-    both = F.array(*(F.log((p + 1e-9) / (1 - p + 1e-9)) for p in (chance["text"], chance["page"])))
-    scored = seen.select("id", "label", "calibrates", chance["text"].alias("text_score"),
-                         chance["page"].alias("page_score"), array_to_vector(both).alias("both"))
+        models = [LogisticRegression(featuresCol=view, labelCol="target", probabilityCol=f"{view}_chance",
+                                     regParam=1e-4, maxIter=30)
+                  .fit(judged.select(view, target.alias("target")).where("target IS NOT NULL"))
+                  for view, target in told.items()]
+        judged = seen
+        for model in models:
+            judged = _with_score(model, judged)
+        told = {"text": F.coalesce(teach, _if_sure(F.col("page_score"), sure)),
+                "page": F.coalesce(teach, _if_sure(F.col("text_score"), sure))}
+
+    both = F.array(*(F.log((F.col(p) + 1e-9) / (1 - F.col(p) + 1e-9)) for p in ("text_score", "page_score")))
+    scored = judged.select("id", "label", "calibrates", "text_score", "page_score", array_to_vector(both).alias("both"))
     final = LogisticRegression(featuresCol="both", labelCol="label", regParam=1e-3).fit(scored.where("calibrates"))
     score = vector_to_array("probability")[1]
     return final.transform(scored).select(
         F.col("id").alias(id_col), "text_score", "page_score", score.alias("score"), (score >= 0.5).alias("kept"))
 
 
-def _chance(model, view: str) -> Column:
-    """The model's probability of a good document as a column."""
-    values = vector_to_array(view)
-    terms = [values[i] * float(w) for i, w in enumerate(model.coefficients.toArray()) if w]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(float(model.intercept)))))
+def _with_score(model: LogisticRegressionModel, docs: DataFrame) -> DataFrame:
+    """``docs`` with the model's probability of a good document as the score of its view."""
+    chance = model.getProbabilityCol()
+    judged = model.setRawPredictionCol("").setPredictionCol("").transform(docs)
+    return judged.withColumn(f"{model.getFeaturesCol()}_score", vector_to_array(chance)[1]).drop(chance)
 
 
 def _if_sure(chance: Column, sure: float) -> Column:

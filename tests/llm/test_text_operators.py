@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aspectra.llm.decontamination import benchmark_hits, without_words
@@ -156,3 +157,11 @@ def test_quality(spark):
     got = {r.doc_id: r.kept for r in quality_scores(docs, labels).collect()}
     assert len(got) == 401 and sum(got[i] == (i % 3 > 0) for i in range(200, 400)) >= 195
     assert {r.score for r in quality_scores(docs, labels.limit(0)).collect()} == {1.0}
+
+
+def test_quality_names_each_view_few_times(spark):
+    docs = spark.createDataFrame([(i, f"{'good' if i % 2 else 'bad'} text {i}", "web", "en") for i in range(60)],
+                                 "doc_id long, text string, source string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    scores = quality_scores(docs, labels, rounds=1)
+    assert len(scores._jdf.queryExecution().optimizedPlan().toString()) < 10_000
