@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ WINDOW = 10
 MAX_WINDOWS = 500_000
 #: Digits, a-z and everything beyond ASCII, in lower-cased UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+REPORT = "id string, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW,
@@ -49,11 +50,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDO
     found = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"),
                         F.array().cast("array<int>").alias("hit"), F.array().cast("array<string>").alias("items"))
     part = F.pmod(F.xxhash64("words"), F.lit(parts))
-    for i in range(parts):
-        found = _scan(found, windows.where(part == i).toPandas())
-        if i < parts - 1:
-            found = cut_lineage(found)
-    return _report(found, clean).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
+    for i in range(parts - 1):
+        found = cut_lineage(_scan(found, windows.where(part == i).toPandas()))
+    # The last scan also reports, so that texts are handed to Python once.
+    found = _scan(found, windows.where(part == parts - 1).toPandas(), lambda batch: _report(batch, clean),
+                  REPORT + ", clean_text string" * clean)
+    return found.withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -122,7 +124,9 @@ class WindowSet:
         return hit, found
 
 
-def _scan(docs: DataFrame, windows: pd.DataFrame) -> DataFrame:
+def _scan(docs: DataFrame, windows: pd.DataFrame, finish: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+          columns: str | None = None) -> DataFrame:
+    """``docs`` with what is found of the windows, or the ``columns`` that ``finish`` makes of it."""
     sent = docs.sparkSession.sparkContext.broadcast(windows)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,27 +137,22 @@ def _scan(docs: DataFrame, windows: pd.DataFrame) -> DataFrame:
                 more, names = known.find(_words(text))
                 hits.append(sorted(more.union(hit)))
                 items.append(sorted({n for n in names if n is not None}.union(item)))
-            yield batch.assign(hit=hits, items=items)
-
-    return docs.mapInPandas(run, docs.schema)
-
-
-def _report(found: DataFrame, clean: bool) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = pd.DataFrame({
-                "id": batch["id"], "n_words": [len(_words(t)) for t in batch["text"]],
-                "n_hit": batch["hit"].map(len), "n_items": batch["items"].map(len),
-                "items_sha256": [hashlib.sha256(",".join(i).encode()).hexdigest() for i in batch["items"]],
-            })
-            out["contaminated"] = out["n_hit"] > 0
-            if clean:
-                out["clean_text"] = [without_words(t, h) for t, h in zip(batch["text"], batch["hit"])]
-            yield out
-
-    return found.mapInPandas(run, (
-        "id string, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
-        + ", clean_text string" * clean))
+            batch = batch.assign(hit=hits, items=items)
+            yield finish(batch) if finish else batch
+
+    return docs.mapInPandas(run, columns or docs.schema)
+
+
+def _report(batch: pd.DataFrame, clean: bool) -> pd.DataFrame:
+    out = pd.DataFrame({
+        "id": batch["id"], "n_words": [len(_words(t)) for t in batch["text"]],
+        "n_hit": batch["hit"].map(len), "n_items": batch["items"].map(len),
+        "items_sha256": [hashlib.sha256(",".join(i).encode()).hexdigest() for i in batch["items"]],
+    })
+    out["contaminated"] = out["n_hit"] > 0
+    if clean:
+        out["clean_text"] = [without_words(t, h) for t, h in zip(batch["text"], batch["hit"])]
+    return out
 
 
 def without_words(text: str | None, hit: list[int]) -> str | None:

@@ -187,13 +187,18 @@ def _led(nodes: DataFrame, parts: int) -> DataFrame:
     """The nodes of two sets or more, with their ``first`` and ``last`` set by number.
 
     Numbers have nothing to do with texts, and sets that share many nodes mostly find the same two there.
+    Most nodes have one set only.  Numbers are enough to find the others, so few sets are moved whole.
     """
+    several = cut_lineage(
+        nodes.groupBy("node").agg(F.min("own.set").alias("first"), F.max("own.set").alias("last"))
+        .where("first < last").select("node"), parts)
+    nodes = probably_listed(nodes, F.col("node"), several, "node")
     leaders = cut_lineage(
         nodes.groupBy("node").agg(F.min("own").alias("first"), F.max("own").alias("last"))
         .where("first.set < last.set"), parts)
     # Both sides are shuffled on their own, so that large nodes can be split.
     led = cut_lineage(nodes.join(leaders, "node"))
-    discard(leaders)
+    discard(several, leaders)
     return led
 
 
@@ -340,15 +345,18 @@ def _sketches(docs: DataFrame, words: int, tokens: int, seed: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            found = [shingle_hashes(ascii_words(t), words, known) for t in batch["text"]]
-            least = np.array([sketch(s) for s in found], np.uint32).reshape(-1, hashes)
+            n = len(batch)
+            sizes, keys = np.zeros(n, np.int64), []
+            least, parity = np.empty((n, hashes), np.uint32), np.empty((n, len(PARITY)), np.int64)
+            for i, text in enumerate(batch["text"]):
+                found = shingle_hashes(ascii_words(text), words, known)
+                sizes[i], least[i], parity[i] = len(found), sketch(found), _parity(found)
+                keys.append(_set_key(found))
             # The lowest bits of a token hardly depend on the hash function.
             bits = (least[:, :COMPARED] >> np.uint32(8) & np.uint32(1)).astype(np.uint8)
             packed = np.packbits(bits, axis=1).view(np.int64)
-            parity = np.array([_parity(s) for s in found], np.int64).reshape(-1, len(PARITY))
             yield pd.DataFrame({
-                "id": batch["id"], "n_shingles": [len(s) for s in found],
-                "set_key": [_set_key(s) for s in found],
+                "id": batch["id"], "n_shingles": sizes, "set_key": keys,
                 **{name: packed[:, i] for i, name in enumerate(BITS)},
                 **{name: parity[:, i] for i, name in enumerate(PARITY)},
                 "tokens": list(least[:, :tokens].view(np.int32)),

@@ -17,6 +17,7 @@ from aspectra.llm.near_dedup import near_duplicates
 from aspectra.llm.packing import pack_sequences
 from aspectra.llm.queries import table, tokenizer
 from aspectra.llm.toxicity import toxicity, train_toxicity
+from aspectra.operators.key_filter import not_listed
 from aspectra.session import cut_lineage, fresh_dir
 
 
@@ -43,7 +44,8 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
-    return docs.join(dropped.select(key), key, "left_anti").select([docs[c] for c in docs.columns])
+    """``docs`` without the dropped rows.  Texts of rows that stay are not shuffled."""
+    return not_listed(docs, key, cut_lineage(dropped.select(key)))
 
 
 def one_of_each(docs: DataFrame, groups: DataFrame, key: str) -> DataFrame:

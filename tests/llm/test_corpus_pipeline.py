@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline as pipeline
+from aspectra.llm.decontamination import benchmark_hits
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 #: Made-up texts.
@@ -40,3 +41,36 @@ def test_a_column_named_like_the_row_key_is_left_alone(spark):
     assert left(once) == [(1, "a b"), (3, "c")]
     assert left(pipeline.drop_near_duplicates(spark, once, "")) == [(1, "a b"), (3, "c")]
     assert {r.document_row for r in once.collect()} == {1}
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that the shuffles of a finished plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    below = plan.children()
+    return own + sum(shuffled_rows(below.apply(i)) for i in range(below.size()))
+
+
+def test_rows_that_stay_are_not_shuffled(spark):
+    docs, key = pipeline.numbered(spark.range(20000).selectExpr("id AS doc_id", "concat('text ', id) AS text"))
+    dropped = docs.where("doc_id % 50 = 3")
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")  # as for large tables
+    try:
+        stay = pipeline.without(docs, dropped, key)
+        assert sorted(r.doc_id for r in stay.collect()) == [i for i in range(20000) if i % 50 != 3]
+        assert shuffled_rows(stay._jdf.queryExecution().executedPlan()) < 5000
+    finally:
+        spark.conf.set(broadcast, before)
+
+
+def test_benchmark_scan_hands_texts_to_python_once(spark):
+    docs = documents(spark, (1, LEAK), (2, "clean"))
+    hits = benchmark_hits(docs, spark.createDataFrame([(1, LEAK)], "item_id long, text string"))
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    assert {r.doc_id: r.n_hit for r in hits.collect()} == {1: 10, 2: 0}

@@ -97,3 +97,21 @@ def test_near_copies_take_few_comparisons(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
     assert sum(compared) <= 8 * len(texts), compared
+
+
+def test_nodes_of_one_set_are_left_out_before_sets_are_moved(spark, monkeypatch):
+    grouped, store = [], near_dedup.probably_listed
+
+    def count(rows, key, listed, listed_key):
+        kept = store(rows, key, listed, listed_key)
+        if listed_key == "node":
+            grouped.append((rows.count(), kept.count()))
+        return kept
+
+    monkeypatch.setattr(near_dedup, "probably_listed", count)
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(300)]  # invented words
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id long, text string")
+    assert {r.doc_id for r in near_duplicates(docs).collect() if not r.kept} == {300}
+    (nodes, moved), *_ = grouped
+    assert moved < nodes / 10
